@@ -45,9 +45,16 @@ class LineFormat:
         numbers = F.when(F.col("verdict") == GOOD, _leading_numbers(self.pixels + 1))
         return self._with_example(lines.withColumn("verdict", self.verdict()), numbers)
 
-    def good_lines(self, lines: DataFrame) -> DataFrame:
-        """The good lines, with ``label``, unscaled ``pixels`` and the one-hot ``target`` in place of the text."""
-        return self._with_example(lines.filter(self.verdict() == GOOD), _leading_numbers(self.pixels + 1)).drop("line")
+    def good_lines(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        """The good lines, with ``label``, unscaled ``pixels`` and the one-hot ``target`` in place of the text.
+
+        With ``strict``, any other line fails the query.
+        """
+        verdict = self.verdict()
+        keep = verdict == GOOD
+        if strict:
+            keep = F.when(keep, True).otherwise(F.raise_error(F.format_string("bad line: %s", verdict)))
+        return self._with_example(lines.filter(keep), _leading_numbers(self.pixels + 1)).drop("line")
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The other lines, each with its ``reason``."""

@@ -19,7 +19,8 @@ from layerloom.sources.tables import stream_parquet
 from layerloom.streaming.deliveries import first_deliveries
 from layerloom.streaming.sinks import append_rows, table_path
 
-LABEL_WINDOW_HOURS = 24
+# 24 hours, in two halves: Spark adds a whole day on the session's clock, which daylight saving would stretch.
+_LABEL_IN_TIME = "labelled_at BETWEEN scanned_at AND scanned_at + INTERVAL 12 HOURS + INTERVAL 12 HOURS"
 
 _LINE_COLUMNS = (
     "file_name string, label int, prediction array<double>, target array<double>, predicted_class int, "
@@ -100,8 +101,7 @@ def join_labels(scans: DataFrame, labels: DataFrame, classes: int, max_delay: st
     labels = first_deliveries(with_valid_label(labels, classes), label_keys, "labelled_at", max_delay)
     copies = scans.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     spread = labels.withColumn("salt", F.pmod(F.hash("labelled_at", "label"), salts))
-    in_time = F.expr(f"labelled_at BETWEEN scanned_at AND scanned_at + INTERVAL {LABEL_WINDOW_HOURS} HOURS")
-    pairs = copies.join(spread, ["scan_id", "salt"]).filter(in_time)
+    pairs = copies.join(spread, ["scan_id", "salt"]).filter(_LABEL_IN_TIME)
     return pairs.drop("salt").withColumn("target", one_hot("label", classes))
 
 

@@ -73,6 +73,5 @@ def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: s
     spark = stream.sparkSession
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    # The query keeps its own copy of the settings. In UTC, adding 24 hours never meets daylight saving.
-    with overridden(spark, {**unset(spark, settings), "spark.sql.session.timeZone": "UTC"}):
+    with overridden(spark, unset(spark, settings)):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
