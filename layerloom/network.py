@@ -145,7 +145,7 @@ def summed_gradient(activations: list[np.ndarray], deltas: list[np.ndarray]) ->
     """The rows' gradients added up, in the flat layout."""
     parts = []
     for below, delta in zip(activations, deltas):
-        parts += [(below.T @ delta).ravel(), delta.sum(axis=0)]
+        parts += [(delta.T @ below).ravel(order="F"), delta.sum(axis=0)]
     return np.concatenate(parts)
 
 

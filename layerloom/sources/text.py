@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerloom.session import tune
@@ -27,11 +27,8 @@ def load_lines(spark: SparkSession, source: Lines, name_column: str = "folder")
     if isinstance(source, DataFrame):
         return source
     paths = source if isinstance(source, Mapping) else named_by_folder([source])
-    file_name = F.col("_metadata.file_name").alias("file_name")
-    folders = (
-        tune(spark).read.text(path).select(F.lit(name).alias(name_column), file_name, F.col("value").alias("line"))
-        for name, path in paths.items()
-    )
+    read = tune(spark).read.text
+    folders = (read(path).select(F.lit(name).alias(name_column), *_file_and_line()) for name, path in paths.items())
     return reduce(DataFrame.unionByName, folders).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
@@ -44,7 +41,7 @@ def named_by_folder(paths: list[str]) -> dict[str, str]:
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``line`` of text files as they arrive in a folder."""
     files = tune(spark).readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(path)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return files.select(*_file_and_line())
 
 
 def export_lines(lines: DataFrame, path: str) -> str:
@@ -56,3 +53,9 @@ def export_lines(lines: DataFrame, path: str) -> str:
 def export_folders(lines: DataFrame, names: Iterable[str], root: str) -> dict[str, str]:
     """Restore the named text folders from a table of lines, and give their paths by name."""
     return {name: export_lines(lines.filter(F.col("folder") == name), f"{root}/{name}") for name in names}
+
+
+def _file_and_line() -> list[Column]:
+    """Spark reports file names escaped as in a URI, where a plus sign stands for itself."""
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return [F.url_decode(escaped).alias("file_name"), F.col("value").alias("line")]

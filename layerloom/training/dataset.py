@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from layerloom.batches import FEATURES, TARGET, VectorColumn, lengths, select_vectors, to_matrix
 from layerloom.network import Network
@@ -29,17 +30,13 @@ MAX_GROUPS = 100_000
 
 _BLOCK_VALUES = 2**18
 # Less data than this does not pay for a task of its own. A row costs at least as much as 50 values.
-_MIN_TASK_VALUES = 2**20
+_MIN_TASK_VALUES = 2**19
 _MIN_ROW_VALUES = 50
 _TASKS_PER_CORE = 2
 # Partial sums are merged on the executors until at most this many values are left to fetch.
 _MAX_FETCHED_VALUES = 2**22
 _MERGE_FAN_IN = 32
 
-_BLOCK_COLUMNS = (
-    "`group` bigint, rows int, input_width int, output_width int, fault string, "
-    "inputs binary, targets binary, input_sums binary"
-)
 _BLOCK_SCHEMA = pa.schema(
     {
         "group": pa.int64(),
@@ -52,7 +49,7 @@ _BLOCK_SCHEMA = pa.schema(
         "input_sums": pa.binary(),
     }
 )
-_PARTIAL_COLUMNS = "request bigint, part bigint, sums binary"
+_PARTIAL_COLUMNS = from_arrow_schema(pa.schema({"request": pa.int64(), "part": pa.int64(), "sums": pa.binary()}))
 
 
 class InvalidExamples(ValueError):
@@ -88,7 +85,7 @@ class TrainingSet:
         rows = examples.select(label, *select_vectors(examples, inputs, targets))
         if group is not None:
             rows = rows.sortWithinPartitions("group")
-        self._cached = rows.mapInArrow(partial(_pack, inputs, targets), _BLOCK_COLUMNS).persist()
+        self._cached = rows.mapInArrow(partial(_pack, inputs, targets), from_arrow_schema(_BLOCK_SCHEMA)).persist()
         try:
             self._take_census()
             self._spread_over_tasks()
@@ -163,7 +160,8 @@ class TrainingSet:
             finally:
                 packed.unpersist()
         self.tasks = max(1, min(worthwhile, partitions, _TASKS_PER_CORE * cores))
-        self._blocks = self._cached.select("group", "rows", "inputs", "targets", "input_sums").coalesce(self.tasks)
+        blocks = self._cached.select("group", "rows", "inputs", "targets", "input_sums")
+        self._blocks = blocks.coalesce(self.tasks) if self.tasks < partitions else blocks
 
     def _run_pass(self, requests: Sequence[Request], with_gradient: bool) -> list[Point]:
         if not requests:

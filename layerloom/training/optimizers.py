@@ -137,13 +137,18 @@ def lbfgs(
             return Fit(point.network, point.rows, losses, NO_PROGRESS)
 
         move, change = reached.network.weights - point.network.weights, reached.gradient - point.gradient
-        if (curvature := move @ change) > 0:
+        if (curvature := _dot(move, change)) > 0:
             corrections.append((move, change, curvature))
         point = reached
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """An inner product that bypasses BLAS, whose idle threads keep spinning and take cores from Spark."""
+    return np.einsum("i,i", left, right)
+
+
 def _length(vector: np.ndarray) -> float:
-    return math.sqrt(vector @ vector)
+    return math.sqrt(_dot(vector, vector))
 
 
 def _stop_reason(losses: list[float], steepness: float, max_iterations: int, tolerance: float) -> str | None:
@@ -166,19 +171,19 @@ def _centred(point: Point, slopes: np.ndarray) -> np.ndarray:
     for layer, block in enumerate(step.blocks()):
         mean = np.full(len(block) - 1, 0.5) if layer else point.mean_input
         block[:-1] -= mean[:, None] * block[-1]
-        block[-1] -= mean @ block[:-1]
+        block[-1] -= np.einsum("i,ij", mean, block[:-1])
     return step.weights
 
 
 def _quasi_newton_direction(point: Point, corrections: deque) -> np.ndarray:
     direction, shares = -point.gradient, []
     for move, change, curvature in reversed(corrections):
-        shares.append((move @ direction) / curvature)
+        shares.append(_dot(move, direction) / curvature)
         direction -= shares[-1] * change
     _, change, curvature = corrections[-1]
-    direction = _centred(point, direction) * (curvature / (change @ _centred(point, change)))
+    direction = _centred(point, direction) * (curvature / _dot(change, _centred(point, change)))
     for move, change, curvature in corrections:
-        direction += (shares.pop() - (change @ direction) / curvature) * move
+        direction += (shares.pop() - _dot(change, direction) / curvature) * move
     return direction
 
 
@@ -187,7 +192,7 @@ def _line_search(start: Point, direction: np.ndarray) -> Generator[Network, Poin
 
     No step is longer than the weight vector itself: such leaps saturate nodes, which then stop learning.
     """
-    slope = start.gradient @ direction
+    slope = _dot(start.gradient, direction)
     if not slope < 0:
         return None
     weights = start.network.weights
@@ -197,7 +202,7 @@ def _line_search(start: Point, direction: np.ndarray) -> Generator[Network, Poin
         trial = yield start.network.with_weights(weights + step * direction)
         if not trial.loss < start.loss + _SUFFICIENT_DECREASE * step * slope:
             too_long = step
-        elif step < longest and trial.gradient @ direction < _CURVATURE * slope:
+        elif step < longest and _dot(trial.gradient, direction) < _CURVATURE * slope:
             too_short, best = step, trial
         else:
             return trial

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from layerloom.plans.catalog import all_queries
 from layerloom.session import build_session
 from tests import awkward_tables
 
@@ -18,12 +20,20 @@ def spark(tmp_path_factory):
         # Half an hour off UTC, with a clock change inside the test data: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("layerloom tests", "local[4]", settings)
+    session = build_session("layerloom tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def start_query(spark):
+    """Starts a named query and gives a future of its Arrow table. On small data, queries mostly wait, so they overlap."""
+    pool = ThreadPoolExecutor(4)
+    yield lambda name, data_dir: pool.submit(lambda: all_queries()[name](spark.newSession(), data_dir).toArrow())
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables that are large enough to learn from."""

@@ -2,14 +2,20 @@
 
 import pytest
 
-from layerloom.plans.catalog import all_queries
 from tests.comparing import assert_same_rows, run_sql, sql_statements
 
 STATEMENTS = sql_statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, start_query):
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], params["tables"]) for params in selected]
+    return {(name, tables): start_query(name, request.getfixturevalue(tables)) for name, tables in cases}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
+    assert_same_rows(results.pop((name, tables)).result(), expected)
