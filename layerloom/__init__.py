@@ -1,6 +1,6 @@
 """Train, score and inspect feed-forward sigmoid networks on Spark DataFrames."""
 
-from layerloom.batches import FEATURES, PIXELS, TARGET, VectorColumn
+from layerloom.batches import FEATURES, PIXELS, TARGET, VEC, VectorColumn
 from layerloom.network import Network
 
-__all__ = ["FEATURES", "PIXELS", "TARGET", "Network", "VectorColumn"]
+__all__ = ["FEATURES", "PIXELS", "TARGET", "VEC", "Network", "VectorColumn"]

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import UserDefinedType
+from pyspark.sql.types import StructType, UserDefinedType
 
 # Grey values run from 0 to 255; networks see them divided by 255.
 MAX_GREY = 255.0
 
+_LOT_BYTES = 128 * 2**20
+
 
 class VectorColumn(NamedTuple):
     """A column of vectors, and the number that divides its values before a network sees them.
 
-    Dividing a whole batch inside the task is far cheaper than an array lambda per row, and it lets
-    training cache grey values as single bytes.
+    It may hold numeric arrays, dense or sparse ML vectors, or sound vecs (see ``vectors.is_sound_vec``).
+    Dividing and filling in zeros for a whole batch inside the task is far cheaper than an array lambda
+    per row, and it lets training cache grey values as single bytes.
     """
 
     name: str
     divisor: float = 1.0
 
     def of(self, frame: DataFrame) -> Column:
-        """The undivided column as ``array<double>``, from any numeric array or a dense or sparse ML vector."""
-        if isinstance(frame.schema[self.name].dataType, UserDefinedType):
+        """The undivided column in the form in which it travels to Python: a vec, or else ``array<double>``."""
+        kind = frame.schema[self.name].dataType
+        if isinstance(kind, StructType):
+            return F.col(self.name)
+        if isinstance(kind, UserDefinedType):
             from pyspark.ml.functions import vector_to_array
 
             return vector_to_array(F.col(self.name)).alias(self.name)
@@ -42,6 +49,7 @@ class VectorColumn(NamedTuple):
 FEATURES = VectorColumn("features")
 TARGET = VectorColumn("target")
 PIXELS = VectorColumn("pixels", MAX_GREY)
+VEC = VectorColumn("vec")
 
 
 def select_vectors(frame: DataFrame, *columns: VectorColumn) -> list[Column]:
@@ -49,9 +57,27 @@ def select_vectors(frame: DataFrame, *columns: VectorColumn) -> list[Column]:
     return [column.of(frame) for column in {column.name: column for column in columns}.values()]
 
 
+def in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches into tables of up to about 128 MiB.
+
+    A task that answers each batch with a large one fills the socket to its JVM in both directions, and
+    the two then stall each other. Reading a whole lot before answering keeps one direction free.
+    """
+    lot, size = [], 0
+    for batch in batches:
+        lot.append(batch)
+        size += batch.nbytes
+        if size >= _LOT_BYTES:
+            yield pa.Table.from_batches(lot)
+            lot, size = [], 0
+    if lot:
+        yield pa.Table.from_batches(lot)
+
+
 def lengths(vectors: pa.Array) -> np.ndarray:
     """The length of each vector; 0 for a null one."""
-    return vectors.value_lengths().fill_null(0).to_numpy()
+    found = pc.struct_field(vectors, "width") if pa.types.is_struct(vectors.type) else vectors.value_lengths()
+    return found.fill_null(0).to_numpy()
 
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -59,7 +85,16 @@ def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     found = lengths(vectors)
     if (found != width).any():
         raise ValueError(f"expected vectors of {width} values, found one of {found[found != width][0]}")
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+    if not pa.types.is_struct(vectors.type):
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+
+    indices, values = vectors.field("indices"), vectors.field("vals")
+    dense = indices.is_null().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), width))
+    matrix[dense] = to_matrix(values.filter(dense), width)
+    rows = np.arange(len(vectors)).repeat(lengths(indices))
+    matrix[rows, indices.flatten().to_numpy()] = values.filter(~dense).flatten().to_numpy(zero_copy_only=False)
+    return matrix
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:

@@ -32,11 +32,15 @@ def squash(sums: np.ndarray) -> np.ndarray:
 def row_errors(outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Each row's squared error, summed over the outputs."""
     residuals = outputs - targets
-    return np.einsum("ij,ij->i", residuals, residuals)
+    return np.einsum("...j,...j", residuals, residuals)
 
 
 class Network:
-    """A topology with one weight per parameter, in the flat layout. Layers count from 1."""
+    """A topology with one weight per parameter, in the flat layout. Layers count from 1.
+
+    With a matrix of weights it is a stack of networks, one per row, and every matrix that goes in or
+    comes out has a leading axis for the members.
+    """
 
     def __init__(self, topology: Sequence[int], weights: Sequence[float] | np.ndarray):
         if len(topology) < 2 or any(width is None or width < 1 for width in topology):
@@ -44,7 +48,7 @@ class Network:
         self.topology = tuple(int(width) for width in topology)
         self.weights = np.asarray(weights, dtype=np.float64)
         expected = count_parameters(self.topology)
-        if self.weights.shape != (expected,):
+        if self.weights.shape[-1:] != (expected,):
             raise ValueError(f"topology {list(self.topology)} needs {expected} weights, got {self.weights.size}")
 
     def __repr__(self) -> str:
@@ -73,26 +77,27 @@ class Network:
         blocks, start = [], 0
         for fan_in, width in pairwise(self.topology):
             end = start + (fan_in + 1) * width
-            blocks.append(self.weights[start:end].reshape(fan_in + 1, width))
+            blocks.append(self.weights[..., start:end].reshape(*self.weights.shape[:-1], fan_in + 1, width))
             start = end
         return blocks
 
     def layer(self, layer: int) -> Network:
         """One layer as a network of its own."""
-        self._check_layer(layer)
-        return Network(self.topology[layer - 1 : layer + 1], self.blocks()[layer - 1].ravel())
+        weights = self.up_to(layer).weights[..., count_parameters(self.topology[:layer]) :]
+        return Network(self.topology[layer - 1 : layer + 1], weights)
 
     def up_to(self, layer: int) -> Network:
         """This network without the layers after ``layer``."""
-        self._check_layer(layer)
+        if not 1 <= layer <= self.depth:
+            raise ValueError(f"layer {layer} is out of range: {self} has weights in layers 1 to {self.depth}")
         topology = self.topology[: layer + 1]
-        return Network(topology, self.weights[: count_parameters(topology)])
+        return Network(topology, self.weights[..., : count_parameters(topology)])
 
     def followed_by(self, head: Network) -> Network:
         """The network that feeds this one's outputs into ``head``."""
         if head.topology[0] != self.topology[-1]:
             raise ValueError(f"{head} cannot take the outputs of {self}")
-        return Network(self.topology + head.topology[1:], np.concatenate([self.weights, head.weights]))
+        return Network(self.topology + head.topology[1:], np.hstack([self.weights, head.weights]))
 
     def with_weights(self, weights: np.ndarray) -> Network:
         return Network(self.topology, weights)
@@ -123,33 +128,34 @@ class Network:
             delta *= slopes
             deltas.append(delta)
             if layer > 1:
-                slopes = delta @ blocks[layer - 1][:-1].T
+                slopes = delta @ blocks[layer - 1][..., :-1, :].mT
         return deltas[::-1]
 
     def total_loss(self, inputs: np.ndarray, targets: np.ndarray) -> float:
         """Half the squared error, summed over the rows."""
-        return row_errors(self.outputs(inputs), targets).sum() / 2
+        return row_errors(self.outputs(inputs), targets).sum(axis=-1) / 2
 
-    def total_loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    def total_loss_and_gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, padding: np.ndarray | None = None
+    ) -> tuple[float, np.ndarray]:
+        """The same with its gradient in the flat layout. Rows marked as ``padding`` do not count."""
         activations = self.activations(inputs)
         residuals = activations[-1] - targets
+        if padding is not None:
+            residuals[padding] = 0
         gradient = summed_gradient(activations, self.deltas(activations, residuals))
-        return np.vdot(residuals, residuals) / 2, gradient
-
-    def _check_layer(self, layer: int) -> None:
-        if not 1 <= layer <= self.depth:
-            raise ValueError(f"layer {layer} is out of range: {self} has weights in layers 1 to {self.depth}")
+        return np.einsum("...ij,...ij", residuals, residuals) / 2, gradient
 
 
 def summed_gradient(activations: list[np.ndarray], deltas: list[np.ndarray]) -> np.ndarray:
     """The rows' gradients added up, in the flat layout."""
     parts = []
     for below, delta in zip(activations, deltas):
-        parts += [(delta.T @ below).ravel(order="F"), delta.sum(axis=0)]
-    return np.concatenate(parts)
+        parts += [(delta.mT @ below).mT.reshape(*delta.shape[:-2], -1), np.einsum("...ij->...j", delta)]
+    return np.hstack(parts)
 
 
 def _weighted_sums(block: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    sums = inputs @ block[:-1]
-    sums += block[-1]
+    sums = inputs @ block[..., :-1, :]
+    sums += block[..., -1:, :]
     return sums

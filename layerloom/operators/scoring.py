@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerloom.batches import FEATURES, VectorColumn, to_matrix, to_struct, to_vector_lists, to_vectors
+from layerloom.batches import FEATURES, VectorColumn, lengths, to_matrix, to_struct, to_vector_lists, to_vectors
 from layerloom.functions.vectors import squared_error, top_class
-from layerloom.network import Network, count_parameters, row_errors, squash
+from layerloom.network import Network, count_parameters, row_errors
 from layerloom.operators.batchwise import per_row
 from layerloom.session import ship_package
 
@@ -104,24 +103,17 @@ def predict_with_own_model(frame: DataFrame, inputs: VectorColumn = FEATURES, in
 
     def apply(topologies: pa.Array, weights: pa.Array, vectors: pa.Array) -> pa.Array:
         shapes = pc.binary_join(topologies.cast(pa.list_(pa.string())), ",")
-        shapes = pc.if_else(pc.and_(weights.is_valid(), vectors.is_valid()), shapes, None)
+        shapes = pc.if_else((lengths(weights) > 0) & (lengths(vectors) > 0), shapes, None)
         places, results = np.zeros(len(shapes), np.int64), [pa.nulls(1, pa.list_(pa.float64()))]
         for shape in shapes.drop_null().unique():
             rows = pc.indices_nonzero(pc.equal(shapes, shape)).to_numpy()
             topology = topologies[rows[0]].as_py()
-            own_weights = to_matrix(weights.take(rows), count_parameters(topology))
+            stack = Network(topology, to_matrix(weights.take(rows), count_parameters(topology)))
             places[rows] = sum(map(len, results)) + np.arange(len(rows))
             given = inputs.matrix(vectors.take(rows), topology[0])
-            results.append(to_vectors(_outputs_by_row(topology, own_weights, given)))
+            results.append(to_vectors(stack.outputs(given[:, None])[:, 0]))
         return pa.concat_arrays(results).take(places)
 
-    scores = F.arrow_udf(apply, "array<double>")
-    return frame.withColumn(into, scores("topology", "weights", inputs.of(frame)))
-
-
-def _outputs_by_row(topology: Sequence[int], weights: np.ndarray, values: np.ndarray) -> np.ndarray:
-    for fan_in, width in pairwise(topology):
-        block, weights = np.split(weights, [(fan_in + 1) * width], axis=1)
-        block = block.reshape(-1, fan_in + 1, width)
-        values = squash(np.einsum("ri,rij->rj", values, block[:, :-1]) + block[:, -1])
-    return values
+    # Spark's Arrow writer takes quadratic time over a run of null lists, but not over empty ones.
+    model = (F.coalesce(name, F.array()) for name in ("topology", "weights"))
+    return frame.withColumn(into, F.arrow_udf(apply, "array<double>")(*model, inputs.of(frame)))

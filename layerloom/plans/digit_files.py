@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from layerloom.jobs import digits
+from layerloom.ml import DigitLineParser, NetworkEstimator, RowErrorEvaluator
 from layerloom.plans.inputs import SEED, held_out_rows, models_path, train_rows
 from layerloom.sources.folders import work_folder
-from layerloom.sources.tables import read_table
+from layerloom.sources.tables import read_table, report_table
 from layerloom.sources.text import export_folders
 
 
@@ -25,6 +29,17 @@ def digit_train_and_save_predictions(spark: SparkSession, data_dir: str) -> Data
     return run.predictions.select("line_id", "label", "target", "prediction", "squared_error")
 
 
+def digit_train_with_ml_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digit job as ML stages that are fitted, saved and loaded again: training loss and test error."""
+    lines, path = read_table(spark, data_dir, "digit_lines"), work_folder(spark, "digit-stages")
+    stages = [DigitLineParser(handleInvalid="skip"), NetworkEstimator(hiddenLayers=digits.DIGIT_HIDDEN, seed=SEED)]
+    fitted = Pipeline(stages=stages).fit(train_rows(lines))
+    fitted.save(path)
+    error_rate = RowErrorEvaluator().evaluate(PipelineModel.load(path).transform(held_out_rows(lines)))
+    row = {**fitted.stages[-1].summary.report(), "error_rate": None if math.isnan(error_rate) else error_rate}
+    return report_table(spark, [row], "train_rows bigint, iterations int, train_loss double, error_rate double")
+
+
 def ingest_digit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines as a stored table of scaled features and one-hot targets; the rest is quarantined."""
     return digits.ingest(spark, read_table(spark, data_dir, "digit_lines"), work_folder(spark, "digit-examples"))

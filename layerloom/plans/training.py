@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerloom.batches import FEATURES, MAX_GREY, PIXELS, VectorColumn
-from layerloom.functions.vectors import all_within, dense_values, indices_reaching
+from layerloom.batches import FEATURES, MAX_GREY, PIXELS, VEC, VectorColumn
+from layerloom.functions.vectors import all_within, indices_reaching
 from layerloom.operators.scoring import autoencode, layer_output, predict, with_squared_error
 from layerloom.plans.inputs import (
     SEED,
@@ -108,7 +108,7 @@ def train_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digit network trained straight from the sparse and dense scans and their separately stored labels."""
     scans = checkpointed(labelled_scans(spark, data_dir).select("vec", "target"))
-    fit = train(scans.withColumn("features", dense_values("vec")), [16], seed=SEED)
+    fit = train(scans, [16], seed=SEED, inputs=VEC)
     keep_network(spark, fit.network, "digits_from_scans")
     row = {**fit.report(), "sparse_rows": scans.filter(F.isnotnull("vec.indices")).count()}
     return report_table(spark, [row], "train_rows bigint, sparse_rows bigint, weights array<double>, train_loss double")

@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from layerloom.batches import in_lots
 from layerloom.session import ship_package
 
+_BATCH_ROWS = 2_000
+
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str], event_time: str, max_delay: str | None) -> DataFrame:
     """The first row of each key, where rows of one key are copies.
@@ -17,17 +20,17 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], event_time: str, ma
     Without ``max_delay`` every key is remembered, so a repeat is dropped and a late row is kept however
     late it comes. With one, such as "4 days", state is bounded, and rows later than that may be lost.
 
-    Streaming deduplication has no map-side step, so copies are first thinned out within each Arrow batch.
-    A row that is resent in a storm then reaches its state partition thousands of times less often.
+    Streaming deduplication has no map-side step, so each task first drops the copies that it sees itself.
+    A row that is resent in a storm then reaches its state partition about once per task.
     """
     ship_package(stream.sparkSession)
     keys = list(keys)
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+        for lot in in_lots(batches):
+            numbered = lot.select(keys).append_column("_row", pa.array(np.arange(lot.num_rows)))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            yield from lot.take(firsts["_row_min"]).to_batches(_BATCH_ROWS)
 
     thinned = stream.mapInArrow(thin_out, stream.schema.toNullable())
     if max_delay is None:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from layerloom.batches import FEATURES, VectorColumn
-from layerloom.functions.vectors import dense_values
+from layerloom.batches import FEATURES, VEC, VectorColumn
 from layerloom.network import Network
 from layerloom.operators.examples import is_usable_scan
 from layerloom.sources.folders import Versions
@@ -70,7 +69,7 @@ def learn_from_labels(
     """Keep training on scans as their labels arrive. Vectors wait for them in their stored, mostly sparse form."""
     usable = scans.filter(is_usable_scan(start.topology[0])).select("scan_id", "scanned_at", "vec")
     pairs = join_labels(usable, labels, start.topology[-1], max_delay, salts)
-    return keep_training(pairs.withColumn("features", dense_values("vec")), start, folder, interval)
+    return keep_training(pairs, start, folder, interval, inputs=VEC)
 
 
 def score_with_newest(

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from layerloom.batches import PIXELS
-from layerloom.functions.vectors import dense_values, one_hot
+from layerloom.batches import PIXELS, VEC
+from layerloom.functions.vectors import one_hot
 from layerloom.network import Network
 from layerloom.operators.examples import GOOD, is_usable_scan, with_valid_label
 from layerloom.operators.scoring import classify, with_squared_error
@@ -60,8 +60,7 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_scans(scans: DataFrame, network: Network) -> DataFrame:
     """The usable scans, sparse or dense, with ``prediction`` and ``predicted_class`` in place of the vec."""
-    usable = scans.filter(is_usable_scan(network.topology[0]))
-    return classify(usable.withColumn("features", dense_values("vec")), network).drop("vec", "features")
+    return classify(scans.filter(is_usable_scan(network.topology[0])), network, VEC).drop("vec")
 
 
 def score_scans(
@@ -70,7 +69,7 @@ def score_scans(
     """Append one prediction per usable scan, and quarantine each other scan with its vec."""
     usable = F.col("usable")
     judged = scans.withColumn("usable", is_usable_scan(network.topology[0]))
-    scored = classify(judged.withColumn("features", F.when(usable, dense_values("vec"))), network).select(
+    scored = classify(judged.withColumn("features", F.when(usable, F.col("vec"))), network).select(
         "scan_id",
         "scanned_at",
         "prediction",

@@ -1,6 +1,6 @@
 """Examples cached for iterative training, and the Spark pass that evaluates networks on them.
 
-Rows are validated and packed once into binary blocks of a few hundred to a few thousand examples.
+Rows are validated and packed once into compressed blocks of a few hundred to a few thousand examples.
 A pass then moves whole blocks to Python, where each costs one matrix product per layer, and every
 task returns one partial sum per network. The blocks keep their lineage, so those of a lost executor
 are rebuilt from the source.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from layerloom.batches import FEATURES, TARGET, VectorColumn, lengths, select_vectors, to_matrix
+from layerloom.batches import FEATURES, TARGET, VectorColumn, in_lots, lengths, select_vectors, to_matrix
 from layerloom.network import Network
 from layerloom.session import share_networks, ship_package
 from layerloom.training.optimizers import Fit, Point, Search
@@ -121,13 +121,13 @@ class TrainingSet:
 
     def fit_together(self, searches: Sequence[Search], groups: Sequence[Collection[int]] | None = None) -> list[Fit]:
         """Run independent searches in lockstep, each on its own groups, so that they share every pass."""
-        wanted = {index: next(search) for index, search in enumerate(searches)}
+        wanted = {index: next(search).network for index, search in enumerate(searches)}
         fits = {}
         while wanted:
             requests = [Request(network, groups[index] if groups else None) for index, network in wanted.items()]
             for index, point in zip(list(wanted), self.evaluate(requests)):
                 try:
-                    wanted[index] = searches[index].send(point)
+                    wanted[index] = searches[index].send(point).network
                 except StopIteration as end:
                     fits[index] = end.value
                     del wanted[index]
@@ -197,12 +197,15 @@ class TrainingSet:
 
 
 def _pack(inputs: VectorColumn, targets: VectorColumn, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
         try:
             blocks = list(_blocks_of(batch, inputs, targets))
         except InvalidExamples as fault:
             blocks = [{"rows": batch.num_rows, "fault": str(fault)}]
-        yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
+        return pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
+
+    for lot in in_lots(map(packed, batches)):
+        yield from lot.to_batches()
 
 
 def _blocks_of(batch: pa.RecordBatch, inputs: VectorColumn, targets: VectorColumn) -> Iterator[dict]:
@@ -240,18 +243,18 @@ def _checked_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _encode(matrix: np.ndarray) -> bytes:
-    """The values in the narrowest type that holds every one of them exactly."""
+    """The code of the narrowest type that holds every value exactly, then the values in it, compressed."""
     with np.errstate(invalid="ignore", over="ignore"):
-        for kind in (np.uint8, np.int16, np.float32):
-            if np.array_equal(narrow := matrix.astype(kind), matrix):
-                return narrow.tobytes()
-    return matrix.tobytes()
+        candidates = (matrix.astype(kind) for kind in (np.uint8, np.int16, np.float32, np.float64))
+        narrow = next(candidate for candidate in candidates if np.array_equal(candidate, matrix))
+    return narrow.dtype.char.encode() + pa.compress(narrow.tobytes(), "lz4", asbytes=True)
 
 
 def _decode(cell: pa.BinaryScalar, rows: int, width: int, divisor: float) -> np.ndarray:
     content = cell.as_buffer()
-    kind = {1: np.uint8, 2: np.int16, 4: np.float32, 8: np.float64}[content.size // (rows * width)]
-    return np.divide(np.frombuffer(content, kind).reshape(rows, width), divisor, dtype=np.float64)
+    kind = np.dtype(chr(content[0]))
+    values = np.frombuffer(pa.decompress(content[1:], rows * width * kind.itemsize, "lz4"), kind)
+    return np.divide(values.reshape(rows, width), divisor, dtype=np.float64)
 
 
 def _sum_blocks(

@@ -1,14 +1,15 @@
 """Step rules, written as generators so that they never touch the data.
 
-A search yields the network that it wants evaluated and is sent its mean loss and gradient. One Spark
-pass can therefore advance many searches at once, and a task can run the same rule on a small site.
+A search yields the network that it wants evaluated and is sent its mean loss and gradient, so one Spark
+pass can advance many searches at once. Started from a stack of networks, a search fits every member
+on its own, and each loss, count and flag is an array with an entry per member. That is how a task
+trains thousands of small sites without a Python loop over them.
 """
 
 from __future__ import annotations
 
-import math
 from collections import deque
-from collections.abc import Callable, Generator
+from collections.abc import Callable, Generator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -18,20 +19,23 @@ from layerloom.network import Network
 DEFAULT_ITERATIONS = 50
 DEFAULT_TOLERANCE = 1e-4
 
-ITERATION_LIMIT = "iteration limit"
-SMALL_GRADIENT = "small gradient"
-SMALL_GAIN = "small gain"
-NO_PROGRESS = "no progress"
-
 # Sigmoid networks idle for several iterations on the plateau of constant outputs before they learn,
 # so the gain is judged over a window of iterations and not over a single one.
 _GAIN_WINDOW = 20
+_FLAT_GRADIENT = 1e-10
 _CORRECTION_PAIRS = 10
 _SUFFICIENT_DECREASE = 1e-4
 _CURVATURE = 0.9
 _MAX_TRIALS = 20
 
 
+class Probe(NamedTuple):
+    """A network to evaluate. Of a stack, only the ``needed`` members have to be."""
+
+    network: Network
+    needed: np.ndarray | bool = True
+
+
 class Point(NamedTuple):
     """A network with its mean loss and gradient over some rows, and the number and mean input of those rows."""
 
@@ -46,12 +50,15 @@ class Point(NamedTuple):
 
 
 class Fit(NamedTuple):
-    """The final network, its training rows, the loss at the start and after each iteration, and why it ended."""
+    """The final network, its training rows, and the loss at the start and after each iteration.
+
+    ``converged`` is false only if the iteration limit ended the search.
+    """
 
     network: Network
     rows: int
     losses: list[float]
-    stop_reason: str
+    converged: bool
 
     @property
     def start_loss(self) -> float:
@@ -65,10 +72,6 @@ class Fit(NamedTuple):
     def iterations(self) -> int:
         return len(self.losses) - 1
 
-    @property
-    def converged(self) -> bool:
-        return self.stop_reason != ITERATION_LIMIT
-
     def report(self) -> dict[str, Any]:
         """The fit under the column names that reports and saved versions use."""
         return {
@@ -82,7 +85,15 @@ class Fit(NamedTuple):
         }
 
 
-Search = Generator[Network, Point, Fit]
+class _Correction(NamedTuple):
+    """A move, the change of the gradient over it, and their inner product. It counts only if that is positive."""
+
+    move: np.ndarray
+    change: np.ndarray
+    curvature: np.ndarray
+
+
+Search = Generator[Probe, Point, Fit]
 StepRule = Callable[[Network], Search]
 Observer = Callable[[Point], None]
 
@@ -91,12 +102,12 @@ def constant_steps(network: Network, steps: int, step_size: float, observe: Obse
     """Plain gradient descent, without decay, momentum or early stop."""
     losses = []
     while True:
-        point = yield network
+        point = yield Probe(network)
         losses.append(point.loss)
         if observe:
             observe(point)
         if len(losses) > steps:
-            return Fit(network, point.rows, losses, ITERATION_LIMIT)
+            return Fit(network, point.rows, losses, converged=False)
         network = point.stepped(step_size)
 
 
@@ -109,55 +120,53 @@ def lbfgs(
     """Limited-memory BFGS (Liu and Nocedal, 1989) with a Wolfe line search. The loss never rises.
 
     It has converged when the gradient's norm, or the gain over the last 20 iterations, is at most
-    ``tolerance`` times the loss. The tolerance decides only where the path ends, never its course.
-    ``observe`` sees the start and each accepted point.
+    ``tolerance`` times the loss, or when not even a fresh start lowers the loss. The tolerance decides
+    only where the path ends, never its course. ``observe`` sees the start and each iteration.
     """
     if max_iterations < 0 or tolerance < 0:
         raise ValueError("max_iterations and tolerance must not be negative")
-    corrections: deque = deque(maxlen=_CORRECTION_PAIRS)
-    losses = []
-    point = yield start
-    if not math.isfinite(point.loss):
+    point = yield Probe(start)
+    if not np.isfinite(point.loss).all():
         raise ValueError("the loss at the start weights is not finite")
+    corrections: deque[_Correction] = deque(maxlen=_CORRECTION_PAIRS)
+    losses, converged, fresh = [], np.False_, np.True_
     while True:
         losses.append(point.loss)
         if observe:
             observe(point)
-        if reason := _stop_reason(losses, _length(point.gradient), max_iterations, tolerance):
-            return Fit(point.network, point.rows, losses, reason)
-
-        reached = None
-        if corrections:
-            reached = yield from _line_search(point, _quasi_newton_direction(point, corrections))
-        if reached is None:
-            corrections.clear()
-            downhill = _centred(point, -point.gradient)
-            reached = yield from _line_search(point, downhill / _length(downhill))
-        if reached is None:
-            return Fit(point.network, point.rows, losses, NO_PROGRESS)
+        converged = converged | _meets_tolerance(losses, point.gradient, tolerance)
+        if converged.all() or len(losses) > max_iterations:
+            return Fit(point.network, point.rows, losses, converged)
 
+        reached = yield from _line_search(point, _direction(point, corrections), ~converged)
         move, change = reached.network.weights - point.network.weights, reached.gradient - point.gradient
-        if (curvature := _dot(move, change)) > 0:
-            corrections.append((move, change, curvature))
-        point = reached
+        corrections.append(_Correction(move, change, np.array(_dot(move, change))))
+        stuck = reached.loss == point.loss
+        for correction in corrections:
+            correction.curvature[stuck] = 0
+        point, converged, fresh = reached, converged | (stuck & fresh), stuck
 
 
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """An inner product that bypasses BLAS, whose idle threads keep spinning and take cores from Spark."""
-    return np.einsum("i,i", left, right)
-
-
-def _length(vector: np.ndarray) -> float:
-    return math.sqrt(_dot(vector, vector))
+def _meets_tolerance(losses: Sequence[float], gradient: np.ndarray, tolerance: float) -> np.ndarray:
+    negligible = tolerance * losses[-1]
+    gain = losses[-1 - _GAIN_WINDOW] - losses[-1] if len(losses) > _GAIN_WINDOW else np.inf
+    return (_length(gradient) <= np.maximum(negligible, _FLAT_GRADIENT)) | (gain <= negligible)
 
 
-def _stop_reason(losses: list[float], steepness: float, max_iterations: int, tolerance: float) -> str | None:
-    negligible = tolerance * losses[-1]
-    if steepness <= max(negligible, 1e-10):
-        return SMALL_GRADIENT
-    if len(losses) > _GAIN_WINDOW and losses[-1 - _GAIN_WINDOW] - losses[-1] <= negligible:
-        return SMALL_GAIN
-    return ITERATION_LIMIT if len(losses) > max_iterations else None
+def _direction(point: Point, corrections: Sequence[_Correction]) -> np.ndarray:
+    """The two-loop recursion. Without a usable last correction, the step in its middle has length 1."""
+    direction, shares, scale = -point.gradient, [], 0.0
+    for move, change, curvature in reversed(corrections):
+        shares.append(_ratio(_dot(move, direction), curvature))
+        direction -= _times(shares[-1], change)
+    if corrections:
+        _, change, curvature = corrections[-1]
+        scale = _ratio(curvature, _dot(change, _centred(point, change)))
+    direction = _centred(point, direction)
+    direction = _times(np.where(scale > 0, scale, _ratio(1.0, _length(direction))), direction)
+    for move, change, curvature in corrections:
+        direction += _times(shares.pop() - _ratio(_dot(change, direction), curvature), move)
+    return direction
 
 
 def _centred(point: Point, slopes: np.ndarray) -> np.ndarray:
@@ -169,50 +178,59 @@ def _centred(point: Point, slopes: np.ndarray) -> np.ndarray:
     """
     step = point.network.with_weights(slopes.copy())
     for layer, block in enumerate(step.blocks()):
-        mean = np.full(len(block) - 1, 0.5) if layer else point.mean_input
-        block[:-1] -= mean[:, None] * block[-1]
-        block[-1] -= np.einsum("i,ij", mean, block[:-1])
+        matrix, biases = block[..., :-1, :], block[..., -1, :]
+        mean = np.full(matrix.shape[-2], 0.5) if layer else point.mean_input
+        matrix -= np.einsum("...i,...j->...ij", mean, biases)
+        biases -= np.einsum("...i,...ij->...j", mean, matrix)
     return step.weights
 
 
-def _quasi_newton_direction(point: Point, corrections: deque) -> np.ndarray:
-    direction, shares = -point.gradient, []
-    for move, change, curvature in reversed(corrections):
-        shares.append(_dot(move, direction) / curvature)
-        direction -= shares[-1] * change
-    _, change, curvature = corrections[-1]
-    direction = _centred(point, direction) * (curvature / _dot(change, _centred(point, change)))
-    for move, change, curvature in corrections:
-        direction += (shares.pop() - _dot(change, direction) / curvature) * move
-    return direction
-
-
-def _line_search(start: Point, direction: np.ndarray) -> Generator[Network, Point, Point | None]:
-    """Find a step that meets the weak Wolfe conditions; failing that, any that lowers the loss enough.
+def _line_search(start: Point, direction: np.ndarray, searching: np.ndarray) -> Generator[Probe, Point, Point]:
+    """Go where the weak Wolfe conditions hold; failing that, where the loss is lower; failing that, nowhere.
 
     No step is longer than the weight vector itself: such leaps saturate nodes, which then stop learning.
     """
-    slope = _dot(start.gradient, direction)
-    if not slope < 0:
-        return None
-    weights = start.network.weights
-    longest = max(1.0, _length(weights)) / _length(direction)
-    step, too_short, too_long, best = min(1.0, longest), 0.0, math.inf, None
+    weights, slope = start.network.weights, _dot(start.gradient, direction)
+    longest = _ratio(np.maximum(1.0, _length(weights)), _length(direction))
+    step, too_short, too_long, best = np.minimum(1.0, longest), 0.0, np.inf, start
+    searching = searching & (slope < 0)
     for _ in range(_MAX_TRIALS):
-        trial = yield start.network.with_weights(weights + step * direction)
-        if not trial.loss < start.loss + _SUFFICIENT_DECREASE * step * slope:
-            too_long = step
-        elif step < longest and _dot(trial.gradient, direction) < _CURVATURE * slope:
-            too_short, best = step, trial
-        else:
-            return trial
-
-        rise = trial.loss - start.loss - slope * step
-        if too_long == math.inf:
-            step = min(4 * step, longest)
-        elif best is None and rise > 0:
-            parabola_minimum = -slope * step * step / (2 * rise)
-            step = min(max(parabola_minimum, step / 10), step / 2)
-        else:
-            step = (too_short + too_long) / 2
+        if not searching.any():
+            break
+        trial = yield Probe(start.network.with_weights(weights + _times(step, direction)), searching)
+        lower = searching & (trial.loss < start.loss + _SUFFICIENT_DECREASE * step * slope)
+        still_steep = (step < longest) & (_dot(trial.gradient, direction) < _CURVATURE * slope)
+        best, searching = _either(lower, trial, best), searching & (still_steep | ~lower)
+
+        too_short, too_long = np.where(lower, step, too_short), np.where(lower, too_long, step)
+        parabola_minimum = _ratio(-slope * step * step, 2 * (trial.loss - start.loss - slope * step))
+        narrowed = np.where(too_short > 0, (too_short + too_long) / 2, parabola_minimum.clip(step / 10, step / 2))
+        step = np.where(too_long == np.inf, np.minimum(4 * step, longest), narrowed)
     return best
+
+
+def _either(condition: np.ndarray, chosen: Point, otherwise: Point) -> Point:
+    per_weight = condition[..., None]
+    return chosen._replace(
+        network=chosen.network.with_weights(np.where(per_weight, chosen.network.weights, otherwise.network.weights)),
+        loss=np.where(condition, chosen.loss, otherwise.loss)[()],
+        gradient=np.where(per_weight, chosen.gradient, otherwise.gradient),
+    )
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """An inner product that bypasses BLAS, whose idle threads keep spinning and take cores from Spark."""
+    return np.einsum("...i,...i", left, right)
+
+
+def _length(vector: np.ndarray) -> np.ndarray:
+    return np.sqrt(_dot(vector, vector))
+
+
+def _times(factor: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return factor[..., None] * vector
+
+
+def _ratio(dividend: np.ndarray | float, divisor: np.ndarray) -> np.ndarray:
+    """The quotient where the divisor is positive, and 0 elsewhere."""
+    return np.divide(dividend, divisor, out=np.zeros_like(divisor), where=divisor > 0)

@@ -18,19 +18,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerloom.batches import lengths, to_vectors
 from layerloom.network import Network
 from layerloom.operators.examples import is_trainable
 from layerloom.session import MAX_SHARED_PARAMETERS, share_networks
 from layerloom.sources.folders import checkpointed, work_folder
 from layerloom.sources.tables import report_table
 from layerloom.training.dataset import InvalidExamples, TrainingSet
-from layerloom.training.optimizers import Fit, Point, Search, StepRule, constant_steps
+from layerloom.training.optimizers import Fit, Point, StepRule, constant_steps
 
 # The most values of one site that are gathered: 8 MiB.
 MAX_SITE_VALUES = 2**20
 SITES_PER_WAVE = 2_000
 
 _TASK_VALUES = 2**22
+_STACK_VALUES = 2**18
 _FIT_COLUMNS = "site_id bigint, n bigint, start_loss double, final_loss double, weights array<double>"
 
 
@@ -135,27 +137,42 @@ def average_site_models(
 
 
 def _fit_small_sites(shared: Broadcast, rule: StepRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pad each site to the next power of two of its rows, and train sites of equal height as one stack."""
     start: Network = shared.value[0]
-    input_width, *_, output_width = start.topology
     for batch in batches:
-        rows = []
-        for site, values in zip(*batch.columns):
-            given, wanted = np.hsplit(values.values.to_numpy().reshape(-1, input_width + output_width), [input_width])
-            rows.append(_fit_row(site.as_py(), _run_in_task(rule(start), given, wanted)))
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _run_in_task(search: Search, given: np.ndarray, wanted: np.ndarray) -> Fit:
-    rows, mean_input = len(given), given.mean(axis=0)
-    network = next(search)
-    try:
-        while True:
-            loss, gradient = network.total_loss_and_gradient(given, wanted)
-            network = search.send(Point(network, loss / rows, gradient / rows, rows, mean_input))
-    except StopIteration as end:
-        return end.value
+        counts = lengths(batch["values"]).astype(np.int64) // (start.topology[0] + start.topology[-1])
+        heights = 2 ** np.ceil(np.log2(counts)).astype(int)
+        for height in np.unique(heights):
+            alike = np.flatnonzero(heights == height)
+            stack_size = math.ceil(_STACK_VALUES / (height * sum(start.topology) + start.weights.size))
+            for members in np.array_split(alike, math.ceil(len(alike) / stack_size)):
+                sites = batch.take(members)
+                fit = _fit_stack(start, rule, sites["values"].flatten().to_numpy(), counts[members], height)
+                yield pa.record_batch({**_fit_row(sites["site_id"], fit), "weights": to_vectors(fit.network.weights)})
+
+
+def _fit_stack(start: Network, rule: StepRule, values: np.ndarray, counts: np.ndarray, height: int) -> Fit:
+    input_width, *_, output_width = start.topology
+    padding = np.arange(height) >= counts[:, None]
+    examples = np.zeros((*padding.shape, input_width + output_width))
+    examples[~padding] = values.reshape(counts.sum(), -1)
+    given, wanted = np.split(examples, [input_width], axis=2)
+    mean_input = given.sum(axis=1) / counts[:, None]
+
+    search = rule(start.with_weights(np.tile(start.weights, (len(counts), 1))))
+    stack, needed = next(search)
+    while True:
+        members = np.flatnonzero(np.broadcast_to(needed, counts.shape))
+        loss, gradient = np.zeros(len(counts)), np.zeros_like(stack.weights)
+        loss[members], gradient[members] = stack.with_weights(stack.weights[members]).total_loss_and_gradient(
+            given[members], wanted[members], padding[members]
+        )
+        try:
+            stack, needed = search.send(Point(stack, loss / counts, gradient / counts[:, None], counts, mean_input))
+        except StopIteration as end:
+            return end.value
 
 
-def _fit_row(site: int, fit: Fit) -> dict:
+def _fit_row(site: int | pa.Array, fit: Fit) -> dict:
     losses = {"start_loss": fit.start_loss, "final_loss": fit.loss}
     return {"site_id": site, "n": fit.rows, **losses, "weights": fit.network.weights}

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Half an hour off UTC, with a clock change inside the test data: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -12,7 +12,7 @@ QUERIES = """
     train_from_given_weights continue_training_on_new_data train_head_on_hidden_features distill_model
     train_autoencoder train_on_sparse_vectors train_from_random_weights train_multilabel train_restart_after_stop
     train_to_tolerance search_topologies cross_validate best_of_random_starts train_with_validation_curve
-    train_per_site stream_continue_training stream_score_with_live_model
+    train_per_site stream_continue_training stream_score_with_live_model digit_train_with_ml_stages
 """.split()
 
 
@@ -80,6 +80,11 @@ def test_the_digit_job_learns_to_read(result, lines, sample_dir):
     assert row["iterations"] <= 50 and row["train_loss"] < 0.05 and row["error_rate"] < 0.25
 
 
+def test_the_ml_stages_learn_to_read(result, lines):
+    (row,) = result("digit_train_with_ml_stages")
+    assert row["train_rows"] == len(lines[0]) and row["train_loss"] < 0.05 and row["error_rate"] < 0.25
+
+
 def test_the_digit_job_scores_every_good_test_line(result, lines):
     rows = result("digit_train_and_save_predictions")
     assert [(row["line_id"], row["target"]) for row in rows] == [(line["line_id"], line["target"]) for line in lines[1]]
