@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, UserDefinedType
+from pyspark.sql.types import StringType, StructType, UserDefinedType
 
 # Grey values run from 0 to 255; networks see them divided by 255.
 MAX_GREY = 255.0
@@ -21,18 +21,18 @@ _LOT_BYTES = 128 * 2**20
 class VectorColumn(NamedTuple):
     """A column of vectors, and the number that divides its values before a network sees them.
 
-    It may hold numeric arrays, dense or sparse ML vectors, or sound vecs (see ``vectors.is_sound_vec``).
-    Dividing and filling in zeros for a whole batch inside the task is far cheaper than an array lambda
-    per row, and it lets training cache grey values as single bytes.
+    It may hold numeric arrays, dense or sparse ML vectors, sound vecs (see ``vectors.is_sound_vec``) or
+    tab-separated decimals. Vectors travel to the task as they are stored. Expanding and dividing a whole
+    batch there is several times cheaper than doing so row by row, and lets training cache greys as bytes.
     """
 
     name: str
     divisor: float = 1.0
 
     def of(self, frame: DataFrame) -> Column:
-        """The undivided column in the form in which it travels to Python: a vec, or else ``array<double>``."""
+        """The undivided column in the form in which it travels: a vec, text, or else ``array<double>``."""
         kind = frame.schema[self.name].dataType
-        if isinstance(kind, StructType):
+        if isinstance(kind, StructType | StringType):
             return F.col(self.name)
         if isinstance(kind, UserDefinedType):
             from pyspark.ml.functions import vector_to_array
@@ -76,7 +76,12 @@ def in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def lengths(vectors: pa.Array) -> np.ndarray:
     """The length of each vector; 0 for a null one."""
-    found = pc.struct_field(vectors, "width") if pa.types.is_struct(vectors.type) else vectors.value_lengths()
+    if pa.types.is_struct(vectors.type):
+        found = pc.struct_field(vectors, "width")
+    elif pa.types.is_list(vectors.type):
+        found = vectors.value_lengths()
+    else:
+        found = pc.add(pc.count_substring(vectors, "\t"), 1)
     return found.fill_null(0).to_numpy()
 
 
@@ -85,16 +90,11 @@ def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     found = lengths(vectors)
     if (found != width).any():
         raise ValueError(f"expected vectors of {width} values, found one of {found[found != width][0]}")
-    if not pa.types.is_struct(vectors.type):
-        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
-
-    indices, values = vectors.field("indices"), vectors.field("vals")
-    dense = indices.is_null().to_numpy(zero_copy_only=False)
-    matrix = np.zeros((len(vectors), width))
-    matrix[dense] = to_matrix(values.filter(dense), width)
-    rows = np.arange(len(vectors)).repeat(lengths(indices))
-    matrix[rows, indices.flatten().to_numpy()] = values.filter(~dense).flatten().to_numpy(zero_copy_only=False)
-    return matrix
+    if pa.types.is_struct(vectors.type):
+        return _filled_in(vectors.field("indices"), vectors.field("vals"), width)
+    if not pa.types.is_list(vectors.type):
+        vectors = pc.split_pattern(pc.replace_substring(vectors, " ", ""), "\t")
+    return vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -114,3 +114,12 @@ def to_vector_lists(matrices: Sequence[np.ndarray]) -> pa.Array:
 
 def to_struct(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _filled_in(indices: pa.Array, values: pa.Array, width: int) -> np.ndarray:
+    dense = indices.is_null().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(values), width))
+    matrix[dense] = to_matrix(values.filter(dense), width)
+    rows = np.arange(len(values)).repeat(lengths(indices))
+    matrix[rows, indices.flatten().to_numpy()] = values.filter(~dense).flatten().to_numpy(zero_copy_only=False)
+    return matrix

@@ -13,12 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerloom.batches import MAX_GREY, PIXELS
-from layerloom.functions.vectors import scaled
 from layerloom.network import Network
 from layerloom.operators.metrics import error_summary
 from layerloom.operators.scoring import classify, with_squared_error
-from layerloom.sources.digit_lines import DIGITS, LineFormat
+from layerloom.sources.digit_lines import DIGITS, PIXEL_TEXT, LineFormat, scaled_pixels
 from layerloom.sources.folders import Versions, checkpointed, refuse_existing, work_folder
 from layerloom.sources.models import load_network, save_network
 from layerloom.sources.pair_lines import write_pairs
@@ -80,16 +78,21 @@ def train_and_test(
     """
     refuse_existing(spark, output, model_path, quarantine)
     train_lines, test_lines = load_lines(spark, train_lines), load_lines(spark, test_lines)
-    quarantined = _set_aside(train_lines.unionByName(test_lines), quarantine, strict, line_format)
+    all_lines = train_lines.unionByName(test_lines)
+    if strict:
+        _fail_on_bad_line(all_lines, line_format)
+    quarantined = _set_aside(line_format.bad_lines(all_lines), quarantine)
 
     began = time.monotonic()
     examples = line_format.good_lines(train_lines)
-    fit = train(examples, hidden, seed=seed, max_iterations=max_iterations, tolerance=tolerance, inputs=PIXELS)
+    fit = train(examples, hidden, seed=seed, max_iterations=max_iterations, tolerance=tolerance, inputs=PIXEL_TEXT)
     seconds = int(time.monotonic() - began)
     if model_path:
         save_network(spark, fit.network, model_path)
 
-    predictions = _score(test_lines, fit.network, output, line_format)
+    predictions = _good_rows(checkpointed(score_each_line(test_lines, fit.network, line_format)))
+    if output:
+        write_pairs(predictions, output)
     errors = error_summary(predictions).first()
     return DigitRun(fit, seconds, errors.n, errors.error_rate, errors.accuracy, predictions, quarantined)
 
@@ -109,8 +112,17 @@ def score(
     refuse_existing(spark, output, quarantine)
     network = load_network(spark, model_path, model_name)
     lines = load_lines(spark, lines)
-    _set_aside(lines, quarantine, strict, line_format)
-    return _score(lines, network, output, line_format)
+    if strict:
+        _fail_on_bad_line(lines, line_format)
+    scored = checkpointed(score_each_line(lines, network, line_format))
+    _set_aside(scored.filter(F.isnotnull("reason")).select(*lines.columns, "reason"), quarantine)
+    write_pairs(_good_rows(scored), output)
+    return _good_rows(scored)
+
+
+def score_each_line(lines: DataFrame, network: Network, line_format: LineFormat = DIGITS) -> DataFrame:
+    """A good line's prediction, class and error, or a bad ``line`` and its ``reason``, from one reading."""
+    return with_squared_error(classify(line_format.parse(lines), network, PIXEL_TEXT)).drop(PIXEL_TEXT.name)
 
 
 def evaluate(
@@ -127,7 +139,7 @@ def evaluate(
     lines = load_lines(spark, folders)
     if strict:
         _fail_on_bad_line(lines, line_format)
-    scored = with_squared_error(classify(line_format.parse(lines), network, PIXELS))
+    scored = score_each_line(lines, network, line_format)
     names = report_table(spark, [{"folder": name} for name in folders], "folder string")
     return (
         names.join(error_summary(scored, ["folder"]), "folder", "left")
@@ -151,12 +163,14 @@ def ingest(
     Returns the stored examples.
     """
     lines = load_lines(spark, lines)
+    if strict:
+        _fail_on_bad_line(lines, line_format)
     # Folder names are URL-encoded on disk, since not every file system accepts every letter.
     examples = line_format.good_lines(lines).select(
-        "line_id", "label", scaled("pixels", MAX_GREY).alias("features"), "target", F.url_encode("folder").alias("folder")
+        "line_id", "label", scaled_pixels().alias("features"), "target", F.url_encode("folder").alias("folder")
     )
     with Versions(spark, path).writing() as version:
-        _set_aside(lines, f"{version}/quarantine", strict, line_format)
+        _set_aside(line_format.bad_lines(lines), f"{version}/quarantine")
         examples.write.partitionBy("folder").parquet(f"{version}/examples")
     return ingested_examples(spark, path)
 
@@ -185,15 +199,9 @@ def _fail_on_bad_line(lines: DataFrame, line_format: LineFormat) -> None:
         raise BadLine(f"bad line: {bad.asDict()}")
 
 
-def _set_aside(lines: DataFrame, quarantine: str | None, strict: bool, line_format: LineFormat) -> DataFrame:
-    if strict:
-        _fail_on_bad_line(lines, line_format)
-        lines = lines.limit(0)
-    return write_and_read(line_format.bad_lines(lines), quarantine or work_folder(lines.sparkSession, "quarantine"))
+def _set_aside(bad_lines: DataFrame, quarantine: str | None) -> DataFrame:
+    return write_and_read(bad_lines, quarantine or work_folder(bad_lines.sparkSession, "quarantine"))
 
 
-def _score(lines: DataFrame, network: Network, output: str | None, line_format: LineFormat) -> DataFrame:
-    scored = checkpointed(with_squared_error(classify(line_format.good_lines(lines), network, PIXELS)).drop("pixels"))
-    if output:
-        write_pairs(scored, output)
-    return scored
+def _good_rows(scored: DataFrame) -> DataFrame:
+    return scored.filter(F.isnull("reason")).drop("line", "reason")

@@ -17,13 +17,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerloom.batches import MAX_GREY, VectorColumn
-from layerloom.functions.vectors import scaled, squared_error
+from layerloom.batches import VectorColumn
+from layerloom.functions.vectors import squared_error
 from layerloom.network import Network
 from layerloom.operators.examples import DIGIT_CLASSES, DIGIT_PIXELS
 from layerloom.operators.scoring import layer_output
 from layerloom.operators.weights import unroll
-from layerloom.sources.digit_lines import LineFormat
+from layerloom.sources.digit_lines import PIXEL_TEXT, LineFormat, scaled_pixels
 from layerloom.sources.models import load_network, model_table, save_network
 from layerloom.training.fitting import fresh_seed, train
 from layerloom.training.optimizers import DEFAULT_ITERATIONS, DEFAULT_TOLERANCE, Fit
@@ -63,7 +63,7 @@ class DigitLineParser(Transformer, HasHandleInvalid, DefaultParamsReadable, Defa
             raise ValueError(f"handleInvalid must be 'error' or 'skip', not {self.getHandleInvalid()!r}")
         line_format = LineFormat(self.getOrDefault(self.pixels), self.getOrDefault(self.classes))
         examples = line_format.good_lines(dataset, strict=self.getHandleInvalid() == "error")
-        return examples.withColumn("features", scaled("pixels", MAX_GREY)).drop("pixels")
+        return examples.withColumn("features", scaled_pixels()).drop(PIXEL_TEXT.name)
 
 
 class NetworkEstimator(

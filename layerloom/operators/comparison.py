@@ -107,11 +107,13 @@ def _batch_errors(
             if not fits.any():
                 continue
             rows = batch if fits.all() else batch.filter(fits)
-            given, wanted = inputs.matrix(rows[inputs.name], input_width), TARGET.matrix(rows[TARGET.name], output_width)
+            given = inputs.matrix(rows[inputs.name], input_width)
+            wanted = TARGET.matrix(rows[TARGET.name], output_width)
             for index in indices:
                 totals = _grouped_totals(rows.select(by), shared.value[index].outputs(given), wanted)
                 model = names.take(np.full(totals.num_rows, index))
-                yield from pa.table(model.columns + totals.columns, model.schema.names + totals.schema.names).to_batches()
+                both = pa.table(model.columns + totals.columns, model.column_names + totals.column_names)
+                yield from both.to_batches()
 
 
 def _grouped_totals(groups: pa.RecordBatch, outputs: np.ndarray, wanted: np.ndarray) -> pa.Table:

@@ -80,7 +80,8 @@ def layer_norms(examples: DataFrame, network: Network, inputs: VectorColumn = FE
     def compute(given, wanted, network):
         activations = network.activations(given)
         deltas = network.deltas(activations, activations[-1] - wanted)
-        norms = np.sqrt([(row_errors(below, 0) + 1) * row_errors(delta, 0) for below, delta in zip(activations, deltas)])
+        layers = zip(activations, deltas)
+        norms = np.sqrt([(np.vecdot(below, below) + 1) * np.vecdot(delta, delta) for below, delta in layers])
         sizes = [block.size for block in network.blocks()]
         return summed_gradient(activations, deltas), norms.sum(axis=1).repeat(sizes), norms.max(axis=1).repeat(sizes)
 

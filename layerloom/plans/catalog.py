@@ -23,7 +23,19 @@ from layerloom.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = [digit_files, preparation, models, scoring, gradients, evaluation, inspection, training, selection, sites, streams]
+_TOPICS = [
+    digit_files,
+    preparation,
+    models,
+    scoring,
+    gradients,
+    evaluation,
+    inspection,
+    training,
+    selection,
+    sites,
+    streams,
+]
 
 
 def all_queries() -> dict[str, Query]:

@@ -56,7 +56,8 @@ def batch_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response network's gradient as estimated from a repeatable tenth of its training rows."""
     examples = train_rows(task_examples(spark, data_dir, "response"))
-    return gradients.sample_gradient(examples, saved_network(spark, data_dir, "response_start"), "example_id", 0.1, SEED)
+    network = saved_network(spark, data_dir, "response_start")
+    return gradients.sample_gradient(examples, network, "example_id", 0.1, SEED)
 
 
 def gradient_norms_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def score_with_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge example scored by the version of its site's model that was current when it was recorded."""
     examples = task_inputs(spark, data_dir, "gauge").select("example_id", "site_id", "recorded_at", "features")
     versions, weights = read_table(spark, data_dir, "site_models"), read_table(spark, data_dir, "site_weights")
-    return score_as_of(examples, versions, weights, TASK_WIDTHS["gauge"][0]).select("example_id", "model_id", "prediction")
+    scored = score_as_of(examples, versions, weights, input_width=TASK_WIDTHS["gauge"][0])
+    return scored.select("example_id", "model_id", "prediction")
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The digit text format: per line, tab-separated grey values and then the label. There is no quoting."""
+"""The digit text format: per line, tab-separated grey values and then the label. There is no quoting.
+
+Lines are judged in the JVM. A good line's grey values stay text, in ``pixel_text``, until they are needed
+as numbers: a network takes them as ``PIXEL_TEXT``, and ``scaled_pixels`` turns them into a column.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerloom.functions.vectors import all_finite, holds, one_hot
+from layerloom.batches import MAX_GREY, VectorColumn
+from layerloom.functions.vectors import all_finite, holds, one_hot, scaled
 from layerloom.operators.examples import DIGIT_CLASSES, DIGIT_PIXELS, GOOD
 from layerloom.sources.text import DECIMAL
 
+PIXEL_TEXT = VectorColumn("pixel_text", MAX_GREY)
+
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -35,39 +42,49 @@ class LineFormat:
             F.when(plain, GOOD)
             .when(~holds(trimmed != ""), "empty")
             .when(F.array_size(F.split(trimmed, "\t")) != self.pixels + 1, "width")
-            .when(~(decimals & all_finite(_leading_numbers(self.pixels))), "pixel")
+            .when(~(decimals & all_finite(_numbers(_leading_fields(self.pixels)))), "pixel")
             .when(~holds(names_class), "label")
             .otherwise(GOOD)
         )
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Every line with its ``verdict``, and with ``label``, ``pixels`` and ``target`` if it is good."""
-        numbers = F.when(F.col("verdict") == GOOD, _leading_numbers(self.pixels + 1))
-        return self._with_example(lines.withColumn("verdict", self.verdict()), numbers)
+        """Every line: a good one as ``label``, ``target`` and ``pixel_text``, a bad one as ``line`` and ``reason``."""
+        good = F.col("verdict") == GOOD
+        parts = {name: F.when(good, part) for name, part in self._parts().items()}
+        parts |= {"line": F.when(~good, F.col("line")), "reason": F.when(~good, F.col("verdict"))}
+        return self._with_target(lines.withColumn("verdict", self.verdict()).withColumns(parts).drop("verdict"))
 
     def good_lines(self, lines: DataFrame, strict: bool = False) -> DataFrame:
-        """The good lines, with ``label``, unscaled ``pixels`` and the one-hot ``target`` in place of the text.
-
-        With ``strict``, any other line fails the query.
-        """
+        """The good lines as ``label``, ``target`` and ``pixel_text``. With ``strict``, a bad one fails the query."""
         verdict = self.verdict()
         keep = verdict == GOOD
         if strict:
             keep = F.when(keep, True).otherwise(F.raise_error(F.format_string("bad line: %s", verdict)))
-        return self._with_example(lines.filter(keep), _leading_numbers(self.pixels + 1)).drop("line")
+        return self._with_target(lines.filter(keep).withColumns(self._parts()).drop("line"))
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The other lines, each with its ``reason``."""
         return lines.withColumn("reason", self.verdict()).filter(F.col("reason") != GOOD)
 
-    def _with_example(self, lines: DataFrame, numbers: Column) -> DataFrame:
-        parts = {"label": F.get("_numbers", self.pixels).cast("int"), "pixels": F.slice("_numbers", 1, self.pixels)}
-        examples = lines.withColumn("_numbers", numbers).withColumns(parts).drop("_numbers")
+    def _parts(self) -> dict[str, Column]:
+        label = F.substring_index(_leading_fields(self.pixels + 1), "\t", -1).try_cast("int")
+        return {"label": label, PIXEL_TEXT.name: _leading_fields(self.pixels)}
+
+    def _with_target(self, examples: DataFrame) -> DataFrame:
         return examples.withColumn("target", one_hot("label", self.classes))
 
 
 DIGITS = LineFormat()
 
 
-def _leading_numbers(count: int) -> Column:
-    return F.slice(F.split("line", "\t"), 1, count).try_cast("array<double>")
+def scaled_pixels() -> Column:
+    """A good line's grey values divided by 255, never clipped."""
+    return scaled(_numbers(F.col(PIXEL_TEXT.name)), PIXEL_TEXT.divisor)
+
+
+def _leading_fields(count: int) -> Column:
+    return F.substring_index("line", "\t", count)
+
+
+def _numbers(fields: Column) -> Column:
+    return F.split(fields, "\t").try_cast("array<double>")

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from layerloom.batches import PIXELS, VEC
+from layerloom.batches import VEC
 from layerloom.functions.vectors import one_hot
+from layerloom.jobs.digits import score_each_line
 from layerloom.network import Network
-from layerloom.operators.examples import GOOD, is_usable_scan, with_valid_label
+from layerloom.operators.examples import is_usable_scan, with_valid_label
 from layerloom.operators.scoring import classify, with_squared_error
 from layerloom.sources.digit_lines import DIGITS, LineFormat
 from layerloom.sources.tables import stream_parquet
@@ -41,15 +42,13 @@ def score_lines(
 
     The two are partitions of one table, so a batch is read once and both are committed together.
     """
-    good = F.col("verdict") == GOOD
-    scored = with_squared_error(classify(line_format.parse(lines), network, PIXELS))
-    kept = {"reason": F.when(~good, F.col("verdict")), "line": F.when(~good, F.col("line")), "status": _status(good)}
-    return append_rows(scored.withColumns(kept).drop("pixels", "verdict"), folder, interval, ["status"])
+    scored = score_each_line(lines, network, line_format).withColumn("status", _status(F.isnull("reason")))
+    return append_rows(scored, folder, interval, ["status"])
 
 
 def scored_lines(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The pairs that ``score_lines`` has written, as a table or as a stream that follows it."""
-    rows = stream_parquet(spark, table_path(folder), _LINE_COLUMNS) if as_stream else _read(spark, folder, _LINE_COLUMNS)
+    rows = _read(spark, folder, _LINE_COLUMNS, as_stream)
     return rows.filter(F.col("status") == _SCORED).drop("reason", "line", "status")
 
 
@@ -127,5 +126,7 @@ def _status(scored: Column) -> Column:
     return F.when(scored, _SCORED).otherwise(_QUARANTINED)
 
 
-def _read(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+def _read(spark: SparkSession, folder: str, columns: str, as_stream: bool = False) -> DataFrame:
+    if as_stream:
+        return stream_parquet(spark, table_path(folder), columns)
     return spark.read.schema(columns).parquet(table_path(folder))

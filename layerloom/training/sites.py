@@ -79,7 +79,7 @@ class SiteExamples:
         self._small.unpersist()
 
     def fit(self, start: Network, rule: StepRule) -> DataFrame:
-        """Per site: ``n``, ``start_loss``, ``final_loss`` and the ``weights`` to which ``rule`` leads from ``start``."""
+        """Per site: ``n``, ``start_loss``, ``final_loss`` and the ``weights`` that ``rule`` reaches."""
         task = partial(_fit_small_sites, share_networks(self._spark, [start]), rule)
         large = (self._fit_large_sites(wave, start, rule) for wave in self._waves)
         return reduce(DataFrame.unionByName, large, self._small.mapInArrow(task, _FIT_COLUMNS))

@@ -150,7 +150,7 @@ def _scan_feed(rng):
     vecs += [(784, [], []), (784, [0, 783], [0.0, -2.0]), (3, [2], [1.0]), (1, None, [-0.0]), None, (None, [], [])]
     vecs += [(784, indices, [1.0, 1.0]) for indices in ([5, 5], [6, 5], [-1, 5], [5, 784], [None, 5], [5, None], [5])]
     vecs += [(0, [], []), (784, None, [1.0]), (784, [1], None), (784, [1], [nan]), (784, [1], [None])]
-    rows = [(number, 1, None if number == 3 else hours(number / 3), hours(number), vec) for number, vec in enumerate(vecs)]
+    rows = [(scan, 1, None if scan == 3 else hours(scan / 3), hours(scan), vec) for scan, vec in enumerate(vecs)]
     return rows + [rows[1]] * 20 + [rows[-1]] * 2
 
 
@@ -165,7 +165,7 @@ def _prediction_log(rng):
     predictions = [rng.choice([0.0, 0.1, 0.5, 0.9, 1.5], 10).tolist() for _ in range(150)]
     predictions += [[0.3], [-0.0, 0.0] * 5, *spoiled([0.1] * 10)]
     rows = [
-        (number, int(rng.choice([4, rng.integers(130)])), ["a", "A", "ä"][number % 3], hours(rng.integers(3) * 23), scores)
+        (number, int(rng.choice([4, rng.integers(130)])), "aAä"[number % 3], hours(rng.integers(3) * 23), scores)
         for number, scores in enumerate(predictions)
     ]
     return rows + [rows[0]] * 80 + [(900, 1, "one row", hours(0), [0.2] * 10), (901, 1, "no row", hours(0), None)]
@@ -175,7 +175,8 @@ def _vector_examples(rng):
     examples = []
     for task, inputs, outputs in [("gauge", 4, 1), ("response", 6, 3), ("tags", 12, 5), ("xor", 2, 1), ("Gauge", 2, 2)]:
         features, target = [0.5] * inputs, [0.5] * outputs
-        examples += [(task, bad, target) for bad in spoiled(features)] + [(task, features, bad) for bad in spoiled(target)]
+        examples += [(task, bad, target) for bad in spoiled(features)]
+        examples += [(task, features, bad) for bad in spoiled(target)]
         examples += [(task, features, [1.5] * outputs), (task, features[1:], [0.5, *target]), (task, [nan], [2.0])]
         examples += [(task, rng.normal(size=inputs).tolist(), rng.random(outputs).tolist()) for _ in range(45)]
     examples += [("tied", [1.0, 2.0], [0.0]), ("tied", [1.0], [0.0, 1.0]), ("never filled", None, [1.0])]
@@ -214,7 +215,7 @@ def _flat_models(rng):
 
 def _site_tables(rng):
     shapes = [[4, 1], [4, 3, 1], [4, 2, 2, 1], [4, 2], [3, 1], [4, 3, 1]] * 4 + [[4], [4, 0, 1], [4, None], []]
-    models = [(number, [1, 1, 2, 1, 3][number % 5], hours(number % 4 * 24), shape) for number, shape in enumerate(shapes)]
+    models = [(model, [1, 1, 2, 1, 3][model % 5], hours(model % 4 * 24), shape) for model, shape in enumerate(shapes)]
     weights = {
         (model, layer, src, dst): float(rng.normal())
         for model, shape in enumerate(shapes[:23])

@@ -32,8 +32,8 @@ def assert_same_rows(actual, expected):
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
-    order = [(name, "ascending") for name in exact]
+    exact = [field for field in actual.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
+    order = [(field.name, "ascending") for field in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)

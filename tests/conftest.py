@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def start_query(spark):
-    """Starts a named query and gives a future of its Arrow table. On small data, queries mostly wait, so they overlap."""
+    """Starts a named query and gives a future of its Arrow table. Small queries mostly wait, so four run at once."""
     pool = ThreadPoolExecutor(4)
     yield lambda name, data_dir: pool.submit(lambda: all_queries()[name](spark.newSession(), data_dir).toArrow())
     pool.shutdown(cancel_futures=True)

@@ -20,8 +20,8 @@ def folders(spark, tmp_path_factory):
         (root / name / "a +%.tsv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     (root / "none").mkdir()
     options = ["--hidden", "4", "--seed", "1", "--max-iterations", "12", *SHAPE]
-    paths = [root / "train", root / "test", root / "output", "--save-model", root / "model", "--quarantine", root / "bad"]
-    main(["train", *map(str, paths), *options])
+    options += ["--save-model", f"{root}/model", "--quarantine", f"{root}/bad"]
+    main(["train", f"{root}/train", f"{root}/test", f"{root}/output", *options])
     return root
 
 
@@ -97,7 +97,8 @@ def test_strict_jobs_fail_on_a_bad_line_and_write_nothing(run, refused, folders,
     ):
         assert "bad line" in refused(*words, "--strict", *SHAPE)
     assert not any(tmp_path.iterdir())
-    assert run("ingest", folders / "test", tmp_path, "--strict", *SHAPE) == [["Stored 3 examples and set 0 lines aside."]]
+    printed = run("ingest", folders / "test", tmp_path, "--strict", *SHAPE)
+    assert printed == [["Stored 3 examples and set 0 lines aside."]]
 
 
 def test_training_needs_a_good_line_but_no_test_line(run, refused, folders):

@@ -30,7 +30,8 @@ def test_error_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir
     statement = f"WITH {evaluation_sql.SCORED_PICTURES} SELECT label, squared_error FROM scored ORDER BY squared_error"
     labels = plain.grouped(run_sql(statement, data_dir).to_pylist(), lambda row: row["label"])
     rows = sorted(evaluation.approx_error_quantiles(spark, data_dir).collect())
-    assert [row[:3] for row in rows] == [(label, pct, len(own)) for label, own in labels.items() for pct in (50, 90, 99)]
+    expected = [(label, pct, len(own)) for label, own in labels.items() for pct in (50, 90, 99)]
+    assert [row[:3] for row in rows] == expected
     for label, pct, n, estimate in rows:
         low, high = max(floor(n * (pct - 0.5) / 100), 1), min(ceil(n * (pct + 0.5) / 100) + 1, n)
         assert labels[label][low - 1]["squared_error"] - 1e-12 <= estimate
@@ -38,8 +39,8 @@ def test_error_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir
 
 
 def test_the_sampled_gradient_is_near_the_full_one(spark, data_dir):
-    statement = f"FROM ({gradients_sql.EXAMPLE_GRADIENTS}) JOIN vector_examples USING (example_id) WHERE folder = 'train'"
-    each = np.array(run_sql(statement, data_dir)["gradient"].to_pylist())
+    examples = f"({gradients_sql.EXAMPLE_GRADIENTS}) JOIN vector_examples USING (example_id)"
+    each = np.array(run_sql(f"FROM {examples} WHERE folder = 'train'", data_dir)["gradient"].to_pylist())
     rows = repeatable_rows(spark, gradients.sampled_gradient, data_dir)
     drawn = rows[0].sample_rows
     assert [row[:3] for row in rows] == [(pos, len(each), drawn) for pos in range(123)]
@@ -66,7 +67,8 @@ def test_the_bootstrap_interval_is_near_the_normal_one(spark, data_dir):
 def test_unseeded_draws_differ_and_fill_their_bounds(spark, data_dir):
     rows = models.init_weights_unseeded(spark, data_dir).collect()
     layers = models.init_weights_from_data(spark, data_dir).groupBy("task", "layer").agg({"*": "count"}).collect()
-    assert sorted(row[:4] for row in rows) == sorted((task, draw, layer, n) for task, layer, n in layers for draw in (1, 2))
+    expected = [(task, draw, layer, count) for task, layer, count in layers for draw in (1, 2)]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     assert len({(row.task, row.mean_weight) for row in rows}) == len(rows)
     for _, _, layer, count, bound, lowest, highest, mean in rows:
         assert bound == pytest.approx(2.4 / (count / 100 if layer == 1 else 101))

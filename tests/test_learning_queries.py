@@ -163,7 +163,8 @@ def test_held_out_rows_get_their_tags(result, tags):
     assert [row["example_id"] for row in rows] == sorted(targets)
     for row in rows:
         assert row["predicted_tags"] == [tag for tag, score in enumerate(row["prediction"]) if score >= 0.5]
-        assert row["squared_error"] == pytest.approx(sum(np.subtract(row["prediction"], targets[row["example_id"]]) ** 2))
+        residuals = np.subtract(row["prediction"], targets[row["example_id"]])
+        assert row["squared_error"] == pytest.approx(residuals @ residuals)
     assert np.mean([row["squared_error"] for row in rows]) < 0.9 * plain.constant_error(*tags)
 
 

@@ -62,7 +62,9 @@ def test_extreme_sums_saturate_without_a_warning():
     assert Network([1, 2], [1, -1, 0, 0]).outputs(np.array([[1e300]])).tolist() == [[1.0, 0.0]]
 
 
-@pytest.mark.parametrize("topology, count", [([2, 3, 2], 16), ([2, 3, 2], 18), ([2], 0), ([2, 0, 1], 1), ([2, None], 3)])
+@pytest.mark.parametrize(
+    "topology, count", [([2, 3, 2], 16), ([2, 3, 2], 18), ([2], 0), ([2, 0, 1], 1), ([2, None], 3)]
+)
 def test_weights_that_do_not_fit_are_refused(topology, count):
     with pytest.raises(ValueError, match="topology"):
         Network(topology, [0.0] * count)

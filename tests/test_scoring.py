@@ -66,7 +66,7 @@ def test_a_model_table_beyond_the_broadcast_bound_takes_several_passes(spark, ex
     monkeypatch.setattr(session, "MAX_SHARED_PARAMETERS", 40)
     weights = {f"m{seed}": Network.random(TINY_TOPOLOGY, seed).weights.tolist() for seed in range(5)}
     models = spark.createDataFrame([(name, TINY_TOPOLOGY, values) for name, values in weights.items()], FLAT_MODEL)
-    found = {row.model_name: row.total_error / row.n for row in model_errors(examples, models, ["model_name"]).collect()}
+    found = {name: total / n for name, n, total, _ in model_errors(examples, models, ["model_name"]).collect()}
     assert found == pytest.approx({name: brute_force.mean_error(TINY_TOPOLOGY, w, ROWS) for name, w in weights.items()})
 
 
