@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from layerloom.jobs import digits
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (FileExistsError, LookupError, ValueError) as problem:
+    except (AnalysisException, FileExistsError, LookupError, ValueError) as problem:
         parser.exit(1, f"{parser.prog} {args.command}: {problem}\n")
 
 

@@ -27,12 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These take effect only when Spark starts. Local sockets spare every Python task the delays and stalls
-# of TCP, and recording the call site of each column expression costs more than planning a small query.
-START_SETTINGS = {
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+# This takes effect only when Spark starts. Recording each expression's call site slows down building a query.
+_START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 _PACKAGE = Path(__file__).parent
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
@@ -40,7 +36,7 @@ _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())
