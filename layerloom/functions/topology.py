@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from layerloom.functions.vectors import column, holds
-from layerloom.network import START_SPREAD
+from layerloom.network import START_SPREAD, count_parameters
 
 
 def is_sound_topology(topology: Column | str) -> Column:
@@ -39,6 +41,16 @@ def is_parameter(topology: Column | str, layer: Column, src: Column, dst: Column
     return holds(F.when(layer >= 1, within_layer))
 
 
+def place_of(pos: Column | str, topology: Sequence[int]) -> Column:
+    """The struct of ``layer``, ``src`` and ``dst`` that stands at a flat position of one known topology."""
+    by_layer = []
+    for layer, width in enumerate(topology[1:], 1):
+        within = column(pos) - count_parameters(topology[:layer])
+        place = F.struct(F.lit(layer), within / width, within % width).cast("struct<layer: int, src: int, dst: int>")
+        by_layer.append(F.when(column(pos) < count_parameters(topology[: layer + 1]), place))
+    return F.coalesce(*by_layer)
+
+
 def start_weight_bound(input_width: Column | str) -> Column:
     return START_SPREAD / (column(input_width) + 1.0)
 

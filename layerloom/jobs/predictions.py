@@ -43,7 +43,7 @@ class PredictionTable:
     def backfill(self, images: DataFrame, network: Network, scored_by: str) -> None:
         """Score and add the complete images that the table lacks. Only ids are compared to find them."""
         missing = checkpointed(self._lacking(images.select("image_id")))
-        wanted = rows_with_keys(complete_images(images, network.topology[0]), missing, missing.count())
+        wanted = rows_with_keys(complete_images(images, network.topology[0]), missing)
         self._add(classify(wanted, network, PIXELS).withColumn("scored_by", F.lit(scored_by)))
 
     def _lacking(self, rows: DataFrame) -> DataFrame:

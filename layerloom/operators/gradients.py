@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from layerloom.batches import FEATURES, TARGET, VectorColumn, to_struct, to_vector_lists, to_vectors
 from layerloom.functions.draws import uniform_draw
+from layerloom.functions.topology import place_of
 from layerloom.network import Network, row_errors, summed_gradient
 from layerloom.operators.batchwise import over_all_rows, per_row
-from layerloom.operators.weights import parameter_places, unroll
-from layerloom.sources.models import model_table
 
 
 def layer_deltas(examples: DataFrame, network: Network, inputs: VectorColumn = FEATURES) -> DataFrame:
@@ -51,8 +50,8 @@ def mean_gradient(examples: DataFrame, network: Network, inputs: VectorColumn =
 
 def gradient_table(examples: DataFrame, network: Network, inputs: VectorColumn = FEATURES) -> DataFrame:
     """The full-batch gradient with the keys of a weight table."""
-    places = parameter_places(model_table(examples.sparkSession, network))
-    return mean_gradient(examples, network, inputs).join(places, "pos").select("pos", "layer", "src", "dst", "gradient")
+    placed = mean_gradient(examples, network, inputs).withColumn("place", place_of("pos", network.topology))
+    return placed.select("pos", "place.*", "gradient")
 
 
 def sample_gradient(examples: DataFrame, network: Network, key: str, fraction: float, seed: int = 0) -> DataFrame:
@@ -86,14 +85,18 @@ def layer_norms(examples: DataFrame, network: Network, inputs: VectorColumn = FE
         return summed_gradient(activations, deltas), norms.sum(axis=1).repeat(sizes), norms.max(axis=1).repeat(sizes)
 
     reducers = {"gradient": "sum", "row_norms": "sum", "row_norm": "max"}
-    cells = over_all_rows(examples, [network], [inputs, TARGET], compute, reducers).withColumnRenamed("cell", "pos")
-    return (
-        cells.join(unroll(model_table(examples.sparkSession, network), []), "pos")
-        .groupBy("layer")
-        .agg(
-            F.sqrt(F.sum(F.col("weight") ** 2)).alias("weight_norm"),
-            F.max(F.col("row_norms") / F.col("n")).alias("mean_row_norm"),
-            F.max("row_norm").alias("max_row_norm"),
-            F.sqrt(F.sum((F.col("gradient") / F.col("n")) ** 2)).alias("batch_norm"),
-        )
+    cells = over_all_rows(examples, [network], [inputs, TARGET], compute, reducers)
+    layers = cells.groupBy(place_of("cell", network.topology)["layer"].alias("layer")).agg(
+        F.max(F.col("row_norms") / F.col("n")).alias("mean_row_norm"),
+        F.max("row_norm").alias("max_row_norm"),
+        F.sqrt(F.sum((F.col("gradient") / F.col("n")) ** 2)).alias("batch_norm"),
+    )
+    weight_norms = F.lit([np.linalg.norm(block).item() for block in network.blocks()])
+    return layers.select(
+        "layer",
+        F.element_at(weight_norms, F.col("layer")).alias("weight_norm"),
+        "mean_row_norm",
+        "max_row_norm",
+        # The two are equal when all rows agree, and rounding must not put them in the wrong order.
+        F.least("batch_norm", "mean_row_norm").alias("batch_norm"),
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerloom.batches import FEATURES, TARGET, VectorColumn, to_vector_lists
@@ -45,38 +47,34 @@ def node_statistics(
 def node_correlations(frame: DataFrame, network: Network, layer: int = 1, inputs: VectorColumn = FEATURES) -> DataFrame:
     """The Pearson correlation of every two nodes of a layer; null for a constant node or fewer than two rows.
 
-    Each task contributes one matrix of cross products. Activations are measured from those of one
-    example, which keeps the sums accurate for nodes that hardly move.
+    Each task contributes one matrix of co-moments about its own means. Pooling those, and not raw sums of
+    products, stays accurate for nodes that hardly move.
     """
-    front = network.up_to(layer)
-    width = front.topology[-1]
-    example = frame.select(inputs.of(frame)).limit(1).toArrow()[0].combine_chunks()
-    origin = front.outputs(inputs.matrix(example, front.topology[0])).sum(axis=0)
-
-    def compute(given, network):
-        moved = network.outputs(given) - origin
-        products = moved.T @ moved
-        per_node = moved.sum(axis=0), products.diagonal(), origin
-        return products.ravel(), *(v.repeat(width) for v in per_node), *(np.tile(v, width) for v in per_node)
-
-    reducers = {"products": "sum"}
-    for node in "ab":
-        reducers |= {f"sum_{node}": "sum", f"squares_{node}": "sum", f"origin_{node}": "max"}
-    moments = over_all_rows(frame, [front], [inputs], compute, reducers)
-
-    n = F.col("n")
-    spreads = []
-    for node in "ab":
-        spread = F.sqrt(F.greatest(F.col(f"squares_{node}") / n - (F.col(f"sum_{node}") / n) ** 2, F.lit(0.0)))
-        spreads.append(F.when(spread > _ROUNDING_NOISE * F.col(f"origin_{node}"), spread))
-    ratio = (F.col("products") / n - F.col("sum_a") / n * F.col("sum_b") / n) / spreads[0] / spreads[1]
-    pairs = frame.sparkSession.range(width * width).selectExpr(
-        "id AS cell", f"int(id div {width}) AS node_a", f"int(id % {width}) AS node_b"
+    shared = share_networks(frame.sparkSession, [network.up_to(layer)])
+    partials = frame.select(inputs.of(frame)).mapInArrow(
+        partial(_co_moments, shared, inputs),
+        "node_a int, node_b int, n bigint, mean_a double, mean_b double, aa double, ab double, bb double",
     )
-    return (
-        pairs.filter("node_a < node_b")
-        .join(moments, "cell", "left")
-        .select("node_a", "node_b", F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"))
+    n, pair = F.col("n"), Window.partitionBy("node_a", "node_b")
+    offsets = {
+        f"off_{node}": F.col(f"mean_{node}") - F.sum(n * F.col(f"mean_{node}")).over(pair) / F.sum(n).over(pair)
+        for node in "ab"
+    }
+
+    def covariance(one: str, other: str) -> Column:
+        return F.sum(F.col(one + other) + n * F.col(f"off_{one}") * F.col(f"off_{other}")) / F.sum(n)
+
+    def spread(node: str) -> Column:
+        deviation = F.sqrt(covariance(node, node))
+        return F.when(deviation > _ROUNDING_NOISE * F.max(f"mean_{node}"), deviation)
+
+    ratio = covariance("a", "b") / spread("a") / spread("b")
+    pooled = partials.withColumns(offsets).groupBy("node_a", "node_b").agg(ratio.alias("ratio"))
+    every_pair = frame.sparkSession.range(1, network.topology[layer]).selectExpr(
+        "explode(sequence(0, int(id) - 1)) AS node_a", "int(id) AS node_b"
+    )
+    return every_pair.join(pooled, ["node_a", "node_b"], "left").selectExpr(
+        "node_a", "node_b", "if(abs(ratio) > 1, sign(ratio), ratio) AS correlation"
     )
 
 
@@ -166,6 +164,23 @@ def input_saliency(examples: DataFrame, network: Network, inputs: VectorColumn =
     )
 
 
+def _co_moments(shared: Broadcast, inputs: VectorColumn, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's means and co-moments per pair of outputs, summed as distances from its first row."""
+    network: Network = shared.value[0]
+    rows, sums, products = 0, 0.0, 0.0
+    for batch in batches:
+        outputs = network.outputs(inputs.matrix(batch[0], network.topology[0]))
+        if not rows:
+            origin = outputs[0].copy()
+        outputs -= origin
+        rows, sums, products = rows + len(outputs), sums + outputs.sum(axis=0), products + outputs.T @ outputs
+    if rows:
+        means, moments = origin + sums / rows, products - np.outer(sums, sums) / rows
+        a, b = (nodes.astype(np.int32) for nodes in np.triu_indices(len(means), 1))
+        pairs = {"node_a": a, "node_b": b, "n": np.full(len(a), rows), "mean_a": means[a], "mean_b": means[b]}
+        yield pa.record_batch({**pairs, "aa": moments[a, a], "ab": moments[a, b], "bb": moments[b, b]})
+
+
 def _require_hidden(network: Network, layer: int) -> None:
     if not 1 <= layer < network.depth:
         raise ValueError(f"layer {layer} is not a hidden layer of {network}")

@@ -23,9 +23,14 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*").select(*frame.columns)
 
 
-def rows_with_keys(frame: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows whose key is among ``keys``. Wide rows stay where they are as long as the keys are few."""
-    return frame.join(F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")
+def broadcast_if_few(keys: DataFrame, key_count: int) -> DataFrame:
+    """Mark a counted table of keys for broadcast if it is small enough, so that the other side need not move."""
+    return F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys
+
+
+def rows_with_keys(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, which should be stored, since they are read twice."""
+    return frame.join(broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
 
 
 def as_of_join(

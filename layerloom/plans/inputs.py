@@ -78,9 +78,9 @@ def unpacked_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete logged prediction of a labelled image, once, with its label, target, class and error."""
-    log = E.complete_predictions(read_table(spark, data_dir, "prediction_log")).dropDuplicates(["log_id"])
-    labelled = E.label_predictions(log, read_table(spark, data_dir, "digit_images"))
-    return with_squared_error(with_predicted_class(labelled))
+    log = with_predicted_class(E.complete_predictions(read_table(spark, data_dir, "prediction_log")))
+    images = read_table(spark, data_dir, "digit_images")
+    return with_squared_error(E.label_predictions(log.dropDuplicates(["log_id"]), images))
 
 
 def _task_rows(spark: SparkSession, data_dir: str, task: str) -> DataFrame:

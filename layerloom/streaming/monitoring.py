@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from layerloom.functions.time import utc_date
 from layerloom.network import Network
 from layerloom.operators.examples import complete_predictions, label_predictions
+from layerloom.operators.joins import rows_with_keys
 from layerloom.operators.metrics import error_summary
 from layerloom.operators.scoring import with_predicted_class, with_squared_error
 from layerloom.sources.folders import checkpointed
@@ -63,17 +64,20 @@ def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 def track_daily_errors(
     log: DataFrame, images: DataFrame, folder: str, interval: str | None = None, max_delay: str | None = None
 ) -> StreamingQuery:
-    """Keep each run's error per UTC day from a stream of logged predictions and a static table of labels."""
+    """Keep each run's error per UTC day from a stream of logged predictions and a static table of labels.
+
+    Of that table, only the labels that a batch asks for take part in its join.
+    """
     table = _daily_totals(log.sparkSession, folder)
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        # The join may skip its input, which would leave the deduplication state of this batch unwritten.
-        labelled = label_predictions(checkpointed(batch), images).withColumn("score_day", utc_date("scored_at"))
+        entries = checkpointed(batch.withColumn("score_day", utc_date("scored_at")))
+        labelled = label_predictions(entries, rows_with_keys(images, entries.select("image_id")))
         sums = error_summary(with_squared_error(with_predicted_class(labelled)), table.keys)
         add_to_totals(table, sums.select(*table.keys, "n", "total_error", "correct"), batch_no)
 
-    entries = first_deliveries(complete_predictions(log), ["log_id"], "scored_at", max_delay)
-    return each_batch(entries, add, folder, interval)
+    once = first_deliveries(complete_predictions(log), ["log_id"], "scored_at", max_delay)
+    return each_batch(once, add, folder, interval)
 
 
 def daily_errors(spark: SparkSession, folder: str) -> DataFrame:

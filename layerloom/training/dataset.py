@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from layerloom.batches import FEATURES, TARGET, VectorColumn, in_lots, lengths, select_vectors, to_matrix
 from layerloom.network import Network
 from layerloom.session import share_networks, ship_package
+from layerloom.sources.folders import checkpointed
 from layerloom.training.optimizers import Fit, Point, Search
 
 MAX_GROUPS = 100_000
@@ -33,6 +34,8 @@ _BLOCK_VALUES = 2**18
 _MIN_TASK_VALUES = 2**19
 _MIN_ROW_VALUES = 50
 _TASKS_PER_CORE = 2
+# Blocks are dealt out anew if one partition holds more than this many fair shares of a core.
+_MAX_IMBALANCE = 1.5
 # Partial sums are merged on the executors until at most this many values are left to fetch.
 _MAX_FETCHED_VALUES = 2**22
 _MERGE_FAN_IN = 32
@@ -47,6 +50,8 @@ _BLOCK_SCHEMA = pa.schema(
         "inputs": pa.binary(),
         "targets": pa.binary(),
         "input_sums": pa.binary(),
+        "part": pa.int32(),
+        "part_rows": pa.int64(),
     }
 )
 _PARTIAL_COLUMNS = from_arrow_schema(pa.schema({"request": pa.int64(), "part": pa.int64(), "sums": pa.binary()}))
@@ -134,7 +139,9 @@ class TrainingSet:
         return [fits[index] for index in range(len(searches))]
 
     def _take_census(self) -> None:
-        kinds = self._cached.groupBy("group", "input_width", "output_width", "fault").agg(F.sum("rows").alias("rows"))
+        kinds = self._cached.groupBy("group", "input_width", "output_width", "fault").agg(
+            F.sum("rows").alias("rows"), F.max("part").alias("last_part"), F.max("part_rows").alias("part_rows")
+        )
         census = kinds.take(MAX_GROUPS + 1)
         widths = sorted({(kind.input_width, kind.output_width) for kind in census if not kind.fault})
         if faults := sorted({kind.fault for kind in census if kind.fault}):
@@ -145,21 +152,21 @@ class TrainingSet:
             raise ValueError(f"a training set holds at most {MAX_GROUPS} groups")
         self.input_width, self.output_width = widths[0] if widths else (0, 0)
         self.group_rows: dict[int, int] = dict(sorted((kind.group, kind.rows) for kind in census))
+        self._partitions = 1 + max((kind.last_part for kind in census), default=0)
+        self._fullest_partition = max((kind.part_rows for kind in census), default=0)
 
     def _spread_over_tasks(self) -> None:
-        """Choose the number of tasks per pass from the data and the cores, whatever the files looked like."""
+        """Size the tasks of a pass by the data and the cores, however many or uneven the files were."""
         cores = self._spark.sparkContext.defaultParallelism
         values = self.rows() * max(self.input_width + self.output_width, _MIN_ROW_VALUES)
         worthwhile = max(1, math.ceil(values / _MIN_TASK_VALUES))
-        partitions = self._cached.rdd.getNumPartitions()
-        if min(worthwhile, cores) >= 2 * partitions > 0:
-            partitions = min(worthwhile, cores)
-            packed, self._cached = self._cached, self._cached.repartition(partitions).persist()
-            try:
-                self._cached.count()
-            finally:
-                packed.unpersist()
-        self.tasks = max(1, min(worthwhile, partitions, _TASKS_PER_CORE * cores))
+        partitions, busy_cores = self._partitions, min(worthwhile, cores)
+        if self._fullest_partition > _MAX_IMBALANCE * self.rows() / busy_cores:
+            # Packing again could put rows into other blocks, so a retried shuffle must not have to.
+            packed, self._cached = self._cached, checkpointed(self._cached).repartition(busy_cores).persist()
+            packed.unpersist()
+            partitions = busy_cores
+        self.tasks = min(worthwhile, partitions, _TASKS_PER_CORE * cores)
         blocks = self._cached.select("group", "rows", "inputs", "targets", "input_sums")
         self._blocks = blocks.coalesce(self.tasks) if self.tasks < partitions else blocks
 
@@ -197,14 +204,19 @@ class TrainingSet:
 
 
 def _pack(inputs: VectorColumn, targets: VectorColumn, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        try:
-            blocks = list(_blocks_of(batch, inputs, targets))
-        except InvalidExamples as fault:
-            blocks = [{"rows": batch.num_rows, "fault": str(fault)}]
-        return pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
+    """A partition's blocks, each with the partition's number and rows so far. A broken batch gives its fault."""
+
+    def packed() -> Iterator[pa.RecordBatch]:
+        origin = {"part": TaskContext.get().partitionId(), "part_rows": 0}
+        for batch in batches:
+            origin["part_rows"] += batch.num_rows
+            try:
+                blocks = [block | origin for block in _blocks_of(batch, inputs, targets)]
+            except InvalidExamples as fault:
+                blocks = [{"fault": str(fault)}]
+            yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
 
-    for lot in in_lots(map(packed, batches)):
+    for lot in in_lots(packed()):
         yield from lot.to_batches()
 
 
@@ -306,12 +318,13 @@ def _added_in_order(partials: pa.Table) -> dict[int, np.ndarray]:
 
 
 def _merge(key, partials):
-    return pa.Table.from_batches(_partial_rows(_added_in_order(partials), key[1].as_py()))
+    return pa.Table.from_batches(_partial_rows(_added_in_order(partials), key[0].as_py()))
 
 
 def _fetch_totals(partials: DataFrame, parts: int, values_per_part: int) -> dict[int, np.ndarray]:
+    fan_in = max(2, min(_MERGE_FAN_IN, _MAX_FETCHED_VALUES // values_per_part))
     while parts > 1 and parts * values_per_part > _MAX_FETCHED_VALUES:
-        parts = math.ceil(parts / _MERGE_FAN_IN)
-        by_target = partials.withColumn("into", F.col("part") % parts).groupBy("request", "into")
+        parts = math.ceil(parts / fan_in)
+        by_target = partials.withColumn("into", F.col("part") % parts).groupBy("into")
         partials = by_target.applyInArrow(_merge, _PARTIAL_COLUMNS)
     return _added_in_order(partials.toArrow())

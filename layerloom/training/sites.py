@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from layerloom.batches import lengths, to_vectors
 from layerloom.network import Network
 from layerloom.operators.examples import is_trainable
+from layerloom.operators.joins import broadcast_if_few
 from layerloom.session import MAX_SHARED_PARAMETERS, share_networks
 from layerloom.sources.folders import checkpointed, work_folder
 from layerloom.sources.tables import report_table
@@ -62,7 +63,7 @@ class SiteExamples:
 
         self._waves: list[DataFrame] = []
         if large_count:
-            large = checkpointed(sizes.filter(is_large).select("site_id", "n"))
+            large = broadcast_if_few(checkpointed(sizes.filter(is_large).select("site_id", "n")), large_count)
             wave_size = max(1, min(sites_per_wave, MAX_SHARED_PARAMETERS // shape.weights.size))
             self._waves = self._divide_into_waves(rows, large, large_count, wave_size)
             rows = rows.join(large, "site_id", "left_anti")

@@ -54,7 +54,7 @@ def test_auc_is_exact_across_slices(spark):
 def test_keys_are_broadcast_only_within_the_bound(spark, monkeypatch, capsys, bound, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", bound)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        kept = joins.rows_with_keys(spark.range(10), spark.range(8, 11), key_count=3)
+        kept = joins.rows_with_keys(spark.range(10), spark.range(8, 11))
         assert sorted(kept.collect()) == [(8,), (9,)]
         kept.explain()
     assert strategy in capsys.readouterr().out
