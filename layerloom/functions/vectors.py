@@ -90,6 +90,11 @@ def squared_error(prediction: Column | str, target: Column | str) -> Column:
     ).otherwise(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
+def row_loss(prediction: Column | str, target: Column | str) -> Column:
+    """What training minimises for one row: half its squared error."""
+    return squared_error(prediction, target) / 2
+
+
 def is_sound_vec(vec: Column | str) -> Column:
     """Whether a ``struct<width, indices, vals>`` describes a vector.
 

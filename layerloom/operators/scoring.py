@@ -85,6 +85,7 @@ def ensemble(frame: DataFrame, members: Sequence[Network], inputs: VectorColumn
 
     def compute(given, *networks):
         outputs = np.stack([network.outputs(given) for network in networks])
+        # Adding in sorted order keeps the members' order out of the last digits.
         mean = np.sort(outputs, axis=0).mean(axis=0)
         chosen = mean.argmax(axis=1).astype(np.int32)
         agreeing = (outputs.argmax(axis=2) == chosen).sum(axis=0, dtype=np.int32)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerloom.batches import PIXELS
 from layerloom.functions.time import utc_date
-from layerloom.functions.vectors import is_finite_vector, one_hot
+from layerloom.functions.vectors import is_finite_vector, one_hot, row_loss
 from layerloom.jobs.predictions import evaluate_outputs
 from layerloom.operators import metrics
 from layerloom.operators.comparison import compare_with_log, model_errors
@@ -90,7 +90,7 @@ def decode_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_predictions_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction beside its true target, with its squared error and training loss."""
-    pairs = judged_log(spark, data_dir).withColumn("row_loss", F.col("squared_error") / 2)
+    pairs = judged_log(spark, data_dir).withColumn("row_loss", row_loss("prediction", "target"))
     return pairs.select("log_id", "image_id", "run_name", "prediction", "target", "squared_error", "row_loss")
 
 

@@ -8,10 +8,11 @@ are rebuilt from the source.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from layerloom.batches import FEATURES, TARGET, VectorColumn, in_lots, lengths,
 from layerloom.network import Network
 from layerloom.session import share_networks, ship_package
 from layerloom.sources.folders import checkpointed
-from layerloom.training.optimizers import Fit, Point, Search
+from layerloom.training.optimizers import Fit, Point, Search, input_sums
 
 MAX_GROUPS = 100_000
 
@@ -238,7 +239,7 @@ def _blocks_of(batch: pa.RecordBatch, inputs: VectorColumn, targets: VectorColum
                 "output_width": wanted.shape[1],
                 "inputs": _encode(block),
                 "targets": _encode(wanted[rows]),
-                "input_sums": (block.sum(axis=0) / inputs.divisor).tobytes(),
+                "input_sums": input_sums(block / inputs.divisor).tobytes(),
             }
 
 
@@ -277,11 +278,12 @@ def _sum_blocks(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Per request, the partition's summed loss, inputs and gradient as one vector."""
+    _settle_worker()
     networks: list[Network] = shared.value
     input_width, *_, output_width = networks[0].topology
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for group, rows, inputs, targets, input_sums in zip(*batch.columns):
+        for group, rows, inputs, targets, sums in zip(*batch.columns):
             if not (indices := readers.get(group.as_py())):
                 continue
             given = _decode(inputs, rows.as_py(), input_width, divisors[0])
@@ -291,10 +293,19 @@ def _sum_blocks(
                     loss, gradient = networks[index].total_loss_and_gradient(given, wanted)
                 else:
                     loss, gradient = networks[index].total_loss(given, wanted), ()
-                _add(totals, index, np.concatenate([[loss], np.frombuffer(input_sums.as_buffer()), gradient]))
+                _add(totals, index, np.concatenate([[loss], np.frombuffer(sums.as_buffer()), gradient]))
     yield from _partial_rows(totals, TaskContext.get().partitionId())
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the imported modules from the garbage collection that PySpark runs after every task.
+
+    Walking them takes longer than a short task does, and a fit consists of many such tasks in a row.
+    """
+    gc.freeze()
+
+
 def _add(totals: dict[int, np.ndarray], request: int, sums: np.ndarray) -> None:
     if request in totals:
         totals[request] += sums

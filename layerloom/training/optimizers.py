@@ -27,6 +27,7 @@ _CORRECTION_PAIRS = 10
 _SUFFICIENT_DECREASE = 1e-4
 _CURVATURE = 0.9
 _MAX_TRIALS = 20
+_TYPICAL_INPUT = 10.0
 
 
 class Probe(NamedTuple):
@@ -98,6 +99,11 @@ StepRule = Callable[[Network], Search]
 Observer = Callable[[Point], None]
 
 
+def input_sums(inputs: np.ndarray) -> np.ndarray:
+    """The sums behind a point's ``mean_input``. That only steers the search, so outliers are clipped out of it."""
+    return inputs.clip(-_TYPICAL_INPUT, _TYPICAL_INPUT).sum(axis=-2)
+
+
 def constant_steps(network: Network, steps: int, step_size: float, observe: Observer | None = None) -> Search:
     """Plain gradient descent, without decay, momentum or early stop."""
     losses = []

@@ -26,7 +26,7 @@ from layerloom.session import MAX_SHARED_PARAMETERS, share_networks
 from layerloom.sources.folders import checkpointed, work_folder
 from layerloom.sources.tables import report_table
 from layerloom.training.dataset import InvalidExamples, TrainingSet
-from layerloom.training.optimizers import Fit, Point, StepRule, constant_steps
+from layerloom.training.optimizers import Fit, Point, StepRule, constant_steps, input_sums
 
 # The most values of one site that are gathered: 8 MiB.
 MAX_SITE_VALUES = 2**20
@@ -158,7 +158,7 @@ def _fit_stack(start: Network, rule: StepRule, values: np.ndarray, counts: np.nd
     examples = np.zeros((*padding.shape, input_width + output_width))
     examples[~padding] = values.reshape(counts.sum(), -1)
     given, wanted = np.split(examples, [input_width], axis=2)
-    mean_input = given.sum(axis=1) / counts[:, None]
+    mean_input = input_sums(given) / counts[:, None]
 
     search = rule(start.with_weights(np.tile(start.weights, (len(counts), 1))))
     stack, needed = next(search)

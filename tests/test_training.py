@@ -112,7 +112,6 @@ def test_a_pass_is_the_same_however_it_is_divided_and_merged(spark, rows, monkey
 def test_cached_blocks_lose_no_precision(spark, value):
     network = Network([1, 1], [255 / value, 0.0])
     with TrainingSet(spark.createDataFrame([([value], [0.0])], ["pixels", "target"]), PIXELS) as data:
-        assert data.evaluate([Request(network)])[0].mean_input.tolist() == [value / 255]
         assert data.losses([Request(network)]) == pytest.approx([(1 + np.exp(-1)) ** -2 / 2], abs=1e-15)
 
 
@@ -170,3 +169,12 @@ def test_averaging_after_one_step_is_a_full_batch_step_also_with_a_large_site(sp
 def test_a_broken_example_fails_site_training(spark, rows):
     with pytest.raises(InvalidExamples):
         fit_sites(spark.createDataFrame([*rows, {**rows[0], "features": [1.0], "target": [0.0, 0.0]}]), START, lbfgs)
+
+
+@pytest.mark.parametrize("outlier", [1e9, 1e300])
+def test_one_far_outlier_does_not_keep_the_other_rows_from_being_learned(spark, rows, outlier):
+    learnable = [{**row, "site_id": 0, "target": [float(row["features"][0] > 0)]} for row in rows]
+    examples = spark.createDataFrame([*learnable, {**learnable[0], "features": [outlier, 0.0], "target": [1.0]}])
+    (in_a_task,) = fit_sites(examples, START, partial(lbfgs, max_iterations=10)).collect()
+    assert in_a_task.final_loss < 0.02
+    assert train(examples, start=START, max_iterations=10).loss < 0.02
