@@ -6,11 +6,12 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerloom.jobs import digits
 from layerloom.jobs.predictions import evaluate_outputs
-from layerloom.operators.examples import DIGIT_CLASSES, DIGIT_PIXELS
+from layerloom.operators.examples import DIGIT_CLASSES, DIGIT_PIXELS, GOOD
 from layerloom.plans.catalog import all_queries
 from layerloom.session import build_session
 from layerloom.sources.digit_lines import LineFormat
@@ -21,6 +22,7 @@ from layerloom.streaming.scoring import score_lines
 from layerloom.training.optimizers import DEFAULT_ITERATIONS, DEFAULT_TOLERANCE
 
 _SHOWN_ROWS = 100
+_SHOWN_CHARACTERS = 60
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,13 +73,13 @@ def _score(args: argparse.Namespace) -> None:
 def _evaluate(args: argparse.Namespace) -> None:
     """Report a saved model's error rate and accuracy on each folder of digit text files."""
     options = {"model_name": args.model_name, "strict": args.strict, "line_format": _line_format(args)}
-    digits.evaluate(_session(args), args.model, named_by_folder(args.inputs), **options).show(_SHOWN_ROWS, False)
+    _report(digits.evaluate(_session(args), args.model, named_by_folder(args.inputs), **options), args)
 
 
 def _validate(args: argparse.Namespace) -> None:
-    """Count the good and bad lines of each digit text file."""
-    report = digits.validate(_session(args), named_by_folder(args.inputs), _line_format(args))
-    report.drop("first_line_id").orderBy("folder", "file_name", "verdict").show(_SHOWN_ROWS, False)
+    """Count the bad and the good lines of each digit text file."""
+    counts = digits.validate(_session(args), named_by_folder(args.inputs), _line_format(args)).drop("first_line_id")
+    _report(counts.orderBy(F.col("verdict") == GOOD, "folder", "file_name", "verdict"), args)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -98,18 +100,14 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _evaluate_outputs(args: argparse.Namespace) -> None:
     """Recompute the error rate and accuracy of earlier runs from their text output folders."""
-    evaluate_outputs(_session(args), named_by_folder(args.outputs)).show(_SHOWN_ROWS, False)
+    _report(evaluate_outputs(_session(args), named_by_folder(args.inputs)), args)
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder, and show its first rows or save all of them."""
+    """Run a ready-made query on a data folder."""
     spark = _session(args)
     refuse_existing(spark, args.output)
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_SHOWN_ROWS, 40)
+    _report(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def _queries(_: argparse.Namespace) -> None:
@@ -118,6 +116,13 @@ def _queries(_: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _report(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(f"layerloom {args.command}", args.master)
 
@@ -136,13 +141,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    text, strict, quarantine, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    text, strict, quarantine, model, inputs, report = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     text.add_argument("--pixels", type=int, default=DIGIT_PIXELS, help="grey values per line (%(default)s)")
     text.add_argument("--classes", type=int, default=DIGIT_CLASSES, help="number of classes (%(default)s)")
     strict.add_argument("--strict", action="store_true", help="fail on any bad line")
     quarantine.add_argument("--quarantine", help="new folder for the bad lines and their reasons")
     model.add_argument("model", help="saved model, or a table of them")
     model.add_argument("--model-name", help="which model to take from a table of several")
+    inputs.add_argument("inputs", nargs="+", help="text folders")
+    report.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing its start")
 
     train = command("train", _train, text, strict, quarantine)
     train.add_argument("train", help="training files")
@@ -158,11 +165,10 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("input", help="digit text files")
     score.add_argument("output", help="new folder for the predictions")
 
-    command("evaluate", _evaluate, model, text, strict).add_argument("inputs", nargs="+", help="digit text folders")
-    command("validate", _validate, text).add_argument("inputs", nargs="+", help="digit text folders")
+    command("evaluate", _evaluate, model, inputs, text, strict, report)
+    command("validate", _validate, inputs, text, report)
 
-    ingest = command("ingest", _ingest, text, strict)
-    ingest.add_argument("inputs", nargs="+", help="digit text folders")
+    ingest = command("ingest", _ingest, inputs, text, strict)
     ingest.add_argument("table", help="folder of the table; a rerun adds a new version")
 
     watch = command("watch", _watch, model, text)
@@ -170,11 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("output", help="folder for the scored lines and the checkpoint")
     watch.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are done")
 
-    command("evaluate-outputs", _evaluate_outputs).add_argument("outputs", nargs="+", help="text output folders")
+    command("evaluate-outputs", _evaluate_outputs, inputs, report)
 
-    query = command("query", _query)
+    query = command("query", _query, report)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
     query.add_argument("data_dir", help="folder of Parquet tables")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
     command("queries", _queries)
     return parser

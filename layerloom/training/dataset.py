@@ -1,9 +1,8 @@
 """Examples cached for iterative training, and the Spark pass that evaluates networks on them.
 
-Rows are validated and packed once into compressed blocks of a few hundred to a few thousand examples.
-A pass then moves whole blocks to Python, where each costs one matrix product per layer, and every
-task returns one partial sum per network. The blocks keep their lineage, so those of a lost executor
-are rebuilt from the source.
+Rows are validated and packed into blocks once. In a pass each block costs a few matrix products, and
+every task returns one partial sum per network. The blocks of a lost executor are rebuilt from the source
+or, if they were rebalanced, from a checkpoint on shared storage.
 """
 
 from __future__ import annotations
@@ -22,15 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from layerloom.batches import FEATURES, TARGET, VectorColumn, in_lots, lengths, select_vectors, to_matrix
+from layerloom.batches import FEATURES, TARGET, VectorColumn, select_vectors
 from layerloom.network import Network
 from layerloom.session import share_networks, ship_package
 from layerloom.sources.folders import checkpointed
-from layerloom.training.optimizers import Fit, Point, Search, input_sums
+from layerloom.training.blocks import BLOCK_COLUMNS, InvalidExamples, decode_matrix, pack_blocks
+from layerloom.training.optimizers import Fit, Point, Search
 
 MAX_GROUPS = 100_000
 
-_BLOCK_VALUES = 2**18
 # Less data than this does not pay for a task of its own. A row costs at least as much as 50 values.
 _MIN_TASK_VALUES = 2**19
 _MIN_ROW_VALUES = 50
@@ -41,27 +40,9 @@ _MAX_IMBALANCE = 1.5
 _MAX_FETCHED_VALUES = 2**22
 _MERGE_FAN_IN = 32
 
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "group": pa.int64(),
-        "rows": pa.int32(),
-        "input_width": pa.int32(),
-        "output_width": pa.int32(),
-        "fault": pa.string(),
-        "inputs": pa.binary(),
-        "targets": pa.binary(),
-        "input_sums": pa.binary(),
-        "part": pa.int32(),
-        "part_rows": pa.int64(),
-    }
-)
 _PARTIAL_COLUMNS = from_arrow_schema(pa.schema({"request": pa.int64(), "part": pa.int64(), "sums": pa.binary()}))
 
 
-class InvalidExamples(ValueError):
-    """The examples cannot be trained on: there are none, or some are broken."""
-
-
 class Request(NamedTuple):
     """A network to evaluate, and the groups of rows to evaluate it on (``None`` for all)."""
 
@@ -91,7 +72,7 @@ class TrainingSet:
         rows = examples.select(label, *select_vectors(examples, inputs, targets))
         if group is not None:
             rows = rows.sortWithinPartitions("group")
-        self._cached = rows.mapInArrow(partial(_pack, inputs, targets), from_arrow_schema(_BLOCK_SCHEMA)).persist()
+        self._cached = rows.mapInArrow(partial(pack_blocks, inputs, targets), BLOCK_COLUMNS).persist()
         try:
             self._take_census()
             self._spread_over_tasks()
@@ -204,72 +185,6 @@ class TrainingSet:
         return points
 
 
-def _pack(inputs: VectorColumn, targets: VectorColumn, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's blocks, each with the partition's number and rows so far. A broken batch gives its fault."""
-
-    def packed() -> Iterator[pa.RecordBatch]:
-        origin = {"part": TaskContext.get().partitionId(), "part_rows": 0}
-        for batch in batches:
-            origin["part_rows"] += batch.num_rows
-            try:
-                blocks = [block | origin for block in _blocks_of(batch, inputs, targets)]
-            except InvalidExamples as fault:
-                blocks = [{"fault": str(fault)}]
-            yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
-
-    for lot in in_lots(packed()):
-        yield from lot.to_batches()
-
-
-def _blocks_of(batch: pa.RecordBatch, inputs: VectorColumn, targets: VectorColumn) -> Iterator[dict]:
-    given, wanted = _checked_matrix(batch[inputs.name]), _checked_matrix(batch[targets.name])
-    if wanted.min() < 0 or wanted.max() > targets.divisor:
-        raise InvalidExamples("targets outside [0, 1]")
-    if batch["group"].null_count:
-        raise InvalidExamples("no group")
-    groups = batch["group"].to_numpy()
-    block_rows = math.ceil(_BLOCK_VALUES / (given.shape[1] + wanted.shape[1]))
-    for run in np.split(np.arange(len(groups)), np.flatnonzero(groups[1:] != groups[:-1]) + 1):
-        for rows in np.array_split(run, math.ceil(len(run) / block_rows)):
-            block = given[rows]
-            yield {
-                "group": groups[rows[0]],
-                "rows": len(rows),
-                "input_width": given.shape[1],
-                "output_width": wanted.shape[1],
-                "inputs": _encode(block),
-                "targets": _encode(wanted[rows]),
-                "input_sums": input_sums(block / inputs.divisor).tobytes(),
-            }
-
-
-def _checked_matrix(vectors: pa.Array) -> np.ndarray:
-    found = lengths(vectors)
-    if found.min() == 0:
-        raise InvalidExamples("a missing or empty vector")
-    if found.min() != found.max():
-        raise InvalidExamples("unequal widths")
-    matrix = to_matrix(vectors, found[0])
-    if not np.isfinite(matrix).all():
-        raise InvalidExamples("values that are not finite")
-    return matrix
-
-
-def _encode(matrix: np.ndarray) -> bytes:
-    """The code of the narrowest type that holds every value exactly, then the values in it, compressed."""
-    with np.errstate(invalid="ignore", over="ignore"):
-        candidates = (matrix.astype(kind) for kind in (np.uint8, np.int16, np.float32, np.float64))
-        narrow = next(candidate for candidate in candidates if np.array_equal(candidate, matrix))
-    return narrow.dtype.char.encode() + pa.compress(narrow.tobytes(), "lz4", asbytes=True)
-
-
-def _decode(cell: pa.BinaryScalar, rows: int, width: int, divisor: float) -> np.ndarray:
-    content = cell.as_buffer()
-    kind = np.dtype(chr(content[0]))
-    values = np.frombuffer(pa.decompress(content[1:], rows * width * kind.itemsize, "lz4"), kind)
-    return np.divide(values.reshape(rows, width), divisor, dtype=np.float64)
-
-
 def _sum_blocks(
     shared: Broadcast,
     readers: dict[int, list[int]],
@@ -286,8 +201,8 @@ def _sum_blocks(
         for group, rows, inputs, targets, sums in zip(*batch.columns):
             if not (indices := readers.get(group.as_py())):
                 continue
-            given = _decode(inputs, rows.as_py(), input_width, divisors[0])
-            wanted = _decode(targets, rows.as_py(), output_width, divisors[1])
+            given = decode_matrix(inputs, rows.as_py(), input_width, divisors[0])
+            wanted = decode_matrix(targets, rows.as_py(), output_width, divisors[1])
             for index in indices:
                 if with_gradient:
                     loss, gradient = networks[index].total_loss_and_gradient(given, wanted)
@@ -328,7 +243,7 @@ def _added_in_order(partials: pa.Table) -> dict[int, np.ndarray]:
     return totals
 
 
-def _merge(key, partials):
+def _merge(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     return pa.Table.from_batches(_partial_rows(_added_in_order(partials), key[0].as_py()))
 
 

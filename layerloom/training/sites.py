@@ -25,7 +25,8 @@ from layerloom.operators.joins import broadcast_if_few
 from layerloom.session import MAX_SHARED_PARAMETERS, share_networks
 from layerloom.sources.folders import checkpointed, work_folder
 from layerloom.sources.tables import report_table
-from layerloom.training.dataset import InvalidExamples, TrainingSet
+from layerloom.training.blocks import InvalidExamples
+from layerloom.training.dataset import TrainingSet
 from layerloom.training.optimizers import Fit, Point, StepRule, constant_steps, input_sums
 
 # The most values of one site that are gathered: 8 MiB.

@@ -1,9 +1,12 @@
-"""Operators that slice a hot key over many tasks give the same rows as a comparison of all pairs."""
+"""A hot key is spread over many tasks, and that changes no result."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from layerloom.operators import joins
+from layerloom.jobs.site_models import score_as_of
+from layerloom.operators import joins, weights
+from layerloom.operators.examples import label_predictions
 from layerloom.operators.metrics import class_auc
 from layerloom.session import overridden
 
@@ -58,3 +61,31 @@ def test_keys_are_broadcast_only_within_the_bound(spark, monkeypatch, capsys, bo
         assert sorted(kept.collect()) == [(8,), (9,)]
         kept.explain()
     assert strategy in capsys.readouterr().out
+
+
+def test_joins_too_large_to_broadcast_split_their_hot_key(spark, capsys):
+    hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
+    rows, keys = spark.range(0, 30_000, numPartitions=6), spark.range(500)
+    log = rows.select(F.col("id").alias("log_id"), hot.alias("image_id")).dropDuplicates(["log_id"])
+    examples = rows.select(hot.alias("site_id"), "id").selectExpr(
+        "id AS example_id", "site_id", "id AS recorded_at", "array(sin(id)) AS features"
+    )
+    versions = keys.selectExpr("id AS model_id", "id AS site_id", "0L AS saved_at", "array(1, 1) AS topology")
+    stored = keys.selectExpr("id AS model_id", "1 AS layer", "explode(array(0, 1)) AS src", "0 AS dst", "1D AS weight")
+    strays = rows.select(hot, F.lit(1), F.col("id").cast("int"), F.lit(1), F.sin("id"))
+    results = [
+        lambda: label_predictions(log, keys.selectExpr("id AS image_id", "int(id % 10) AS label")),
+        lambda: score_as_of(examples, versions, stored, input_width=1),
+        lambda: weights.roll(versions, stored.union(strays), ["model_id"]),
+        lambda: weights.audit(versions, stored.union(strays), ["model_id"]),
+    ]
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with overridden(spark, scaled_down):
+        for result in (build() for build in results):
+            result.collect()
+            result.explain()
+            assert "skew=true" in capsys.readouterr().out

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from layerloom import PIXELS, Network
 from layerloom.training import dataset
-from layerloom.training.dataset import InvalidExamples, Request, TrainingSet
+from layerloom.training.blocks import InvalidExamples
+from layerloom.training.dataset import Request, TrainingSet
 from layerloom.training.fitting import train
 from layerloom.training.optimizers import constant_steps, lbfgs
 from layerloom.training.resumable import train_in_stages
@@ -95,7 +96,7 @@ def test_a_start_that_does_not_fit_the_data_fails_and_leaves_nothing_cached(spar
 
 @pytest.mark.parametrize("partitions, fetched_values", [(1, 10_000), (4, 10_000), (24, 10_000), (24, 1)])
 def test_a_pass_is_the_same_however_it_is_divided_and_merged(spark, rows, monkeypatch, partitions, fetched_values):
-    limits = {"_BLOCK_VALUES": 30, "_MIN_TASK_VALUES": 1, "_MAX_FETCHED_VALUES": fetched_values}
+    limits = {"_MIN_TASK_VALUES": 1, "_MAX_FETCHED_VALUES": fetched_values}
     for name, value in limits.items():
         monkeypatch.setattr(dataset, name, value)
     with TrainingSet(spark.createDataFrame(rows).repartition(partitions, "site_id"), group=F.col("site_id")) as data:
