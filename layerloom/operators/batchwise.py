@@ -1,4 +1,4 @@
-"""The two ways in which networks meet rows: a result per row, or sums over all rows."""
+"""The two usual ways in which networks meet rows: a result per row, or sums over all rows."""
 
 from __future__ import annotations
 

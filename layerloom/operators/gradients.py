@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from layerloom.batches import FEATURES, TARGET, VectorColumn, to_struct, to_vector_lists, to_vectors
+from layerloom.batches import FEATURES, TARGET, VectorColumn, select_vectors, to_vector_lists, to_vectors
 from layerloom.functions.draws import uniform_draw
 from layerloom.functions.topology import place_of
-from layerloom.network import Network, row_errors, summed_gradient
+from layerloom.network import Network, summed_gradient
 from layerloom.operators.batchwise import over_all_rows, per_row
+from layerloom.session import share_networks
+
+_GRADIENT_BATCH_VALUES = 2**18
 
 
 def layer_deltas(examples: DataFrame, network: Network, inputs: VectorColumn = FEATURES) -> DataFrame:
@@ -24,18 +32,25 @@ def layer_deltas(examples: DataFrame, network: Network, inputs: VectorColumn = F
     return examples.select("*", F.posexplode(deltas).alias("layer", "deltas")).withColumn("layer", F.col("layer") + 1)
 
 
-def row_gradients(examples: DataFrame, network: Network, inputs: VectorColumn = FEATURES) -> DataFrame:
-    """Add each example's own ``row_loss`` and its ``gradient`` in the flat layout."""
-
-    def compute(given, wanted, network):
-        activations = network.activations(given)
-        parts = []
-        for below, delta in zip(activations, network.deltas(activations, activations[-1] - wanted)):
-            parts += [(below[:, :, None] * delta[:, None, :]).reshape(len(given), -1), delta]
-        return to_struct(row_loss=row_errors(activations[-1], wanted) / 2, gradient=to_vectors(np.hstack(parts)))
+def row_gradients(examples: DataFrame, network: Network, key: str, inputs: VectorColumn = FEATURES) -> DataFrame:
+    """Each example's ``key``, its own ``row_loss`` and its ``gradient`` in the flat layout.
 
-    result = per_row(examples, [network], [inputs, TARGET], compute, "row_loss double, gradient array<double>")
-    return examples.withColumn("_result", result).select(*examples.columns, "_result.*")
+    Every result row is as large as the network, so they are produced a few megabytes at a time.
+    """
+    shared = share_networks(examples.sparkSession, [network])
+    input_width, *_, output_width = network.topology
+    step = math.ceil(_GRADIENT_BATCH_VALUES / network.weights.size)
+
+    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(at, step) for batch in batches for at in range(0, batch.num_rows, step)):
+            given = inputs.matrix(rows[inputs.name], input_width)
+            wanted = TARGET.matrix(rows[TARGET.name], output_width)
+            # With the extra axis, each row is a data set of its own.
+            losses, gradients = shared.value[0].total_loss_and_gradient(given[:, None], wanted[:, None])
+            yield pa.record_batch({key: rows[key], "row_loss": losses, "gradient": to_vectors(gradients)})
+
+    schema = StructType([examples.schema[key], *StructType.fromDDL("row_loss double, gradient array<double>")])
+    return examples.select(key, *select_vectors(examples, inputs, TARGET)).mapInArrow(differentiate, schema)
 
 
 def mean_gradient(examples: DataFrame, network: Network, inputs: VectorColumn = FEATURES) -> DataFrame:

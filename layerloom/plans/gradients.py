@@ -34,8 +34,7 @@ def backprop_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response example's own loss and gradient."""
     network = saved_network(spark, data_dir, "response_start")
-    rows = gradients.row_gradients(task_examples(spark, data_dir, "response"), network)
-    return rows.select("example_id", "row_loss", "gradient")
+    return gradients.row_gradients(task_examples(spark, data_dir, "response"), network, "example_id")
 
 
 def dataset_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ class KeyedTable:
     Loads can therefore be repeated or reordered freely, and one that stops half-way leaves no trace.
     A small table is rewritten by every load. A large one stores a load as changes, which ``read``
     applies, and is rewritten only when those have grown to its own size or become too many.
+    Versions before the newest snapshot are no longer read and may be removed.
     """
 
     def __init__(
@@ -38,9 +39,6 @@ class KeyedTable:
         self._newest_by = newest_by
         self._rewrite_bytes = rewrite_bytes
 
-    def exists(self) -> bool:
-        return self._versions.latest() is not None
-
     def read(self) -> DataFrame:
         """The current rows. Later loads do not disturb the returned frame."""
         folders = self._current_folders()
