@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC, with a clock change inside the test data: no result may depend on it.

@@ -1,9 +1,13 @@
 """The L-BFGS queries learn, and the figures that they report are those of the weights that they return."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from layerloom.plans import digit_files_sql, preparation_sql
+from layerloom.sources.folders import shared_root
+from layerloom.sources.models import load_network
 from tests import brute_force as plain
 from tests.comparing import run_sql
 
@@ -127,6 +131,13 @@ def test_a_new_head_learns_on_fixed_features(result, digits, sample_dir):
     assert row["train_loss"] < 0.11 and row["test_error"] < 0.35
 
 
+def test_the_kept_layer_and_the_new_head_are_saved_as_one_model(spark, result, sample_dir):
+    (row,), (topology, weights) = result("train_head_on_hidden_features"), plain.model(sample_dir, "digits_main")
+    (folder,) = Path(shared_root(spark)).glob("layerloom/digits_new_head-*")
+    saved = load_network(spark, str(folder))
+    assert (list(saved.topology), list(saved.weights)) == (topology, [*weights[: 785 * 100], *row["weights"]])
+
+
 def test_a_small_network_imitates_the_main_model(result, pictures, sample_dir):
     (row,) = result("distill_model")
     train, test = plain.split(plain.with_outputs(*plain.model(sample_dir, "digits_main"), pictures, "target"))

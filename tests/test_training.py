@@ -179,3 +179,10 @@ def test_one_far_outlier_does_not_keep_the_other_rows_from_being_learned(spark,
     (in_a_task,) = fit_sites(examples, START, partial(lbfgs, max_iterations=10)).collect()
     assert in_a_task.final_loss < 0.02
     assert train(examples, start=START, max_iterations=10).loss < 0.02
+
+
+def test_a_site_is_not_affected_by_those_that_share_its_stack(spark, rows):
+    many = [{**row, "site_id": row["example_id"] // 3} for row in rows]
+    together = {model.site_id: model for model in fit_sites(spark.createDataFrame(many), START, lbfgs).collect()}
+    for alone in fit_sites(spark.createDataFrame(many[5::-1]), START, lbfgs).collect():
+        assert alone == together[alone.site_id]
