@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def table_path(folder: str) -> str:
@@ -69,9 +70,20 @@ def add_to_totals(table: KeyedTable, sums: DataFrame, batch_no: int) -> None:
     table.upsert(unseen.select(*table.keys, *totals, F.lit(batch_no).cast("bigint").alias("batch_no")))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """One per core, unless the session asks for fewer: every one of them commits files in every batch.
+
+    The number is fixed at a query's first start. With dynamic allocation the cores of that moment mean
+    nothing, so the session's shuffle partitions decide alone.
+    """
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return int(spark.conf.get(_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores, int(spark.conf.get(_PARTITIONS, None) or cores))
+
+
 def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     spark = stream.sparkSession
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with overridden(spark, unset(spark, settings)):
+    with overridden(spark, {**unset(spark, _STATE_SETTINGS), _PARTITIONS: str(state_partitions(spark))}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -13,6 +13,7 @@ from layerloom.session import overridden
 from layerloom.sources.tables import read_table, stream_parquet, stream_table
 from layerloom.sources.text import stream_lines
 from layerloom.streaming import learning, monitoring, scoring
+from layerloom.streaming.sinks import state_partitions
 from layerloom.training.fitting import train
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, run_sql
@@ -63,6 +64,12 @@ def run_and_crash(query, folder):
         file.unlink()
 
 
+def test_state_gets_no_more_partitions_than_there_are_cores(spark):
+    assert state_partitions(spark) == 2
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert state_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
 def test_lines_are_scored_or_set_aside_once(spark, awkward_dir, network, inbox, job):
     Path(inbox).mkdir()
     lines = pq.read_table(f"{awkward_dir}/digit_lines.parquet")["line"].to_pylist()
