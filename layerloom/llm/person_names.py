@@ -67,7 +67,7 @@ GIVEN_NAMES = {
 _TITLES = {
     title: gender for script in SCRIPTS.values() for gender, titles in script.titles.items() for title in titles.split()
 }
-_CAPITALISED = re.compile(r"[A-ZÀ-ÖØ-ÞĆČŁŚŠŻŽΆ-ΏЁА-Я][^\W\d_]+")
+_CAPITALISED = re.compile(r"[A-ZÀ-ÖØ-ÞĆČŁŚŠŻŽΆ-ΩЁА-Я][^\W\d_]+")
 _FEMININE_FAMILY_NAME = re.compile(r"(?<=ов|ев|ёв|ин)а$")
 _LISTED_ATTEMPTS = 2
 _ATTEMPTS_PER_SYLLABLE = 6

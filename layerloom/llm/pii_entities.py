@@ -173,8 +173,8 @@ KINDS = {
         ":",
         r"(?<![\w:])([0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7})(?!:?\w)",
         str.lower,
-        _make_hex,
-        lambda value: re.sub("[^:]", "f", value),
+        lambda form, random, _: _make_hex(form, random, 0),
+        lambda value: value[0] + re.sub("[^:]", "f", value[1:]),
         _is_ipv6,
     ),
 }
