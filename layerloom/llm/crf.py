@@ -112,7 +112,7 @@ def marginals(
     leaves, stays = np.where(first, 1, np.exp(leave)), enter * np.where(first, 1, np.exp(stay))
     forward = _scan(0.0, enter, leaves, stays)
     backward = _scan(1.0, leaves[::-1], enter[::-1], stays[::-1])[::-1]
-    odds, before = forward[1:] * backward[1:], forward[:-1]
+    odds, before = forward[1:] * backward[1:], forward[:-1] * ~first
     inside = odds / (1 + odds)
     if not transitions:
         return (inside,)
