@@ -50,7 +50,7 @@ def pack_documents(
     are unique but not consecutive.
 
     A null source or cluster, or a column given as ``None``, conflicts with nothing. A document whose length is
-    null or not positive has one row without tokens, sequence or offset. Pieces of equal length go in order
+    null or not positive has one row without tokens, sequence or offset. Pieces that tie go in order
     of id, null last, to the oldest of equally tight bins. Repeated rows are each packed. Other columns are
     ignored, and an empty table gives an empty one.
     """
@@ -93,12 +93,17 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[
 
 
 def _pack_shard(pieces: pa.Table, capacity: int) -> pa.Table:
-    ties = [(name, "ascending") for name in ("id", "token_start", "source", "cluster")]
-    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    """Place first what is hardest to place: by the share of a bin that it fills plus that of pieces it conflicts with.
+
+    By length alone, the small pieces of a large source would come last and each need a bin of their own.
+    """
+    pieces = pieces.sort_by([(name, "ascending") for name in ("id", "token_start", "source", "cluster")])
     lengths = pieces["n_tokens"].to_numpy()
-    filled = lengths[lengths > 0].tolist()
+    (sources, same_source), (clusters, same_cluster) = _conflicts(pieces["source"]), _conflicts(pieces["cluster"])
+    order = np.argsort(-lengths / capacity - (same_source + same_cluster) / len(lengths), kind="stable")
+    order = order[lengths[order] > 0].tolist()
     places = np.zeros((len(lengths), 2), np.int64)
-    for at, place in enumerate(best_fit(zip(filled, _bits(pieces["source"]), _bits(pieces["cluster"])), capacity)):
+    for at, place in zip(order, best_fit(((int(lengths[at]), sources[at], clusters[at]) for at in order), capacity)):
         places[at] = place
     sequences = pieces["shard"].to_numpy() * _SEQUENCES_PER_SHARD + places[:, 0]
     return (
@@ -108,9 +113,9 @@ def _pack_shard(pieces: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def _bits(keys: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each key that the shard holds more than once. The others cannot conflict and get none."""
+def _conflicts(keys: pa.ChunkedArray) -> tuple[list[int], np.ndarray]:
+    """Per piece, its key's bit and how many others have that key. A key that no other has needs no bit."""
     codes = keys.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
-    repeated = np.flatnonzero(np.bincount(codes)[1:] > 1) + 1
-    bit_of = {code: 1 << place for place, code in enumerate(repeated.tolist())}
-    return [bit_of.get(code, 0) for code in codes.tolist()]
+    others = np.append(0, np.bincount(codes)[1:] - 1)
+    bit_of = {code: 1 << place for place, code in enumerate(np.flatnonzero(others).tolist())}
+    return [bit_of.get(code, 0) for code in codes.tolist()], others[codes]
