@@ -1,14 +1,15 @@
 """Re-Pair compression (Larsson and Moffat, 1999) of a run of token ids, with random access.
 
-The stored form is a header of the magic ``RPG1`` and four little-endian 32-bit numbers: the first
-nonterminal, the count of rules, the length of the sequence and the bits of an expansion length. The rules'
-pairs, their expansion lengths and the sequence follow, each packed at a fixed number of bits and padded
-to a whole byte.
+The stored form is a header of the magic ``RPG1`` and four little-endian 32-bit numbers: the counts of
+terminals, rules and sequence symbols, and the bits of an expansion length. The terminals' token ids, the
+rules' pairs, their expansion lengths and the sequence follow, each packed at a fixed number of bits and
+padded to a whole byte.
 """
 
 from __future__ import annotations
 
 import struct
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,20 +17,20 @@ import pyarrow as pa
 
 from layerloom.llm.arrays import TOKEN_ID, bounds_of, bytes_and_bounds, cut_at
 
-MAX_TOKEN_ID = 2**30 - 1
-
 _HEADER = struct.Struct("<4s4I")
 _MAGIC = b"RPG1"
 # A rule takes the room of about three symbols, so it pays from its fourth use on.
 _FREQUENT = 4
 _LEAST_GAIN = 0.01
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX = 0x9E3779B97F4A7C15
+# Arrays of this many positions stay in the processor's cache.
+_CHUNK = 2**15
 
 
 class Grammar(NamedTuple):
-    """Symbols below ``first_rule`` are token ids. Symbol ``first_rule + i`` stands for the pair ``rules[i]``."""
+    """The first symbols stand for the token ids in ``terminals``, and the others each for a pair in ``rules``."""
 
-    first_rule: int
+    terminals: np.ndarray
     rules: np.ndarray
     lengths: np.ndarray
     sequence: np.ndarray
@@ -39,35 +40,33 @@ class Grammar(NamedTuple):
         """Replace frequent pairs by nonterminals, round after round, until a round gains less than 1%.
 
         A round replaces many pairs at once. Of overlapping pairs the more frequent wins, as it would if
-        they were replaced one by one.
+        they were replaced one by one. A pair that was rare stays rare, so it is not counted again.
         """
-        if ids.max(initial=0) > MAX_TOKEN_ID:
-            raise ValueError(f"token ids must not exceed {MAX_TOKEN_ID}")
-        no_rules = np.empty((0, 2), np.int32)
-        grammar = cls(int(ids.max(initial=0)) + 1, no_rules, np.empty(0, np.int32), ids.astype(np.int32))
-        while len(before := grammar.sequence) > _FREQUENT:
-            grammar = grammar._with_pairs_replaced()
-            if len(grammar.sequence) > len(before) * (1 - _LEAST_GAIN):
+        numbered = pa.array(ids).dictionary_encode()
+        no_rules, no_lengths = np.empty((0, 2), np.int64), np.empty(0, np.int64)
+        grammar = cls(numbered.dictionary.to_numpy(), no_rules, no_lengths, numbered.indices.to_numpy())
+        hopeful = np.ones(len(ids), bool)[1:]
+        while (before := len(grammar.sequence)) > _FREQUENT:
+            grammar, hopeful = grammar._with_pairs_replaced(hopeful)
+            if len(grammar.sequence) > before * (1 - _LEAST_GAIN):
                 break
         return grammar
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Grammar:
-        magic, first_rule, rule_count, symbol_count, length_bits = _HEADER.unpack_from(data)
-        symbol_bits = (first_rule + rule_count).bit_length()
-        sections = [(2 * rule_count, symbol_bits), (rule_count, length_bits), (symbol_count, symbol_bits)]
-        starts = _HEADER.size + bounds_of([(count * bits + 7) // 8 for count, bits in sections])
-        if magic != _MAGIC or starts[-1] != len(data):
+        magic, *counts = _HEADER.unpack_from(data)
+        sections = _sections(*counts)
+        bounds = _HEADER.size + bounds_of([(count * bits + 7) // 8 for count, bits in sections])
+        if magic != _MAGIC or bounds[-1] != len(data):
             raise ValueError("these bytes are not a whole grammar")
-        rules, lengths, sequence = (_unpacked(data[start:], *section) for start, section in zip(starts, sections))
-        return cls(first_rule, rules.reshape(-1, 2), lengths, sequence)
+        stored = (data[start:stop] for start, stop in pairwise(bounds))
+        terminals, rules, *rest = (_unpacked(part, *section) for part, section in zip(stored, sections))
+        return cls(terminals, rules.reshape(-1, 2), *rest)
 
     def to_bytes(self) -> bytes:
-        symbol_bits = (self.first_rule + len(self.rules)).bit_length()
-        length_bits = int(self.lengths.max(initial=1)).bit_length()
-        header = _HEADER.pack(_MAGIC, self.first_rule, len(self.rules), len(self.sequence), length_bits)
-        sections = [(self.rules.ravel(), symbol_bits), (self.lengths, length_bits), (self.sequence, symbol_bits)]
-        return header + b"".join(_packed(*section) for section in sections)
+        counts = len(self.terminals), len(self.rules), len(self.sequence), int(self.lengths.max(initial=1)).bit_length()
+        packed = (_packed(numbers.ravel(), bits) for numbers, (_, bits) in zip(self, _sections(*counts)))
+        return b"".join([_HEADER.pack(_MAGIC, *counts), *packed])
 
     def expand(self) -> np.ndarray:
         """All token ids."""
@@ -75,65 +74,90 @@ class Grammar(NamedTuple):
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to before ``stop``. The lengths tell which symbols to expand, and no other is."""
-        bounds = bounds_of(self._lengths_of(self.sequence))
+        bounds = bounds_of(self._symbol_lengths()[self.sequence])
         first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop, "left")
         return self._expanded(self.sequence[first:last])[start - bounds[first] : stop - bounds[first]]
 
-    def _lengths_of(self, symbols: np.ndarray) -> np.ndarray:
-        return np.append(np.int32(1), self.lengths).take(symbols - (self.first_rule - 1), mode="clip")
+    def _symbol_lengths(self) -> np.ndarray:
+        return np.append(np.ones(len(self.terminals), np.int64), self.lengths)
 
     def _expanded(self, symbols: np.ndarray) -> np.ndarray:
         """Each distinct symbol is spelled out once, level by level, and then copied to where it stands."""
-        distinct = pa.array(symbols).dictionary_encode()
-        open_symbols = distinct.dictionary.to_numpy()
-        bounds = bounds_of(self._lengths_of(open_symbols))
-        spelled, places = np.empty(bounds[-1], TOKEN_ID), bounds[:-1]
-        while len(open_symbols):
-            spelled[places] = open_symbols
-            is_rule = open_symbols >= self.first_rule
-            left, right = self.rules[open_symbols[is_rule] - self.first_rule].T
-            places = places[is_rule]
-            open_symbols, places = np.append(left, right), np.append(places, places + self._lengths_of(left))
-        return bytes_and_bounds(cut_at(spelled, bounds * TOKEN_ID.itemsize).take(distinct.indices))[0].view(TOKEN_ID)
-
-    def _with_pairs_replaced(self) -> Grammar:
-        sequence = self.sequence
-        pairs, ranks = _ranked_pairs(sequence)
+        distinct, lengths = pa.array(symbols).dictionary_encode(), self._symbol_lengths()
+        waiting = distinct.dictionary.to_numpy()
+        bounds = bounds_of(lengths[waiting])
+        spelled, places = np.empty(bounds[-1], np.int64), bounds[:-1]
+        while len(waiting):
+            spelled[places] = waiting
+            is_rule = waiting >= len(self.terminals)
+            (left, right), places = self.rules[waiting[is_rule] - len(self.terminals)].T, places[is_rule]
+            waiting, places = np.append(left, right), np.append(places, places + lengths[left])
+        table = cut_at(self.terminals.astype(TOKEN_ID)[spelled], bounds * TOKEN_ID.itemsize)
+        return bytes_and_bounds(table.take(distinct.indices))[0].view(TOKEN_ID)
+
+    def _with_pairs_replaced(self, hopeful: np.ndarray) -> tuple[Grammar, np.ndarray]:
+        """One round over the pairs that may be frequent, and which pairs may be so after it."""
+        known = len(self.terminals) + len(self.rules)
+        pairs, ranks = _ranked_pairs(_narrowest(self.sequence, known), hopeful)
         places = np.flatnonzero(_without_overlaps(ranks))
-        chosen = ranks[places]
+        chosen = ranks.take(places).astype(np.intp)
         # Overlaps can leave a frequent pair with too few uses to be worth a rule.
         worthwhile = np.bincount(chosen, minlength=len(pairs)) >= _FREQUENT - 1
-        places = places[worthwhile[chosen]]
-        symbols = (np.cumsum(worthwhile) + (self.first_rule + len(self.rules) - 1)).astype(np.int32)
-        replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
-        replaced[places], stays[places + 1] = symbols[ranks[places]], False
-        rules = pairs[worthwhile]
-        lengths = np.append(self.lengths, self._lengths_of(rules).sum(axis=1, dtype=np.int32))
-        return Grammar(self.first_rule, np.vstack([self.rules, rules]), lengths, replaced[np.flatnonzero(stays)])
-
-
-def _ranked_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs from the rarest up, after a dummy, and per position its pair's place among them, or 0.
-
-    Positions find their pair in a sparse hash table. The few pairs that lose their slot wait for a later round.
-    """
-    keys = sequence[1:].astype(np.uint64) << np.uint64(32) | sequence[:-1].view(np.uint32)
-    ordered = np.sort(keys)
+        rules, used = pairs[worthwhile], worthwhile.take(chosen)
+        sequence, stays = _narrowest(self.sequence, known + len(rules)), np.ones(len(self.sequence), bool)
+        places = places[used]
+        sequence[places] = (np.cumsum(worthwhile) + known - 1).astype(sequence.dtype).take(chosen)[used]
+        stays[1:][places] = False
+        staying = np.flatnonzero(stays)
+        sequence = sequence.take(staying)
+        hopeful = (sequence[:-1] >= known) | (sequence[1:] >= known) | (ranks > 0).take(staying[:-1])
+        lengths = np.append(self.lengths, self._symbol_lengths()[rules].sum(axis=1))
+        return Grammar(self.terminals, np.vstack([self.rules, rules]), lengths, sequence), hopeful
+
+
+def _narrowest(numbers: np.ndarray, count: int) -> np.ndarray:
+    """A copy of numbers below ``count``, at 16 bits if those suffice, which about halves the time of a round."""
+    return numbers.astype("<u2" if count < 2**16 else "<u4")
+
+
+def _ranked_pairs(sequence: np.ndarray, hopeful: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs from the rarest up, after a dummy, and per position its pair's place among them, or 0."""
+    keys = np.ndarray(len(hopeful), f"<u{2 * sequence.itemsize}", sequence, strides=sequence.strides).copy()
+    places = np.s_[:] if 2 * np.count_nonzero(hopeful) > len(hopeful) else np.flatnonzero(hopeful)
+    ordered = np.sort(keys := keys[places])
     in_run = ordered[_FREQUENT - 1 :] == ordered[: 1 - _FREQUENT]
     firsts, lasts = np.flatnonzero(np.diff(in_run, prepend=False, append=False)).reshape(-1, 2).T
-    frequent = np.append(~np.uint64(0), ordered[firsts[np.argsort(lasts - firsts, kind="stable")]])
-    bits = len(frequent).bit_length() + 3
-    mix, shift = _MIX + np.uint64(2 * len(sequence) * (2**32 + 1)), np.uint64(64 - bits)
-    table = np.zeros(2**bits, np.int32)
-    np.maximum.at(table, (frequent * mix >> shift).view(np.int64), np.arange(len(frequent), dtype=np.int32))
-    ranks = table.take((keys * mix >> shift).view(np.int64))
-    return frequent.astype("<u8").view("<i4").reshape(-1, 2), ranks * (frequent.take(ranks) == keys)
+    # Ties are broken by hash. In the order of their symbols, a repeated passage would lose only one pair a round.
+    by_count = np.lexsort([ordered[firsts].astype(np.uint64) * _MIX, lasts - firsts])
+    frequent = np.append(~keys.dtype.type(0), ordered[firsts[by_count]])
+    ranks = _narrowest(np.zeros_like(hopeful), 2 * len(frequent))
+    ranks[places] = _places_among(frequent, keys)
+    return frequent.view(sequence.dtype).reshape(-1, 2), ranks
+
+
+def _places_among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the known ones, or 0, by a sparse hash table. Those that collide get a table anew."""
+    width, bits = 8 * keys.itemsize, len(known).bit_length() + 3
+    mix = (_MIX >> 64 - width | 1) * (2 * len(known) + 1) % 2**width
+    slots = known * mix >> width - bits
+    table = np.zeros(2**bits, np.min_scalar_type(len(known)))
+    np.maximum.at(table, slots, np.arange(len(known), dtype=table.dtype))
+    places, missed = np.empty(len(keys), table.dtype), np.empty(len(keys), bool)
+    for chunk in (np.s_[at : at + _CHUNK] for at in range(0, len(keys), _CHUNK)):
+        found = table.take(keys[chunk] * mix >> width - bits)
+        places[chunk] = found * (known.take(found) == keys[chunk])
+        missed[chunk] = places[chunk] != found
+    losers = np.append(0, np.flatnonzero(table[slots[1:]] != np.arange(1, len(known))) + 1)
+    if len(losers) > 1:
+        again = np.flatnonzero(missed)
+        places[again] = losers[_places_among(known[losers], keys[again])]
+    return places
 
 
 def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
     """Choose the positions that outrank both neighbours, and then those that do so among the ones still free."""
     # The last bit makes every other position win within a run of one symbol.
-    standing = np.pad(ranks << 1, 1)
+    standing = np.pad(ranks + ranks, 1)
     standing[1:-1:2] |= ranks[::2] > 0
     chosen = np.zeros(len(standing), bool)
     for _ in range(2):
@@ -142,12 +166,19 @@ def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
     return chosen[1:-1]
 
 
+def _sections(terminals: int, rules: int, symbols: int, length_bits: int) -> list[tuple[int, int]]:
+    """How many numbers each stored section has, and at how many bits."""
+    symbol_bits = (terminals + rules).bit_length()
+    return [(terminals, 32), (2 * rules, symbol_bits), (rules, length_bits), (symbols, symbol_bits)]
+
+
 def _packed(numbers: np.ndarray, bits: int) -> bytes:
-    digits = np.unpackbits(numbers.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
+    narrow = _narrowest(numbers, 2**bits - 1)
+    digits = np.unpackbits(narrow.view(np.uint8), bitorder="little").reshape(-1, 8 * narrow.itemsize)
     return np.packbits(digits[:, :bits], bitorder="little").tobytes()
 
 
 def _unpacked(data: bytes, count: int, bits: int) -> np.ndarray:
     starts = np.arange(count) * bits
     windows = np.ndarray(len(data) + 1, "<i8", data + bytes(8), strides=(1,))
-    return (windows[starts >> 3] >> (starts & 7) & 2**bits - 1).astype(np.int32)
+    return windows[starts >> 3] >> (starts & 7) & 2**bits - 1

@@ -29,6 +29,7 @@ _REMEMBERED_WORDS = 2**20
 _REMEMBERED_LENGTH = 64
 # Up to here lie the Latin, Greek and Cyrillic letters.
 _SPELLED_CODE_POINTS = 0x500
+_SPACE, _LETTER, _SIGN = 1, 2, 3
 _TRIAL_TEXT = " It's Zoë's  turn,\n\nisn't it?! See: NAÏVE(x)+y2, don't\tstop... "
 
 
@@ -52,43 +53,43 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
     return encode
 
 
-class WordEncoder:
-    """Remembers the ids of the first 2^20 words that it meets, among which are the frequent ones."""
+class WordEncoder(dict):
+    """Packed ids by word. It remembers the first 2^20 words that it meets, among which are the frequent ones."""
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.spelling = {code: spelled for code in range(_SPELLED_CODE_POINTS) if (spelled := self._spelled(chr(code)))}
-        self.letters = set(map(chr, self.spelling))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.spelling = [self._spelled(chr(code)) for code in range(_SPELLED_CODE_POINTS)]
+        self.letters = {chr(code) for code, spelled in enumerate(self.spelling) if spelled}
         # A word is never cut where a contraction or an added token could go on.
         added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        signs = set(string.punctuation) - {"'", *added}
-        self.cuts_between = np.zeros((256, 256), bool)
-        self.cuts_between[:, list(b" \n")] = True
-        self.cuts_between[np.ix_(list(string.ascii_letters.encode()), list(map(ord, signs)))] = True
+        classes = {" \n": _SPACE, string.ascii_letters: _LETTER, frozenset(string.punctuation) - {"'", *added}: _SIGN}
+        self.classes = bytes(sum(kind for members, kind in classes.items() if chr(at) in members) for at in range(256))
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. Words begin at a space or line break, and at a sign after a letter."""
         data, text_bounds = arrays.bytes_and_bounds(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = self.cuts_between.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        classes = np.frombuffer(data.tobytes().translate(self.classes) + b"\0", np.uint8)
+        cuts = classes == _SPACE
+        cuts[1:] |= (classes[:-1] == _LETTER) & (classes[1:] == _SIGN)
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
         words = arrays.cut_at(data, bounds).dictionary_encode()
-        known = self.known.get
-        table = pa.array([known(word) or self._learn(word) for word in words.dictionary.to_numpy(False)], pa.binary())
+        table = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
         return arrays.concatenated(table, words.indices, np.searchsorted(bounds, text_bounds))
 
     def whole_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode().lstrip(" \n")
         if text and self.letters.issuperset(text):
-            ids = _packed([token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))])
+            ids = _packed([token.id for token in self.tokenize(text.translate(self.spelling))])
         else:
             ids = _packed(self.whole_ids(text))
-        if len(self.known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-            self.known[word] = ids
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
         return ids
 
     def _spelled(self, character: str) -> str | None:
