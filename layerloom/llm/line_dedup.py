@@ -13,7 +13,6 @@ Lines and shingles are identified by 64-bit hashes.
 
 from __future__ import annotations
 
-import random
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,8 @@ from layerloom.llm.components import find_roots, with_root
 _BLANKS = " \t\x0b\x0c\r"
 _CHARACTER_BYTES = 4
 _ROUNDING = 1e-9
+# Multiples of this differ in their leading bits, so the orders that they make put different shingles first.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 # Every shingle looks up its line in the aggregation's hash map. This keeps a task's lines in the fast one.
 _SIGNATURE_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
@@ -34,8 +35,8 @@ class LineMatching(NamedTuple):
     """When two lines are alike, and how such lines are found.
 
     Lines of similarity ``s`` share a bucket with a chance of about ``1 - (1 - s ** rows) ** bands``. By
-    default that is 99% at 0.8 and over 99.99% at 0.9. More ``rows`` make chance meetings rarer in a
-    larger corpus, and need more ``bands`` for the same recall.
+    default that is 99.5% at 0.8 (but some 94% for lines of under 30 characters) and over 99.99% at 0.9. More
+    ``rows`` make chance meetings rarer in a larger corpus, and need more ``bands`` for the same recall.
     """
 
     threshold: float = 0.8
@@ -86,14 +87,17 @@ def dedup_lines(
 
 def line_roots(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The components, in the form of ``find_roots``, among the rows ``(line_id, line)``."""
-    distinct = frames.staged(lines.dropDuplicates(["line_id"]), "distinct-lines")
-    entries = frames.staged(line_buckets(distinct, matching), "line-buckets", _SIGNATURE_SETTINGS)
-    shared = entries.groupBy("bucket").agg(F.min("line_id").alias("leader"), F.count("*").alias("lines"))
-    followers = frames.look_up(entries, shared.filter("lines > 1"), ["bucket"]).filter("line_id != leader")
-    pairs = followers.groupBy("line_id", "leader").agg(
-        F.collect_list(F.when(F.col("lines") > 2, F.col("bucket"))).alias("crowded_buckets")
-    )
-    compared = frames.staged(_compared_with_leaders(pairs, distinct, matching), "compared-lines")
+    buckets = line_buckets(lines.dropDuplicates(["line_id"]), matching)
+    buckets = frames.staged(buckets, "line-buckets", _SIGNATURE_SETTINGS)
+    shared = buckets.groupBy("bucket").agg(F.min("line_id").alias("leader"), F.count("*").alias("lines"))
+    followers = frames.look_up(buckets, shared.filter("lines > 1").hint("shuffle_hash"), ["bucket"])
+    crowded = F.collect_list(F.when(F.col("lines") > 2, F.col("bucket"))).alias("crowded_buckets")
+    pairs = frames.staged(followers.filter("line_id != leader").groupBy("line_id", "leader").agg(crowded), "line-pairs")
+
+    paired = pairs.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct()
+    texts = frames.look_up(lines, paired.hint("shuffle_hash"), ["line_id"]).dropDuplicates(["line_id"])
+    compared = _compared_with_leaders(pairs, frames.staged(texts, "paired-lines"), matching)
+    compared = frames.staged(compared, "compared-lines")
     roots = find_roots(compared.filter("alike").select("line_id", "leader"))
     return find_roots(roots.union(_links_between_followers(compared, roots, matching)))
 
@@ -107,7 +111,7 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     odd shingle that is alone in its part of a short line cannot spoil them all.
     """
     parts = matching.rows + 1
-    orders = [random.Random(band).getrandbits(63) for band in range(matching.bands)]
+    orders = [band * _GOLDEN % 2**64 - 2**63 for band in range(matching.bands)]
     shingles = (
         lines.select("line_id", _characters("line").alias("characters"))
         .withColumn("start", F.explode(_shingle_starts("characters", matching)))
