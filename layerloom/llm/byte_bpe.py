@@ -13,9 +13,12 @@ shuffle several times the size of the corpus. Ids are packed as described in ``a
 from __future__ import annotations
 
 import base64
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import count, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -38,6 +41,7 @@ BLOCK_BYTES = 32 * 2**20
 MAX_VOCABULARY = 2**20
 
 _REMEMBERED_WORDS = 2**20
+_BATCH_WORDS = 2**18
 # No UTF-8 text holds this byte.
 _WORD_END = b"\xff"
 
@@ -106,8 +110,9 @@ def encode(
         .repartitionById(shards, "shard")
         .mapInArrow(lambda asked: _encode_shard(asked, shared.value), "block long, shard int, sizes binary, ids binary")
     )
-    joined = blocks.drop("words").groupBy("block").cogroup(answers.groupBy("block"))
-    return joined.applyInArrow(_reassemble, StructType().add("id", id_type).add("ids", "binary")).toDF(id_col, "ids")
+    by_block = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "sizes", "ids")).alias("answers"))
+    joined = blocks.drop("words").join(by_block, "block", "left")
+    return joined.mapInArrow(_reassemble, StructType().add("id", id_type).add("ids", "binary")).toDF(id_col, "ids")
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -138,21 +143,22 @@ def _share(frame: DataFrame, vocabulary: dict, size: int) -> Broadcast:
 
 def _split_block(block: pa.RecordBatch, pattern: str, shards: int) -> pa.RecordBatch:
     find_words = regex.compile(pattern).findall
-    found = [pa.array(find_words(text.as_py()), pa.string()) for text in block["text"]]
-    word_counts = np.array([len(words) for words in found])
-    found = pa.concat_arrays(found).dictionary_encode()
+    numbers, found, word_bounds = defaultdict(count().__next__), array("I"), [0]
+    for text in block["text"]:
+        found.extend(map(numbers.__getitem__, find_words(text.as_py())))
+        word_bounds.append(len(found))
     # Frequent words get the small numbers, which take the least room.
-    by_frequency = np.argsort(-np.bincount(found.indices.to_numpy()), kind="stable")
-    positions = np.argsort(by_frequency).astype(np.uint32)[found.indices.to_numpy()]
-    words = found.dictionary.take(by_frequency).cast(pa.binary()).to_pylist()
+    by_frequency = np.argsort(-np.bincount(found), kind="stable")
+    positions = np.argsort(by_frequency).astype(np.uint32)[np.asarray(found)]
+    words = pa.array(list(numbers), pa.binary()).take(by_frequency).to_pylist()
     word_shards = [xxhash.xxh32_intdigest(word) % shards for word in words]
-    parcels: dict[int, list[bytes]] = {}
+    parcels = defaultdict(list)
     for word, shard in zip(words, word_shards):
-        parcels.setdefault(shard, []).append(word)
+        parcels[shard].append(word)
     compressed = [(shard, zstandard.compress(_WORD_END.join(parcel))) for shard, parcel in parcels.items()]
     return pa.record_batch(
         {
-            "word_counts": [compress_numbers(word_counts)],
+            "word_counts": [compress_numbers(np.diff(word_bounds))],
             "positions": [compress_numbers(positions)],
             "word_shards": [compress_numbers(np.array(word_shards))],
             "words": pa.array([compressed], pa.map_(pa.int32(), pa.binary())),
@@ -176,12 +182,20 @@ def _encode_shard(asked: Iterable[pa.RecordBatch], ranks: Mapping[bytes, int]) -
         yield pa.record_batch({"block": batch["block"], "shard": batch["shard"], "sizes": sizes, "ids": ids})
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-    def numbers(column: pa.ChunkedArray) -> np.ndarray:
-        return np.concatenate([np.empty(0, TOKEN_ID), *map(decompress_numbers, column.to_pylist())])
+def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's documents with their ids, a few at a time, since ids take more room than their text."""
 
-    answers = answers.sort_by("shard")
-    by_shard = arrays.cut_at(numbers(answers["ids"]), arrays.bounds_of(numbers(answers["sizes"])))
-    by_number = by_shard.take(np.argsort(np.argsort(numbers(block["word_shards"]), kind="stable")))
-    ids = arrays.concatenated(by_number, numbers(block["positions"]), arrays.bounds_of(numbers(block["word_counts"])))
-    return pa.table({"id": block["doc_ids"][0].values, "ids": ids})
+    def numbers(*cells: pa.BinaryScalar) -> np.ndarray:
+        return np.concatenate([np.empty(0, TOKEN_ID), *(decompress_numbers(cell.as_py()) for cell in cells)])
+
+    for block in (row for batch in batches for row in batch.to_struct_array()):
+        answers = sorted(block["answers"].values or [], key=lambda answer: answer["shard"].as_py())
+        ids, sizes = (numbers(*(answer[name] for answer in answers)) for name in ("ids", "sizes"))
+        by_shard = arrays.cut_at(ids, arrays.bounds_of(sizes))
+        by_number = by_shard.take(np.argsort(np.argsort(numbers(block["word_shards"]), kind="stable")))
+        positions, bounds = numbers(block["positions"]), arrays.bounds_of(numbers(block["word_counts"]))
+        firsts = np.flatnonzero(np.diff(bounds[:-1] // _BATCH_WORDS, prepend=-1))
+        for first, stop in pairwise([*firsts, len(bounds) - 1]):
+            own = bounds[first : stop + 1]
+            packed = arrays.concatenated(by_number, positions[own[0] : own[-1]], own - own[0])
+            yield pa.record_batch({"id": block["doc_ids"].values[first:stop], "ids": packed})
