@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``layerloom.sources.tables`` declares the folder's tables. A query only chooses rows and settings; the
-work is done by the operators, jobs and streams. Whatever it writes goes to a new folder under
-``spark.checkpoint.dir``.
+work is done by the operators, jobs and streams. The models and tables that it saves go under the folder
+that ``spark.layerloom.output.dir`` names, or without that setting, under ``spark.checkpoint.dir``.
 """

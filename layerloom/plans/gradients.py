@@ -18,7 +18,7 @@ from layerloom.plans.inputs import (
     train_rows,
     unpacked_examples,
 )
-from layerloom.sources.folders import work_folder
+from layerloom.sources.folders import output_folder
 from layerloom.sources.models import model_table
 from layerloom.sources.tables import read_table, report_table, write_and_read
 from layerloom.training import descent
@@ -70,7 +70,7 @@ def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
     network = saved_network(spark, data_dir, "digits_small")
     gradient = gradients.mean_gradient(_training_pictures(spark, data_dir), network, PIXELS)
     stepped = W.step_against(W.unroll(model_table(spark, network), []), gradient, 0.5)
-    stored = write_and_read(stepped, work_folder(spark, "stepped-weights"))
+    stored = write_and_read(stepped, output_folder(spark, "stepped-weights"))
     return stored.select("pos", "layer", "src", "dst", "old_weight", F.col("weight").alias("new_weight"))
 
 

@@ -10,7 +10,7 @@ from layerloom.functions.vectors import is_finite_vector
 from layerloom.network import Network
 from layerloom.operators import examples as E
 from layerloom.operators.scoring import classify, with_predicted_class, with_squared_error
-from layerloom.sources.folders import work_folder
+from layerloom.sources.folders import output_folder
 from layerloom.sources.models import load_network, save_network
 from layerloom.sources.tables import read_table
 
@@ -30,8 +30,8 @@ def saved_network(spark: SparkSession, data_dir: str, name: str) -> Network:
 
 
 def keep_network(spark: SparkSession, network: Network, name: str) -> None:
-    """Save a query's model, with its topology, to a work folder of its own."""
-    save_network(spark, network, work_folder(spark, name), name)
+    """Save a query's model, with its topology, in the output folder of that name."""
+    save_network(spark, network, output_folder(spark, name), name)
 
 
 def train_rows(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from layerloom.operators import weights as W
 from layerloom.operators.examples import task_widths, topology_around
 from layerloom.operators.scoring import predict_with_own_model
 from layerloom.plans.inputs import SEED
-from layerloom.sources.folders import work_folder
+from layerloom.sources.folders import output_folder
 from layerloom.sources.models import load_weight_tables, save_weight_tables
 from layerloom.sources.tables import read_table, write_and_read
 from layerloom.training.fitting import fresh_seed
@@ -32,7 +32,7 @@ def init_weights_unseeded(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = F.create_map(F.lit(1), F.lit(fresh_seed()), F.lit(2), F.lit(fresh_seed()))
     draws = _task_topologies(spark, data_dir).select("*", F.explode(seeds).alias("draw_no", "seed"))
     weights = W.random_weights(draws, ["task", "draw_no", "seed"], F.col("seed"))
-    stored = write_and_read(weights, work_folder(spark, "start-weights"))
+    stored = write_and_read(weights, output_folder(spark, "start-weights"))
     return stored.groupBy("task", "draw_no", "layer").agg(
         F.count("*").alias("parameter_count"),
         start_weight_bound(F.max("src")).alias("bound"),
@@ -71,7 +71,7 @@ def weights_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound models after a trip through weight tables, each with its outputs for an input of all 0.5."""
-    path = work_folder(spark, "models")
+    path = output_folder(spark, "models")
     save_weight_tables(read_table(spark, data_dir, "flat_models"), ["model_name"], path)
     loaded = load_weight_tables(spark, ["model_name"], path)
     probed = loaded.withColumn("features", F.array_repeat(F.lit(0.5), F.get("topology", 0)))
@@ -81,7 +81,7 @@ def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_latest_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's current complete model, after the versions were merged into a stored table in two loads."""
     versions, weights = _site_tables(spark, data_dir)
-    path = work_folder(spark, "current-site-models")
+    path = output_folder(spark, "current-site-models")
     for load in versions.randomSplit([0.5, 0.5], SEED):
         site_models.publish(load, weights, path)
     return site_models.current_models(spark, path).read()

@@ -10,7 +10,7 @@ from layerloom.jobs.predictions import PredictionTable
 from layerloom.jobs.site_models import score_as_of
 from layerloom.operators import scoring
 from layerloom.plans.inputs import TASK_WIDTHS, pictures, saved_network, task_inputs
-from layerloom.sources.folders import work_folder
+from layerloom.sources.folders import output_folder
 from layerloom.sources.tables import read_table, write_and_read
 
 
@@ -24,7 +24,7 @@ def hidden_layer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each picture's 16 activations in the deep digit model's second layer."""
     network = saved_network(spark, data_dir, "digits_deep")
     features = scoring.layer_output(pictures(spark, data_dir), network, 2, PIXELS, "hidden_features")
-    return write_and_read(features.select("image_id", "hidden_features"), work_folder(spark, "hidden-features"))
+    return write_and_read(features.select("image_id", "hidden_features"), output_folder(spark, "hidden-features"))
 
 
 def all_layer_activations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def score_with_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction per image: the latest logged one, or else a new one from the main digit model."""
-    table = PredictionTable(spark, work_folder(spark, "predictions"))
+    table = PredictionTable(spark, output_folder(spark, "predictions"))
     table.adopt_log(read_table(spark, data_dir, "prediction_log"))
     network = saved_network(spark, data_dir, "digits_main")
     table.backfill(read_table(spark, data_dir, "digit_images"), network, "digits_main")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import weakref
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from layerloom.network import Network
-from layerloom.sources.folders import work_folder, write_bytes
+from layerloom.sources.folders import is_local, work_folder, write_bytes
 
 # The most weights that one broadcast may hold: 128 MiB of doubles.
 MAX_SHARED_PARAMETERS = 2**24
@@ -30,13 +31,19 @@ RECOMMENDED_SETTINGS = {
 # This takes effect only when Spark starts. Recording each expression's call site slows down building a query.
 _START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+# A loopback TCP connection to a Python worker can stall when both directions are full; a Unix socket does not.
+# Cluster managers may choose folders too long for a socket's path, so there this is left to spark-submit.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 _PACKAGE = Path(__file__).parent
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
+    local = is_local(master) if master else "PYSPARK_GATEWAY_PORT" not in os.environ
+    defaults = _START_SETTINGS | (_LOCAL_SETTINGS if local else {})
+    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())
@@ -74,13 +81,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application.
 
     A package that was itself imported from an archive came through ``--py-files`` and is there already.
+    The SQL statements of the queries stay behind, since no task needs them.
     """
     context = spark.sparkContext
     if context in _contexts_with_package or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
+        for source in sorted(set(_PACKAGE.rglob("*.py")) - set(_PACKAGE.rglob("*_sql.py"))):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     path = f"{work_folder(spark, 'package')}.zip"
     write_bytes(spark, path, content.getvalue())

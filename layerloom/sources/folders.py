@@ -1,6 +1,6 @@
 """Folders on the cluster's shared file system: work space, checkpoints and numbered versions.
 
-Nothing here overwrites or removes data. Every write goes to a new folder.
+Every write goes to a new folder. Nothing is removed, except versions that their own writer lets expire.
 """
 
 from __future__ import annotations
@@ -14,17 +14,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_SETTING = "spark.layerloom.output.dir"
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION_NAME = re.compile(r"(\d+)-[0-9a-f]+")
 _FINISHED = "_FINISHED"
 
 
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs everything in one process."""
+    return bool(_LOCAL_MASTER.fullmatch(master))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not _LOCAL_MASTER.fullmatch(context.master):
+        if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="layerloom-")
     if context.getCheckpointDir() is None:
@@ -37,6 +44,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/layerloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The path for a result: ``name`` under ``spark.layerloom.output.dir``, which must be free, or a work folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    if root is None:
+        return work_folder(spark, name)
+    refuse_existing(spark, path := f"{root.rstrip('/')}/{name}")
+    return path
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it on shared storage, where it outlives any executor."""
     shared_root(frame.sparkSession)
@@ -105,6 +121,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[Version] = []
 
     def newest_first(self) -> Iterator[Version]:
         names = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, self.root)))
@@ -133,3 +150,12 @@ class Versions:
         path = f"{self.root}/{number:09d}-{uuid.uuid4().hex[:12]}"
         yield path
         write_bytes(self.spark, f"{path}/{_FINISHED}", b"")
+        self._written.append(Version(number, path))
+
+    def expire_before(self, number: int) -> None:
+        """Remove the versions before ``number`` that this very object has written. No other is ever touched."""
+        while self._written and self._written[0].number < number:
+            path = self._written.pop(0).path
+            for doomed in (f"{path}/{_FINISHED}", path):
+                file_system, located = _locate(self.spark, doomed)
+                file_system.delete(located, True)

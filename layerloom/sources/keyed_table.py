@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +21,9 @@ class KeyedTable:
     Loads can therefore be repeated or reordered freely, and one that stops half-way leaves no trace.
     A small table is rewritten by every load. A large one stores a load as changes, which ``read``
     applies, and is rewritten only when those have grown to its own size or become too many.
-    Versions before the newest snapshot are no longer read and may be removed.
+
+    Versions before the newest snapshot are no longer read. With ``keep_snapshots``, this object removes those
+    that it wrote itself once so many snapshots have followed; a reader has to be done by then.
     """
 
     def __init__(
@@ -31,16 +34,20 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str],
         rewrite_bytes: int = _REWRITE_BYTES,
+        keep_snapshots: int | None = None,
     ):
+        if keep_snapshots is not None and keep_snapshots < 1:
+            raise ValueError("at least one snapshot must be kept")
         self.keys = list(keys)
         self._spark = spark
         self._versions = Versions(spark, path)
         self._schema = schema
         self._newest_by = newest_by
         self._rewrite_bytes = rewrite_bytes
+        self._keep_snapshots = keep_snapshots
 
     def read(self) -> DataFrame:
-        """The current rows. Later loads do not disturb the returned frame."""
+        """The current rows. Later loads do not disturb the returned frame, unless its version expires."""
         folders = self._current_folders()
         rows = self._read_folders(folders)
         return rows if len(folders) <= 1 else self._winners(rows)
@@ -54,6 +61,13 @@ class KeyedTable:
                 self._winners(rows.unionByName(stored)).write.parquet(f"{path}/snapshot")
             else:
                 self._winners(rows).write.parquet(f"{path}/changes")
+        if self._keep_snapshots:
+            self._expire()
+
+    def _expire(self) -> None:
+        versions = self._versions.newest_first()
+        snapshots = (number for number, path in versions if exists(self._spark, f"{path}/snapshot"))
+        self._versions.expire_before(next(islice(snapshots, self._keep_snapshots - 1, None), 0))
 
     def _current_folders(self) -> list[str]:
         """The changes since the last snapshot, newest first, and then that snapshot."""

@@ -1,10 +1,12 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from layerloom.plans.catalog import all_queries
 from layerloom.session import build_session
+from layerloom.sources.folders import OUTPUT_SETTING
 from tests import awkward_tables
 
 
@@ -29,14 +31,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="module")
 def start_query(spark):
     """Starts a named query and gives a future of its Arrow table. Small queries mostly wait, so four run at once."""
+
+    def run(name, data_dir, output_dir=None):
+        session = spark.newSession()
+        if output_dir:
+            session.conf.set(OUTPUT_SETTING, str(output_dir))
+        return all_queries()[name](session, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield lambda name, data_dir: pool.submit(lambda: all_queries()[name](spark.newSession(), data_dir).toArrow())
+    yield partial(pool.submit, run)
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables that are large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -59,6 +59,15 @@ def test_upserts_may_be_repeated_and_reordered(spark, tmp_path, rewrite_bytes, s
     assert any(tmp_path.glob("*/changes")) == stores_changes
 
 
+def test_a_table_lets_only_its_own_superseded_versions_expire(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ENTRY, ["key"], ["at"]).upsert(spark.createDataFrame([(0, 0, "older")], ENTRY))
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], ["at"], keep_snapshots=2)
+    for at in range(4):
+        table.upsert(spark.createDataFrame([(1, at, "new")], ENTRY))
+    assert sorted(table.read().collect()) == [(0, 0, "older"), (1, 3, "new")]
+    assert sorted(int(folder.name[:9]) for folder in tmp_path.iterdir()) == [1, 4, 5]
+
+
 def test_a_saved_network_loads_exactly_and_is_never_overwritten(spark, tmp_path):
     network, path = Network.random([3, 4, 2], 1), str(tmp_path / "model")
     save_network(spark, network, path)
