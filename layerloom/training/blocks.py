@@ -2,6 +2,7 @@
 
 A block is one table row that holds a few hundred to a few thousand examples of one group as two
 compressed matrices. Spark moves it to Python as plain bytes, without touching the single values.
+The targets of an autoencoder are its inputs, and are left null.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def decode_matrix(cell: pa.BinaryScalar, rows: int, width: int, divisor: float)
 
 
 def _blocks_of(batch: pa.RecordBatch, inputs: VectorColumn, targets: VectorColumn) -> Iterator[dict]:
-    given, wanted = _checked_matrix(batch[inputs.name]), _checked_matrix(batch[targets.name])
+    given = _checked_matrix(batch[inputs.name])
+    wanted = given if targets == inputs else _checked_matrix(batch[targets.name])
     if wanted.min() < 0 or wanted.max() > targets.divisor:
         raise InvalidExamples("targets outside [0, 1]")
     if batch["group"].null_count:
@@ -83,7 +85,7 @@ def _blocks_of(batch: pa.RecordBatch, inputs: VectorColumn, targets: VectorColum
                 "input_width": given.shape[1],
                 "output_width": wanted.shape[1],
                 "inputs": _encode(block),
-                "targets": _encode(wanted[rows]),
+                "targets": None if wanted is given else _encode(wanted[rows]),
                 "input_sums": input_sums(block / inputs.divisor).tobytes(),
             }
 

@@ -34,6 +34,8 @@ MAX_GROUPS = 100_000
 _MIN_TASK_VALUES = 2**19
 _MIN_ROW_VALUES = 50
 _TASKS_PER_CORE = 2
+# Partitions are not merged beyond this, which is 1 GiB of doubles, however few cores there are at the moment.
+_MAX_TASK_VALUES = 2**27
 # Blocks are dealt out anew if one partition holds more than this many fair shares of a core.
 _MAX_IMBALANCE = 1.5
 # Partial sums are merged on the executors until at most this many values are left to fetch.
@@ -148,7 +150,7 @@ class TrainingSet:
             packed, self._cached = self._cached, checkpointed(self._cached).repartition(busy_cores).persist()
             packed.unpersist()
             partitions = busy_cores
-        self.tasks = min(worthwhile, partitions, _TASKS_PER_CORE * cores)
+        self.tasks = min(worthwhile, partitions, max(_TASKS_PER_CORE * cores, math.ceil(values / _MAX_TASK_VALUES)))
         blocks = self._cached.select("group", "rows", "inputs", "targets", "input_sums")
         self._blocks = blocks.coalesce(self.tasks) if self.tasks < partitions else blocks
 
@@ -202,7 +204,7 @@ def _sum_blocks(
             if not (indices := readers.get(group.as_py())):
                 continue
             given = decode_matrix(inputs, rows.as_py(), input_width, divisors[0])
-            wanted = decode_matrix(targets, rows.as_py(), output_width, divisors[1])
+            wanted = decode_matrix(targets, rows.as_py(), output_width, divisors[1]) if targets.is_valid else given
             for index in indices:
                 if with_gradient:
                     loss, gradient = networks[index].total_loss_and_gradient(given, wanted)

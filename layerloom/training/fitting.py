@@ -42,15 +42,17 @@ def train(
 
     The data gives the input and output widths, and ``hidden`` those in between. ``start`` may be
 
-    * ``None``, for random weights from ``seed`` or, without one, from a fresh seed;
+    * ``None``, for random weights from ``seed`` or, without one, from a fresh seed, which the fit records;
     * flat weights, whose number must fit that topology;
     * a network, which is continued with its own topology. No optimiser history carries over, so two
       fits of 25 iterations differ from one of 50.
     """
     with TrainingSet(examples, inputs, targets) as data:
         if start is None:
-            start = Network.random(data.topology(hidden), fresh_seed() if seed is None else seed)
-        elif not isinstance(start, Network):
+            seed = fresh_seed() if seed is None else seed
+            start = Network.random(data.topology(hidden), seed)
+            return data.fit(lbfgs(start, max_iterations, tolerance))._replace(seed=seed)
+        if not isinstance(start, Network):
             start = Network(data.topology(hidden), start)
         return data.fit(lbfgs(start, max_iterations, tolerance))
 

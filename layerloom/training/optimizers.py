@@ -53,13 +53,14 @@ class Point(NamedTuple):
 class Fit(NamedTuple):
     """The final network, its training rows, and the loss at the start and after each iteration.
 
-    ``converged`` is false only if the iteration limit ended the search.
+    ``converged`` is false only if the iteration limit ended the search. ``seed`` is that of a random start.
     """
 
     network: Network
     rows: int
     losses: list[float]
     converged: bool
+    seed: int | None = None
 
     @property
     def start_loss(self) -> float:

@@ -9,20 +9,22 @@ site's rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerloom.batches import lengths, to_vectors
-from layerloom.network import Network
+from layerloom.batches import lengths, to_matrix, to_vectors
+from layerloom.network import Network, count_parameters
 from layerloom.operators.examples import is_trainable
 from layerloom.operators.joins import broadcast_if_few
-from layerloom.session import MAX_SHARED_PARAMETERS, share_networks
+from layerloom.session import MAX_SHARED_PARAMETERS, share_networks, ship_package
 from layerloom.sources.folders import checkpointed, work_folder
 from layerloom.sources.tables import report_table
 from layerloom.training.blocks import InvalidExamples
@@ -73,19 +75,40 @@ class SiteExamples:
         # Sorting makes a site's result independent of the order in which its rows arrive.
         values = F.flatten(F.sort_array(F.collect_list(F.concat("features", "target")))).alias("values")
         self._small = rows.repartition(tasks, "site_id").groupBy("site_id").agg(values).persist()
+        self._caches = ExitStack()
+        self._caches.callback(self._small.unpersist)
 
     def __enter__(self) -> SiteExamples:
         return self
 
     def __exit__(self, *_) -> None:
-        self._small.unpersist()
+        self._caches.close()
 
     def fit(self, start: Network, rule: StepRule) -> DataFrame:
         """Per site: ``n``, ``start_loss``, ``final_loss`` and the ``weights`` that ``rule`` reaches."""
         task = partial(_fit_small_sites, share_networks(self._spark, [start]), rule)
-        large = (self._fit_large_sites(wave, start, rule) for wave in self._waves)
+        large = (self._fit_large_sites(data, dict.fromkeys(data.group_rows, start), rule) for data in self._large)
         return reduce(DataFrame.unionByName, large, self._small.mapInArrow(task, _FIT_COLUMNS))
 
+    def fit_each(self, models: DataFrame, rule: StepRule) -> DataFrame:
+        """The same for the sites that have a row in ``models``, each from that flat model of its own.
+
+        The models may differ in their hidden layers, but none may have more weights than ``shape``.
+        """
+        ship_package(self._spark)
+        models = models.select("site_id", "topology", "weights")
+        fits = self._small.join(models, "site_id").mapInArrow(partial(_continue_small_sites, rule), _FIT_COLUMNS)
+        for data in self._large:
+            own = models.filter(F.col("site_id").isin(*data.group_rows)).toArrow().columns
+            starts = {site.as_py(): Network(widths.as_py(), weights.values) for site, widths, weights in zip(*own)}
+            fits = fits.unionByName(self._fit_large_sites(data, starts, rule))
+        return fits
+
+    @cached_property
+    def _large(self) -> list[TrainingSet]:
+        """The waves, validated and packed once for all fits."""
+        return [self._caches.enter_context(TrainingSet(wave, group=F.col("site_id"))) for wave in self._waves]
+
     def _divide_into_waves(self, rows: DataFrame, large: DataFrame, count: int, wave_size: int) -> list[DataFrame]:
         """Store the large sites' rows by wave, salted into pieces of about the size of a small site.
 
@@ -103,11 +126,9 @@ class SiteExamples:
         stored = self._spark.read.schema(placed.schema).parquet(path)
         return [stored.filter(F.col("wave") == wave) for wave in range(waves)]
 
-    def _fit_large_sites(self, wave: DataFrame, start: Network, rule: StepRule) -> DataFrame:
-        with TrainingSet(wave, group=F.col("site_id")) as data:
-            sites = list(data.group_rows)
-            fits = data.fit_together([rule(start) for _ in sites], [[site] for site in sites])
-        return checkpointed(report_table(self._spark, map(_fit_row, sites, fits), _FIT_COLUMNS))
+    def _fit_large_sites(self, data: TrainingSet, starts: Mapping[int, Network], rule: StepRule) -> DataFrame:
+        fits = data.fit_together([rule(start) for start in starts.values()], [[site] for site in starts])
+        return checkpointed(report_table(self._spark, map(_fit_row, starts, fits), _FIT_COLUMNS))
 
 
 def fit_sites(examples: DataFrame, start: Network, rule: StepRule, **layout: int) -> DataFrame:
@@ -139,18 +160,32 @@ def average_site_models(
 
 
 def _fit_small_sites(shared: Broadcast, rule: StepRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pad each site to the next power of two of its rows, and train sites of equal height as one stack."""
     start: Network = shared.value[0]
     for batch in batches:
-        counts = lengths(batch["values"]).astype(np.int64) // (start.topology[0] + start.topology[-1])
-        heights = 2 ** np.ceil(np.log2(counts)).astype(int)
-        for height in np.unique(heights):
-            alike = np.flatnonzero(heights == height)
-            stack_size = math.ceil(_STACK_VALUES / (height * sum(start.topology) + start.weights.size))
-            for members in np.array_split(alike, math.ceil(len(alike) / stack_size)):
-                sites = batch.take(members)
-                fit = _fit_stack(start, rule, sites["values"].flatten().to_numpy(), counts[members], height)
-                yield pa.record_batch({**_fit_row(sites["site_id"], fit), "weights": to_vectors(fit.network.weights)})
+        starts = start.with_weights(np.broadcast_to(start.weights, (batch.num_rows, start.weights.size)))
+        yield from _fit_in_stacks(starts, rule, batch)
+
+
+def _continue_small_sites(rule: StepRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shapes = pc.binary_join(batch["topology"].cast(pa.list_(pa.string())), ",")
+        for sites in (batch.filter(pc.equal(shapes, shape)) for shape in shapes.unique()):
+            topology = sites["topology"][0].as_py()
+            starts = Network(topology, to_matrix(sites["weights"], count_parameters(topology)))
+            yield from _fit_in_stacks(starts, rule, sites)
+
+
+def _fit_in_stacks(starts: Network, rule: StepRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Pad each site to the next power of two of its rows, and train sites of equal height as one stack."""
+    counts = lengths(batch["values"]).astype(np.int64) // (starts.topology[0] + starts.topology[-1])
+    heights = 2 ** np.ceil(np.log2(counts)).astype(int)
+    for height in np.unique(heights):
+        alike = np.flatnonzero(heights == height)
+        stack_size = math.ceil(_STACK_VALUES / (height * sum(starts.topology) + starts.weights.shape[1]))
+        for members in np.array_split(alike, math.ceil(len(alike) / stack_size)):
+            sites, stack = batch.take(members), starts.with_weights(np.ascontiguousarray(starts.weights[members]))
+            fit = _fit_stack(stack, rule, sites["values"].flatten().to_numpy(), counts[members], height)
+            yield pa.record_batch({**_fit_row(sites["site_id"], fit), "weights": to_vectors(fit.network.weights)})
 
 
 def _fit_stack(start: Network, rule: StepRule, values: np.ndarray, counts: np.ndarray, height: int) -> Fit:
@@ -161,7 +196,7 @@ def _fit_stack(start: Network, rule: StepRule, values: np.ndarray, counts: np.nd
     given, wanted = np.split(examples, [input_width], axis=2)
     mean_input = input_sums(given) / counts[:, None]
 
-    search = rule(start.with_weights(np.tile(start.weights, (len(counts), 1))))
+    search = rule(start)
     stack, needed = next(search)
     while True:
         members = np.flatnonzero(np.broadcast_to(needed, counts.shape))

@@ -13,7 +13,7 @@ from layerloom.training.fitting import train
 from layerloom.training.optimizers import constant_steps, lbfgs
 from layerloom.training.resumable import train_in_stages
 from layerloom.training.selection import try_folds, validation_curve
-from layerloom.training.sites import average_site_models, fit_sites
+from layerloom.training.sites import SiteExamples, average_site_models, fit_sites
 from tests import brute_force
 
 EXAMPLE = "features array<double>, target array<double>"
@@ -161,6 +161,21 @@ def test_sites_train_alike_inside_a_task_and_across_the_cluster(spark, rows, lay
         assert model.final_loss == pytest.approx(brute_force.loss(START.topology, model.weights, own))
 
 
+def test_sites_continue_their_own_models_by_lbfgs_alike_on_both_paths(spark, rows):
+    sites = brute_force.grouped(rows, lambda row: row["site_id"])
+    starts = {site: Network.random([2, 2 + at % 2, 1], at) for at, site in enumerate(list(sites)[:-1])}
+    models = [(site, list(start.topology), start.weights.tolist()) for site, start in starts.items()]
+    models = spark.createDataFrame(models, "site_id bigint, topology array<int>, weights array<double>")
+    found = []
+    for layout in ({}, {"max_site_values": 3}):
+        with SiteExamples(spark.createDataFrame(rows), START, **layout) as examples:
+            found.append(sorted(examples.fit_each(models, partial(lbfgs, max_iterations=4)).collect()))
+    for (site, start), in_a_task, across in zip(starts.items(), *found, strict=True):
+        assert in_a_task.start_loss == pytest.approx(brute_force.loss(start.topology, start.weights, sites[site]))
+        assert in_a_task.final_loss < in_a_task.start_loss
+        assert across.weights == pytest.approx(in_a_task.weights, abs=1e-6)
+
+
 def test_averaging_after_one_step_is_a_full_batch_step_also_with_a_large_site(spark, rows):
     *_, (network, loss) = average_site_models(spark.createDataFrame(rows), START, 1, 1, 2.0, max_site_values=120)
     assert network.weights == pytest.approx(brute_force.descended(START.topology, START.weights, rows, 1, 2.0))
