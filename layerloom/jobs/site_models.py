@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from layerloom.operators.joins import as_of_join
-from layerloom.operators.scoring import predict_with_own_model
+from layerloom.batches import to_matrix, to_vectors
+from layerloom.network import Network
+from layerloom.operators.joins import Timeline, latest_per_key, map_as_of
 from layerloom.operators.weights import roll
-from layerloom.sources.folders import checkpointed
+from layerloom.sources.folders import checkpointed, refuse_existing
 from layerloom.sources.keyed_table import KeyedTable
+from layerloom.sources.tables import write_and_read
+from layerloom.training.optimizers import StepRule, constant_steps, lbfgs
+from layerloom.training.sites import SiteExamples
+
+# A candidate has to beat the model in use by more than rounding could.
+PROMOTION_MARGIN = 1e-9
 
+_BY_SITE_AND_TIME = Timeline("site_id", "example_id", "recorded_at", "model_id", "saved_at")
 _CURRENT_COLUMNS = "site_id bigint, model_id bigint, saved_at timestamp, topology array<int>, weights array<double>"
 
 
@@ -27,18 +41,64 @@ def publish(versions: DataFrame, weights: DataFrame, path: str) -> None:
 def score_as_of(examples: DataFrame, versions: DataFrame, weights: DataFrame, input_width: int) -> DataFrame:
     """Add ``model_id`` and ``prediction`` from the site's model that was current at ``recorded_at``.
 
-    Both are null without such a model. The models grow with the sites, so they are joined, not broadcast.
+    Both are null without such a model. The models grow with the sites, so they are shuffled with the examples.
     """
     fitting = versions.filter(F.get("topology", 0) == input_width)
     models = checkpointed(roll(fitting, weights, ["model_id"]))
-    matched = as_of_join(
-        examples,
-        models,
-        "site_id",
-        event_id="example_id",
-        event_time="recorded_at",
-        version_id="model_id",
-        version_time="saved_at",
+    added = StructType([models.schema["model_id"], *StructType.fromDDL("prediction array<double>")])
+    return map_as_of(examples, models, _BY_SITE_AND_TIME, _score_runs, added, F.size("weights"))
+
+
+def retrain_and_promote(
+    train: DataFrame,
+    test: DataFrame,
+    versions: DataFrame,
+    weights: DataFrame,
+    path: str,
+    widths: tuple[int, int],
+    rule: StepRule = lbfgs,
+) -> DataFrame:
+    """Train each site's current model further, and publish the result only where it errs less on the test rows.
+
+    The current model is the site's latest complete version with these input and output ``widths``. Every such
+    site's published model, be it the candidate or the old one, goes to the new folder ``path`` as a flat
+    model. The report has a row per site, with ``published_weights`` as they were read back.
+    """
+    refuse_existing(train.sparkSession, path)
+    fitting = versions.filter((F.get("topology", 0) == widths[0]) & (F.get(F.reverse("topology"), 0) == widths[1]))
+    current = checkpointed(latest_per_key(roll(fitting, weights, ["model_id"]), ["site_id"], ["saved_at", "model_id"]))
+    (largest,) = current.agg(F.max_by("topology", F.size("weights"))).first()
+    shape = Network.random(largest or widths, seed=0)
+
+    with SiteExamples(train, shape) as sites:
+        trained = sites.fit_each(current, rule).selectExpr("site_id", "n AS train_rows", "weights AS trained")
+        both = current.join(trained, "site_id", "left").withColumn("candidate", F.coalesce("trained", "weights"))
+        both = checkpointed(both.drop("trained"))
+    with SiteExamples(test, shape) as sites:
+        measure = partial(sites.fit_each, rule=partial(constant_steps, steps=0, step_size=0.0))
+        before = measure(both).selectExpr("site_id", "n AS test_rows", "2 * start_loss AS current_error")
+        after = measure(both.withColumn("weights", F.col("candidate")))
+        errors = before.join(after.selectExpr("site_id", "2 * start_loss AS candidate_error"), "site_id")
+        better = F.col("current_error") - F.col("candidate_error") > PROMOTION_MARGIN
+        report = checkpointed(both.join(errors, "site_id", "left").withColumn("promoted", better.eqNullSafe(True)))
+
+    chosen = report.selectExpr("site_id", "topology", "if(promoted, candidate, weights) AS weights")
+    published = write_and_read(chosen, path).selectExpr("site_id", "weights AS published_weights")
+    return report.fillna(0, ["train_rows", "test_rows"]).join(published, "site_id").selectExpr(
+        *("site_id", "model_id", "topology", "train_rows", "test_rows", "candidate AS candidate_weights"),
+        *("current_error", "candidate_error", "promoted", "published_weights"),
     )
-    equipped = matched.join(models.select("model_id", "topology", "weights"), "model_id", "left")
-    return predict_with_own_model(equipped).select(*matched.columns, "prediction")
+
+
+def _score_runs(examples: pa.StructArray, models: pa.StructArray, current: pa.Array) -> list[pa.Array]:
+    """Examples come in order of site and time, so those of one model follow each other and are scored together."""
+    places, features, predictions = current.fill_null(-1).to_numpy(), examples.field("features"), []
+    topologies, weights = models.field("topology"), models.field("weights")
+    starts = np.flatnonzero(np.diff(places, prepend=-2))
+    for start, stop, place in zip(starts, [*starts[1:], len(places)], places[starts]):
+        if place < 0:
+            predictions.append(pa.nulls(stop - start, pa.list_(pa.float64())))
+        else:
+            network = Network(topologies[place].as_py(), weights[place].values)
+            predictions.append(to_vectors(network.outputs(to_matrix(features[start:stop], network.topology[0]))))
+    return [pc.struct_field(models, "model_id").take(current), pa.concat_arrays(predictions)]

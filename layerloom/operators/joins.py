@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from layerloom.session import ship_package
 from layerloom.sources.folders import checkpointed
 
 # The most 8-byte keys that are broadcast; more than that go through a shuffle join.
 MAX_BROADCAST_KEYS = 5_000_000
 
+_ORDER = ("key", "at", "is_event", "id")
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is largest in the ``order`` columns.
@@ -33,54 +41,91 @@ def rows_with_keys(frame: DataFrame, keys: DataFrame) -> DataFrame:
     return frame.join(broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
 
 
-def as_of_join(
+def narrowed_if_cheap(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, leave out the rows whose key is not among ``keys``, if those are few enough to broadcast.
+
+    Doing so by a shuffle would leave the frame partitioned by key, and the join could then not split a hot one.
+    """
+    few = keys.count() <= MAX_BROADCAST_KEYS
+    return frame.join(F.broadcast(keys), keys.columns, "left_semi") if few else frame
+
+
+class Timeline(NamedTuple):
+    """The columns by which events and versions are matched. The larger id wins among versions of one time."""
+
+    key: str
+    event_id: str
+    event_time: str
+    version_id: str
+    version_time: str
+
+
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, **columns: str) -> DataFrame:
+    """Give each event the ``version_id`` of its key's latest version at or before its time. See ``Timeline``.
+
+    The id is null without such a version, key or time.
+    """
+    on = Timeline(key, **columns)
+    return map_as_of(
+        events,
+        versions.select(key, on.version_time, on.version_id),
+        on,
+        lambda _, known, current: [pc.struct_field(known, on.version_id).take(current)],
+        versions.select(on.version_id).schema,
+    )
+
+
+def map_as_of(
     events: DataFrame,
     versions: DataFrame,
-    key: str,
-    *,
-    event_id: str,
-    event_time: str,
-    version_id: str,
-    version_time: str,
+    on: Timeline,
+    compute: Callable[[pa.StructArray, pa.StructArray, pa.Array], list[pa.Array]],
+    added: StructType,
+    version_values: Column | None = None,
 ) -> DataFrame:
-    """Give each event the ``version_id`` of its key's latest version at or before its time.
+    """Add columns to each event that are computed from it and from the version that was current for it.
 
-    The larger id wins among versions of one time. The id is null without such a version, key or time.
+    ``compute(events, versions, current)`` gets a batch of events, whole rows of ``versions``, and per event the
+    place of its own among those, or null. So a version travels once, however many events it serves.
 
-    Both sides are laid on one timeline, which is cut into equal slices by range, so a hot key spreads
-    over many tasks and no event meets more than one version. Each slice is scanned on its own, and the
-    version current at its start is carried in from the slices before it.
+    Both sides are laid on one timeline, which is cut into equal slices by range. That is the only shuffle of
+    the events, and it spreads a hot key over many tasks. Each slice is scanned in place, and the last version
+    before it is carried in: by broadcast if the ``version_values`` of those add up to few, else by a shuffle.
     """
-    marks = versions.dropna(subset=[key, version_time]).select(
-        F.col(key).alias("key"), F.col(version_time).alias("at"), F.lit(False).alias("is_event"), version_id
-    )
-    happenings = events.select(
-        F.col(key).alias("key"),
-        F.col(event_time).alias("at"),
-        F.lit(True).alias("is_event"),
-        F.col(event_id).alias("id"),
-        F.struct(*events.columns).alias("event"),
-    )
-    timeline = marks.withColumn("id", F.col(version_id)).unionByName(happenings, allowMissingColumns=True)
+    ship_package(events.sparkSession)
+    marks = versions.dropna(subset=[on.key, on.version_time])
+    marks = marks.select(on.key, on.version_time, F.lit(False), on.version_id, F.struct("*")).toDF(*_ORDER, "version")
+    happenings = events.select(on.key, on.event_time, F.lit(True), on.event_id, F.struct("*")).toDF(*_ORDER, "event")
+    timeline = marks.unionByName(happenings, allowMissingColumns=True).repartitionByRange(*_ORDER)
+    place = {"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
     # Slice borders come from a sample. The checkpoint makes both readers below see the same ones.
-    sliced = checkpointed(
-        timeline.repartitionByRange("key", "at", "is_event", "id").withColumn("slice", F.spark_partition_id())
-    )
-
-    version = F.when(~F.col("is_event"), F.struct("at", version_id))
-    earlier_slices = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first key can reach back into earlier slices: at most one row per slice is left.
-    carried = (
-        sliced.groupBy("key", "slice")
-        .agg(F.max(version).alias("last"))
-        .select("key", "slice", F.max("last").over(earlier_slices)[version_id].alias("carried"))
-        .dropna()
-    )
-    so_far = Window.partitionBy("key", "slice").orderBy("at", "is_event", "id")
-    current = F.last(version_id, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        sliced.join(F.broadcast(carried), ["key", "slice"], "left")
-        .withColumn(version_id, F.coalesce(current, "carried"))
-        .filter("is_event")
-        .select("event.*", version_id)
-    )
+    sliced = checkpointed(timeline.sortWithinPartitions(*_ORDER).withColumns(place))
+
+    mark = F.when(~F.col("is_event"), F.struct("key", "at", "id"))
+    slices = sliced.groupBy("slice").agg(F.min("row").alias("row"), F.max(mark).alias("last"))
+    earlier = F.max("last").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    carried = slices.select("row", earlier.alias("mark")).join(marks.withColumn("mark", mark), "mark")
+    carried = checkpointed(carried.select("row", "version").dropDuplicates(["row"]))
+    size = F.lit(1) if version_values is None else version_values
+    values = carried.select("version.*").agg(F.sum(size)).first()[0] or 0
+    scanned = sliced.join(broadcast_if_few(carried.toDF("row", "carried"), values), "row", "left")
+    if values > MAX_BROADCAST_KEYS:
+        scanned = scanned.repartition("slice").sortWithinPartitions("row")
+    schema = StructType(events.schema.fields + added.fields).toNullable()
+    task = partial(_scan_timeline, on.key, compute, schema.names)
+    return scanned.select("key", "event", "version", "carried").mapInArrow(task, schema)
+
+
+def _scan_timeline(
+    key: str, compute: Callable, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    known = None
+    for batch in batches:
+        arriving = pc.coalesce(batch["version"], batch["carried"])
+        before = pa.nulls(1, arriving.type) if known is None else known[-1:]
+        known = pa.concat_arrays([before, arriving.drop_null()])
+        latest = pc.cumulative_sum(arriving.is_valid().cast(pa.int64()))
+        current = pc.if_else(pc.equal(pc.struct_field(known, key).take(latest), batch["key"]), latest, None)
+        if len(events := batch["event"].drop_null()):
+            found = compute(events, known, current.filter(batch["event"].is_valid()))
+            yield pa.record_batch([*events.flatten(), *found], names)

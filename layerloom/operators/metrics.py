@@ -7,14 +7,17 @@ share is one minus the *accuracy*. Rows are always aggregated before they are ra
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerloom.functions import vectors as V
 from layerloom.functions.draws import poisson_count, uniform_draw
 from layerloom.operators.examples import DIGIT_CLASSES
+from layerloom.session import ship_package
 from layerloom.sources.folders import checkpointed
 
 
@@ -91,31 +94,30 @@ def top_k_hits(scored: DataFrame, by: Sequence[str] = (), classes: int = DIGIT_C
 def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact one-against-rest area under the ROC curve per group and ``class_no``; ties count one half.
 
-    Equal scores are merged first. The sorted scores are then cut into range slices, so that no task
-    scans a whole curve: a positive beats the lower negatives of its slice and all of the earlier slices.
+    Equal scores are merged first. The sorted scores are then cut into range slices, each of which is scanned
+    in place, so that no task sees a whole curve: a positive beats the lower negatives of its slice and all of
+    the earlier slices.
     """
+    ship_package(scored.sparkSession)
     curve = [*by, "class_no"]
     positive = F.col("label") == F.col("class_no")
     positives, negatives = F.col("positives"), F.col("negatives")
-    totals = F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives"), F.sum("wins").alias("wins")
-
-    def lower_negatives(window) -> Column:
-        return (F.sum(negatives).over(window.rowsBetween(Window.unboundedPreceding, 0)) - negatives).cast("double")
-
     points = (
         scored.select(*by, "label", F.posexplode("prediction").alias("class_no", "score"))
         .groupBy(*curve, "score")
         .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
+        .repartitionByRange(*curve, "score")
+        .sortWithinPartitions(*curve, "score")
+        .select(*curve, positives, negatives, (positives * (negatives / 2)).alias("wins"))
     )
-    within_slice = lower_negatives(Window.partitionBy(*curve, "slice").orderBy("score"))
-    slices = (
-        points.repartitionByRange(*curve, "score")
-        .withColumn("slice", F.spark_partition_id())
-        .withColumn("wins", positives * (within_slice + negatives / 2))
-        .groupBy(*curve, "slice")
-        .agg(*totals)
-    )
-    in_earlier_slices = lower_negatives(Window.partitionBy(*curve).orderBy("slice"))
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if stretches := [_merged_stretches(batch, curve) for batch in batches]:
+            yield _merged_stretches(pa.concat_batches(stretches), curve)
+
+    slices = points.mapInArrow(scan, points.schema.toNullable()).withColumn("slice", F.spark_partition_id())
+    in_earlier_slices = (F.sum(negatives).over(Window.partitionBy(*curve).orderBy("slice")) - negatives).cast("double")
+    totals = (F.sum(name).alias(name) for name in ("positives", "negatives", "wins"))
     curves = slices.withColumn("wins", F.col("wins") + positives * in_earlier_slices).groupBy(*curve).agg(*totals)
     auc = F.try_divide("wins", positives.cast("double") * negatives)
     return curves.select(*curve, positives, negatives, auc.alias("auc"))
@@ -222,3 +224,15 @@ def _rows_where(condition) -> Column:
 
 def _each_class(classes: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(classes - 1)))
+
+
+def _merged_stretches(stretches: pa.RecordBatch, curve: list[str]) -> pa.RecordBatch:
+    """Merge the consecutive stretches of each curve into one, whose ``wins`` include those between them."""
+    numbered = pa.table(stretches.select(curve)).append_column("_row", pa.array(np.arange(stretches.num_rows)))
+    starts = np.sort(numbered.group_by(curve, use_threads=False).aggregate([("_row", "min")])["_row_min"])
+    positives, negatives, wins = (stretches[name].to_numpy() for name in ("positives", "negatives", "wins"))
+    lower = np.cumsum(negatives) - negatives
+    lower -= np.repeat(lower[starts], np.diff(starts, append=len(lower)))
+    wins = wins + positives * lower.astype(float)
+    sums = (np.add.reduceat(values, starts) for values in (positives, negatives, wins))
+    return pa.record_batch([*stretches.select(curve).take(starts).columns, *sums], stretches.schema.names)

@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerloom.jobs.site_models import retrain_and_promote
 from layerloom.network import Network
-from layerloom.plans.inputs import SEED, saved_network, task_examples, train_rows
-from layerloom.sources.folders import work_folder
+from layerloom.plans.inputs import SEED, TASK_WIDTHS, held_out_rows, saved_network, task_examples, train_rows
+from layerloom.sources.folders import output_folder
 from layerloom.sources.models import save_weight_tables
-from layerloom.sources.tables import report_table
+from layerloom.sources.tables import read_table, report_table
 from layerloom.training.optimizers import constant_steps, lbfgs
 from layerloom.training.sites import average_site_models, fit_sites
 
@@ -18,7 +19,7 @@ from layerloom.training.sites import average_site_models, fit_sites
 def train_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """A network with 4 hidden nodes per site, trained from scratch and stored as a weight table."""
     models = fit_sites(_gauge_examples(spark, data_dir), Network.random([4, 4, 1], SEED), lbfgs)
-    save_weight_tables(models, ["site_id"], work_folder(spark, "site-models"))
+    save_weight_tables(models, ["site_id"], output_folder(spark, "site-models"))
     return models.selectExpr("site_id", "n AS train_rows", "weights", "final_loss AS train_loss")
 
 
@@ -26,7 +27,7 @@ def fine_tune_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base gauge model after 20 steps of size 2 on each site's rows, stored as a weight table."""
     rule = partial(constant_steps, steps=20, step_size=2.0)
     models = fit_sites(_gauge_examples(spark, data_dir), saved_network(spark, data_dir, "gauge_base"), rule)
-    save_weight_tables(models, ["site_id"], work_folder(spark, "site-models"))
+    save_weight_tables(models, ["site_id"], output_folder(spark, "site-models"))
     return models.drop("topology")
 
 
@@ -38,5 +39,12 @@ def model_averaging_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_table(spark, rows, "round_no int, weights array<double>, loss double")
 
 
+def retrain_and_promote_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's current model trained further, tested against itself, and published where it has improved."""
+    examples, path = task_examples(spark, data_dir, "gauge"), output_folder(spark, "published-site-models")
+    saved = read_table(spark, data_dir, "site_models"), read_table(spark, data_dir, "site_weights")
+    return retrain_and_promote(train_rows(examples), held_out_rows(examples), *saved, path, TASK_WIDTHS["gauge"])
+
+
 def _gauge_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_rows(task_examples(spark, data_dir, "gauge"))

@@ -61,3 +61,12 @@ def test_logged_predictions_are_judged_without_reading_pixels(plan_of):
 
 def test_top_rows_are_chosen_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("worst_examples_per_class")[1])
+
+
+def test_site_models_are_not_joined_to_each_example(plan_of):
+    tree, details = plan_of("score_with_site_models")
+    assert not re.search(r"(?<!Broadcast)Exchange", tree) and not re.search(r"keys \[.*model_id", details)
+
+
+def test_range_slices_of_scores_are_scanned_in_place(plan_of):
+    assert not re.search(r"hashpartitioning\(.*slice", plan_of("per_class_auc")[1])
