@@ -1,7 +1,7 @@
 """The jobs on digit text files: train and test, score, evaluate, validate and ingest.
 
-Each takes its lines as text folders or as a table of lines. Bad lines are skipped and accounted for;
-with ``strict`` the first one fails the job instead, before anything is written.
+Each takes its lines as text folders or as a table of lines, and reads and judges every line once. Bad lines
+are skipped and accounted for; with ``strict`` one fails the job instead, before any output is written.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerloom.network import Network
+from layerloom.operators.examples import GOOD
 from layerloom.operators.metrics import error_summary
 from layerloom.operators.scoring import classify, with_squared_error
 from layerloom.sources.digit_lines import DIGITS, PIXEL_TEXT, LineFormat, scaled_pixels
@@ -22,17 +23,25 @@ from layerloom.sources.models import load_network, save_network
 from layerloom.sources.pair_lines import write_pairs
 from layerloom.sources.tables import report_table, write_and_read
 from layerloom.sources.text import Lines, load_lines
-from layerloom.training.fitting import train
+from layerloom.training.fitting import measure, train
 from layerloom.training.optimizers import DEFAULT_ITERATIONS, DEFAULT_TOLERANCE, Fit
 
 # The digit network has one hidden layer of 100 nodes.
 DIGIT_HIDDEN = (100,)
 
-_INGESTED_COLUMNS = "line_id bigint, label int, features array<double>, target array<double>, folder string"
+_INGESTED_COLUMNS = (
+    "line_id bigint, file_name string, label int, features array<double>, target array<double>, line string, "
+    "reason string, status string, folder string"
+)
 _SUMMARY_COLUMNS = (
     "train_rows bigint, test_rows bigint, bad_lines bigint, iterations int, train_loss double, error_rate double, "
     "train_seconds bigint"
 )
+_CONTINUED_COLUMNS = (
+    "topology array<int>, train_rows bigint, test_rows bigint, bad_lines bigint, start_loss double, "
+    "start_error_rate double, iterations int, weights array<double>, train_loss double, error_rate double"
+)
+_BAD = "bad"
 
 
 class BadLine(ValueError):
@@ -40,20 +49,39 @@ class BadLine(ValueError):
 
 
 @dataclass(frozen=True)
-class DigitRun:
-    """What ``train_and_test`` found. ``error_rate`` is the mean test row error; ``None`` without test rows."""
+class Scoring:
+    """The good lines with their predictions, the bad ones with their ``reason``, and the folder that holds those."""
+
+    predictions: DataFrame
+    quarantined: DataFrame
+    quarantine: str
+
+
+@dataclass(frozen=True)
+class DigitRun(Scoring):
+    """What ``train_and_test`` found. Error rates are mean test row errors, and ``None`` without test rows.
+
+    ``start_error_rate`` is that of the saved model from which the run began, if it began from one.
+    """
 
     fit: Fit
     train_seconds: int
     test_rows: int
     error_rate: float | None
     accuracy: float | None
-    predictions: DataFrame
-    quarantined: DataFrame
+    start_error_rate: float | None
 
     def summary(self) -> DataFrame:
+        """One row with the counts, the training time and the test error."""
+        return self._report(_SUMMARY_COLUMNS)
+
+    def progress(self) -> DataFrame:
+        """One row with the counts, the new weights, and loss and test error before and after."""
+        return self._report(_CONTINUED_COLUMNS)
+
+    def _report(self, columns: str) -> DataFrame:
         row = {**self.fit.report(), **vars(self), "bad_lines": self.quarantined.count()}
-        return report_table(self.predictions.sparkSession, [row], _SUMMARY_COLUMNS)
+        return report_table(self.predictions.sparkSession, [row], columns)
 
 
 def train_and_test(
@@ -62,6 +90,8 @@ def train_and_test(
     test_lines: Lines,
     output: str | None = None,
     *,
+    start_model: str | None = None,
+    start_model_name: str | None = None,
     model_path: str | None = None,
     quarantine: str | None = None,
     strict: bool = False,
@@ -71,30 +101,33 @@ def train_and_test(
     seed: int | None = None,
     line_format: LineFormat = DIGITS,
 ) -> DigitRun:
-    """Train a network from random weights and score the test lines with it.
+    """Train a network, from random weights or on from the saved ``start_model``, and score the test lines with it.
 
-    If given, ``output`` gets the prediction and target pairs as text and ``model_path`` the network.
-    The training time includes reading and parsing the training lines.
+    If given, ``output`` gets the prediction and target pairs as text and ``model_path`` the network, which
+    can start a further run. The training time includes reading and parsing the lines.
     """
     refuse_existing(spark, output, model_path, quarantine)
-    train_lines, test_lines = load_lines(spark, train_lines), load_lines(spark, test_lines)
-    all_lines = train_lines.unionByName(test_lines)
-    if strict:
-        _fail_on_bad_line(all_lines, line_format)
-    quarantined = _set_aside(line_format.bad_lines(all_lines), quarantine)
-
+    start = load_network(spark, start_model, start_model_name) if start_model else None
     began = time.monotonic()
-    examples = line_format.good_lines(train_lines)
-    fit = train(examples, hidden, seed=seed, max_iterations=max_iterations, tolerance=tolerance, inputs=PIXEL_TEXT)
+    lines = load_lines(spark, train_lines)
+    both = lines.withColumn("use", F.lit("train")).unionByName(load_lines(spark, test_lines), True)
+    parsed = line_format.parse(both).withColumn("use", _status(F.coalesce("use", F.lit("test"))))
+    parsed = _stored_by(parsed, "use", work_folder(spark, "parsed-lines"))
+    for_training, for_testing, bad = (parsed.filter(F.col("use") == use).drop("use") for use in ("train", "test", _BAD))
+    set_aside = _set_aside(bad.select(*lines.columns, "reason"), quarantine, strict)
+
+    options = {"start": start, "seed": seed, "max_iterations": max_iterations, "tolerance": tolerance}
+    fit = train(for_training, hidden, inputs=PIXEL_TEXT, **options)
     seconds = int(time.monotonic() - began)
     if model_path:
         save_network(spark, fit.network, model_path)
 
-    predictions = _good_rows(checkpointed(score_each_line(test_lines, fit.network, line_format)))
+    predictions = _good_rows(checkpointed(_scored(for_testing, fit.network, line_format)))
     if output:
         write_pairs(predictions, output)
     errors = error_summary(predictions).first()
-    return DigitRun(fit, seconds, errors.n, errors.error_rate, errors.accuracy, predictions, quarantined)
+    before = measure(for_testing, [start], PIXEL_TEXT).means[0] if start else None
+    return DigitRun(predictions, *set_aside, fit, seconds, errors.n, errors.error_rate, errors.accuracy, before)
 
 
 def score(
@@ -107,22 +140,29 @@ def score(
     quarantine: str | None = None,
     strict: bool = False,
     line_format: LineFormat = DIGITS,
-) -> DataFrame:
-    """Score the good lines with a saved model, write the pairs as text to a new folder and return the rows."""
+) -> Scoring:
+    """Score the good lines with a saved model, into a new folder.
+
+    Labelled lines are written as text, in pairs of prediction and target. Unlabelled ones are written as a
+    Parquet table that has each line's scaled ``features`` beside its prediction.
+    """
     refuse_existing(spark, output, quarantine)
     network = load_network(spark, model_path, model_name)
     lines = load_lines(spark, lines)
-    if strict:
-        _fail_on_bad_line(lines, line_format)
     scored = checkpointed(score_each_line(lines, network, line_format))
-    _set_aside(scored.filter(F.isnotnull("reason")).select(*lines.columns, "reason"), quarantine)
+    set_aside = _set_aside(scored.filter(F.isnotnull("reason")).select(*lines.columns, "reason"), quarantine, strict)
+    if not line_format.labelled:
+        return Scoring(write_and_read(_good_rows(scored).drop("label", "target", "squared_error"), output), *set_aside)
     write_pairs(_good_rows(scored), output)
-    return _good_rows(scored)
+    return Scoring(_good_rows(scored), *set_aside)
 
 
 def score_each_line(lines: DataFrame, network: Network, line_format: LineFormat = DIGITS) -> DataFrame:
-    """A good line's prediction, class and error, or a bad ``line`` and its ``reason``, from one reading."""
-    return with_squared_error(classify(line_format.parse(lines), network, PIXEL_TEXT)).drop(PIXEL_TEXT.name)
+    """A good line's prediction, class and error, or a bad ``line`` and its ``reason``, from one reading.
+
+    An unlabelled line has no error, and keeps its ``features`` instead.
+    """
+    return _scored(line_format.parse(lines), network, line_format)
 
 
 def evaluate(
@@ -136,10 +176,9 @@ def evaluate(
 ) -> DataFrame:
     """A saved model's error rate and accuracy on each named text folder, empty ones too, from one pass."""
     network = load_network(spark, model_path, model_name)
-    lines = load_lines(spark, folders)
+    scored = score_each_line(load_lines(spark, folders), network, line_format)
     if strict:
-        _fail_on_bad_line(lines, line_format)
-    scored = score_each_line(lines, network, line_format)
+        _fail_on_bad_line(scored := checkpointed(scored))
     names = report_table(spark, [{"folder": name} for name in folders], "folder string")
     return (
         names.join(error_summary(scored, ["folder"]), "folder", "left")
@@ -162,45 +201,59 @@ def ingest(
     Both are published together as the next version under ``path``, so a rerun never doubles a row.
     Returns the stored examples.
     """
-    lines = load_lines(spark, lines)
+    parsed = line_format.parse(load_lines(spark, lines))
     if strict:
-        _fail_on_bad_line(lines, line_format)
+        _fail_on_bad_line(parsed := checkpointed(parsed))
     # Folder names are URL-encoded on disk, since not every file system accepts every letter.
-    examples = line_format.good_lines(lines).select(
-        "line_id", "label", scaled_pixels().alias("features"), "target", F.url_encode("folder").alias("folder")
-    )
+    columns = {"features": scaled_pixels(), "status": _status(F.lit(GOOD)), "folder": F.url_encode("folder")}
     with Versions(spark, path).writing() as version:
-        _set_aside(line_format.bad_lines(lines), f"{version}/quarantine")
-        examples.write.partitionBy("folder").parquet(f"{version}/examples")
+        parsed.withColumns(columns).drop(PIXEL_TEXT.name).write.partitionBy("status", "folder").parquet(version)
     return ingested_examples(spark, path)
 
 
 def ingested_examples(spark: SparkSession, path: str) -> DataFrame:
     """The examples of the latest finished ``ingest`` into ``path``."""
-    stored = spark.read.schema(_INGESTED_COLUMNS).parquet(f"{_latest_ingest(spark, path)}/examples")
-    folder = F.url_decode(F.coalesce("folder", F.lit(""))).alias("folder")
-    return stored.select("line_id", folder, "label", "features", "target")
+    return _ingested(spark, path, GOOD).select("line_id", "folder", "label", "features", "target")
 
 
 def ingested_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The bad lines of the latest finished ``ingest`` into ``path``, each with its ``reason``."""
-    return spark.read.parquet(f"{_latest_ingest(spark, path)}/quarantine")
+    return _ingested(spark, path, _BAD).select("line_id", "folder", "file_name", "line", "reason")
 
 
-def _latest_ingest(spark: SparkSession, path: str) -> str:
+def _ingested(spark: SparkSession, path: str, status: str) -> DataFrame:
     version = Versions(spark, path).latest()
     if version is None:
         raise FileNotFoundError(f"nothing has been ingested into {path}")
-    return version.path
+    stored = spark.read.schema(_INGESTED_COLUMNS).parquet(version.path).filter(F.col("status") == status)
+    return stored.withColumn("folder", F.url_decode(F.coalesce("folder", F.lit(""))))
 
 
-def _fail_on_bad_line(lines: DataFrame, line_format: LineFormat) -> None:
-    if bad := line_format.bad_lines(lines).drop("line").first():
+def _scored(parsed: DataFrame, network: Network, line_format: LineFormat) -> DataFrame:
+    scored = with_squared_error(classify(parsed, network, PIXEL_TEXT))
+    return (scored if line_format.labelled else scored.withColumn("features", scaled_pixels())).drop(PIXEL_TEXT.name)
+
+
+def _status(if_good: Column) -> Column:
+    return F.when(F.isnull("reason"), if_good).otherwise(_BAD)
+
+
+def _stored_by(frame: DataFrame, column: str, path: str) -> DataFrame:
+    frame.write.partitionBy(column).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _fail_on_bad_line(parsed: DataFrame) -> None:
+    place = [name for name in ("line_id", "folder", "file_name") if name in parsed.columns]
+    if bad := parsed.filter(F.isnotnull("reason")).select(*place, "reason").first():
         raise BadLine(f"bad line: {bad.asDict()}")
 
 
-def _set_aside(bad_lines: DataFrame, quarantine: str | None) -> DataFrame:
-    return write_and_read(bad_lines, quarantine or work_folder(bad_lines.sparkSession, "quarantine"))
+def _set_aside(bad_lines: DataFrame, quarantine: str | None, strict: bool) -> tuple[DataFrame, str]:
+    if strict:
+        _fail_on_bad_line(bad_lines)
+    path = quarantine or work_folder(bad_lines.sparkSession, "quarantine")
+    return write_and_read(bad_lines, path), path
 
 
 def _good_rows(scored: DataFrame) -> DataFrame:

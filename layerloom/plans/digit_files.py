@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from layerloom.jobs import digits
 from layerloom.ml import DigitLineParser, NetworkEstimator, RowErrorEvaluator
 from layerloom.plans.inputs import SEED, held_out_rows, models_path, train_rows
-from layerloom.sources.folders import work_folder
+from layerloom.sources.folders import output_folder, work_folder
 from layerloom.sources.tables import read_table, report_table
 from layerloom.sources.text import export_folders
 
@@ -24,14 +24,21 @@ def digit_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_train_and_save_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digit job with an output folder: every good test line with its prediction and error."""
     lines = read_table(spark, data_dir, "digit_lines")
-    output = work_folder(spark, "digit-output")
+    output = output_folder(spark, "digit-output")
     run = digits.train_and_test(spark, train_rows(lines), held_out_rows(lines), output, seed=SEED)
     return run.predictions.select("line_id", "label", "target", "prediction", "squared_error")
 
 
+def digit_continue_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digit job on from the deep digit model: loss and test error before and after. The new version is saved."""
+    folders, path = _text_folders(spark, data_dir), output_folder(spark, "digits_deep_continued")
+    models = {"start_model": models_path(data_dir), "start_model_name": "digits_deep", "model_path": path}
+    return digits.train_and_test(spark, folders["train"], folders["test"], **models).progress()
+
+
 def digit_train_with_ml_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digit job as ML stages that are fitted, saved and loaded again: training loss and test error."""
-    lines, path = read_table(spark, data_dir, "digit_lines"), work_folder(spark, "digit-stages")
+    lines, path = read_table(spark, data_dir, "digit_lines"), output_folder(spark, "digit-stages")
     stages = [DigitLineParser(handleInvalid="skip"), NetworkEstimator(hiddenLayers=digits.DIGIT_HIDDEN, seed=SEED)]
     fitted = Pipeline(stages=stages).fit(train_rows(lines))
     fitted.save(path)
@@ -42,13 +49,13 @@ def digit_train_with_ml_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_digit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines as a stored table of scaled features and one-hot targets; the rest is quarantined."""
-    return digits.ingest(spark, read_table(spark, data_dir, "digit_lines"), work_folder(spark, "digit-examples"))
+    return digits.ingest(spark, read_table(spark, data_dir, "digit_lines"), output_folder(spark, "digit-examples"))
 
 
 def score_digit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good line scored by the main digit model, with the pairs also written as text."""
-    lines, output = read_table(spark, data_dir, "digit_lines"), work_folder(spark, "digit-output")
-    scored = digits.score(spark, models_path(data_dir), lines, output, model_name="digits_main")
+    lines, output = read_table(spark, data_dir, "digit_lines"), output_folder(spark, "digit-output")
+    scored = digits.score(spark, models_path(data_dir), lines, output, model_name="digits_main").predictions
     return scored.select("line_id", "folder", "target", "prediction", "predicted_class", "squared_error")
 
 

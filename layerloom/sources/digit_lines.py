@@ -21,10 +21,14 @@ PIXEL_TEXT = VectorColumn("pixel_text", MAX_GREY)
 
 @dataclass(frozen=True)
 class LineFormat:
-    """Judges and parses the ``line`` column of a batch or streaming frame."""
+    """Judges and parses the ``line`` column of a batch or streaming frame.
+
+    Lines that are not ``labelled`` end after their grey values, and have a null label and target.
+    """
 
     pixels: int = DIGIT_PIXELS
     classes: int = DIGIT_CLASSES
+    labelled: bool = True
 
     def verdict(self) -> Column:
         """A line's first fault (empty, width, pixel or label), or else good. Trailing tabs do not matter.
@@ -33,17 +37,18 @@ class LineFormat:
         names a class, without spaces. Lines of plain digits, by far the most, are settled without a split.
         """
         line = F.col("line")
-        plain = line.rlike(rf"\A(?:\d{{1,9}}+\t){{{self.pixels}}}+[0-{min(self.classes - 1, 9)}]\t*+\z")
+        field_end, digit = (r"\t", f"[0-{min(self.classes - 1, 9)}]") if self.labelled else (r"(?![^\t])\t?+", "")
+        plain = line.rlike(rf"\A(?:\d{{1,9}}+{field_end}){{{self.pixels}}}+{digit}\t*+\z")
         trimmed = F.rtrim(line, F.lit("\t"))
-        decimals = line.rlike(rf"\A(?: *+{DECIMAL} *+\t){{{self.pixels}}}+")
+        decimals = line.rlike(rf"\A(?: *+{DECIMAL} *+{field_end}){{{self.pixels}}}+")
         label = F.substring_index(trimmed, "\t", -1)
         names_class = label.rlike(r"\A[+-]?[0-9]+\z") & label.try_cast("int").between(0, self.classes - 1)
         return (
             F.when(plain, GOOD)
             .when(~holds(trimmed != ""), "empty")
-            .when(F.array_size(F.split(trimmed, "\t")) != self.pixels + 1, "width")
+            .when(F.array_size(F.split(trimmed, "\t")) != self.pixels + self.labelled, "width")
             .when(~(decimals & all_finite(_numbers(_leading_fields(self.pixels)))), "pixel")
-            .when(~holds(names_class), "label")
+            .when(~holds(names_class) & self.labelled, "label")
             .otherwise(GOOD)
         )
 
@@ -62,13 +67,9 @@ class LineFormat:
             keep = F.when(keep, True).otherwise(F.raise_error(F.format_string("bad line: %s", verdict)))
         return self._with_target(lines.filter(keep).withColumns(self._parts()).drop("line"))
 
-    def bad_lines(self, lines: DataFrame) -> DataFrame:
-        """The other lines, each with its ``reason``."""
-        return lines.withColumn("reason", self.verdict()).filter(F.col("reason") != GOOD)
-
     def _parts(self) -> dict[str, Column]:
         label = F.substring_index(_leading_fields(self.pixels + 1), "\t", -1).try_cast("int")
-        return {"label": label, PIXEL_TEXT.name: _leading_fields(self.pixels)}
+        return {"label": F.when(F.lit(self.labelled), label), PIXEL_TEXT.name: _leading_fields(self.pixels)}
 
     def _with_target(self, examples: DataFrame) -> DataFrame:
         return examples.withColumn("target", one_hot("label", self.classes))
