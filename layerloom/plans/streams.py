@@ -7,43 +7,43 @@ from pyspark.sql import functions as F
 
 from layerloom.batches import PIXELS
 from layerloom.plans.inputs import labelled_pictures, saved_network, train_rows
-from layerloom.sources.folders import work_folder
+from layerloom.sources.folders import output_folder, work_folder
 from layerloom.sources.replay import Replay
 from layerloom.sources.tables import read_table, report_table, stream_table
 from layerloom.sources.text import export_lines, stream_lines
 from layerloom.streaming import learning, monitoring, scoring
+from layerloom.streaming.sinks import await_all, catch_up, running
 from layerloom.training.fitting import measure
 
 _DELIVERIES = 3
+_POLL = "100 milliseconds"
 
 
 def stream_score_digit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digit lines scored as a stream of text files: running counts and errors per label and class."""
-    root, network = work_folder(spark, "digit-stream"), saved_network(spark, data_dir, "digits_main")
-    inbox = export_lines(read_table(spark, data_dir, "digit_lines"), f"{root}/inbox")
-    scoring.score_lines(stream_lines(spark, inbox), network, f"{root}/pairs").awaitTermination()
-    pairs = scoring.scored_lines(spark, f"{root}/pairs", as_stream=True)
-    monitoring.tally_classes(pairs, f"{root}/tally").awaitTermination()
-    return monitoring.class_tally(spark, f"{root}/tally")
+    folder, network = output_folder(spark, "scored-lines"), saved_network(spark, data_dir, "digits_main")
+    inbox = export_lines(read_table(spark, data_dir, "digit_lines"), work_folder(spark, "inbox"))
+    await_all(monitoring.score_and_tally(stream_lines(spark, inbox), network, folder))
+    return monitoring.class_tally(spark, monitoring.tally_folder(folder))
 
 
 def stream_score_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction per usable scan of the feed, however often it was delivered."""
-    folder, network = work_folder(spark, "scan-scores"), saved_network(spark, data_dir, "digits_main")
+    folder, network = output_folder(spark, "scan-scores"), saved_network(spark, data_dir, "digits_main")
     scoring.score_scans(stream_table(spark, data_dir, "scan_feed"), network, folder).awaitTermination()
     return scoring.scored_scans(spark, folder)
 
 
 def stream_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's scans, mean top score and unsure scans per UTC hour and predicted digit."""
-    folder, network = work_folder(spark, "hourly-counts"), saved_network(spark, data_dir, "digits_main")
+    folder, network = output_folder(spark, "hourly-counts"), saved_network(spark, data_dir, "digits_main")
     monitoring.count_classes_hourly(stream_table(spark, data_dir, "scan_feed"), network, folder).awaitTermination()
     return monitoring.hourly_counts(spark, folder)
 
 
 def stream_pair_scans_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan with each label that it got within 24 hours, and the main model's error on the pair."""
-    folder, network = work_folder(spark, "labelled-scans"), saved_network(spark, data_dir, "digits_main")
+    folder, network = output_folder(spark, "labelled-scans"), saved_network(spark, data_dir, "digits_main")
     scans, labels = stream_table(spark, data_dir, "scan_feed"), stream_table(spark, data_dir, "scan_labels")
     scoring.pair_with_labels(scans, labels, network, folder).awaitTermination()
     return scoring.labelled_pairs(spark, folder)
@@ -51,23 +51,23 @@ def stream_pair_scans_with_labels(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_running_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's error rate and accuracy per UTC day, kept current from the prediction log."""
-    folder, images = work_folder(spark, "daily-errors"), read_table(spark, data_dir, "digit_images")
+    folder, images = output_folder(spark, "daily-errors"), read_table(spark, data_dir, "digit_images")
     monitoring.track_daily_errors(stream_table(spark, data_dir, "prediction_log"), images, folder).awaitTermination()
     return monitoring.daily_errors(spark, folder)
 
 
 def stream_upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's newest complete prediction, kept current from a log that arrives out of order."""
-    folder = work_folder(spark, "latest-predictions")
+    folder = output_folder(spark, "latest-predictions")
     monitoring.keep_latest_predictions(stream_table(spark, data_dir, "prediction_log"), folder).awaitTermination()
     return monitoring.latest_predictions(spark, folder)
 
 
 def stream_continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small digit model after the training pictures arrived in three deliveries, with a restart for each."""
-    root, start = work_folder(spark, "continued-training"), saved_network(spark, data_dir, "digits_small")
+    root, start = output_folder(spark, "continued-training"), saved_network(spark, data_dir, "digits_small")
     examples = train_rows(labelled_pictures(spark, data_dir)).select("image_id", "pixels", "target")
-    arrivals = Replay(examples, F.pmod(F.hash("image_id"), _DELIVERIES), f"{root}/pictures")
+    arrivals = Replay(examples, F.pmod(F.hash("image_id"), _DELIVERIES), work_folder(spark, "pictures"))
     for delivery in range(_DELIVERIES):
         arrivals.deliver(delivery)
         learning.keep_training(arrivals.stream(), start, f"{root}/trainer", inputs=PIXELS).awaitTermination()
@@ -90,7 +90,7 @@ def stream_score_with_live_model(spark: SparkSession, data_dir: str) -> DataFram
     and the trainer then learns from the new labels and publishes the version that the next period uses.
     Version 0 is the small digit model.
     """
-    root, start = work_folder(spark, "live-model"), saved_network(spark, data_dir, "digits_small")
+    root, start = output_folder(spark, "live-model"), saved_network(spark, data_dir, "digits_small")
     feed = read_table(spark, data_dir, "scan_feed")
     shares = [period / _DELIVERIES for period in range(1, _DELIVERIES)]
     period_ends = feed.select(F.unix_seconds("received_at").alias("second")).approxQuantile("second", shares, 0.001)
@@ -98,12 +98,18 @@ def stream_score_with_live_model(spark: SparkSession, data_dir: str) -> DataFram
     def period_of(moment: str) -> Column:
         return sum(((F.unix_seconds(moment) > end).cast("int") for end in period_ends), F.lit(0))
 
-    scans = Replay(feed, period_of("received_at"), f"{root}/scans")
-    labels = Replay(read_table(spark, data_dir, "scan_labels"), period_of("labelled_at"), f"{root}/labels")
-    history = learning.model_history(spark, f"{root}/trainer")
-    for period in range(_DELIVERIES):
-        scans.deliver(period)
-        labels.deliver(period)
-        learning.score_with_newest(scans.stream(), history, start, f"{root}/scorer").awaitTermination()
-        learning.learn_from_labels(scans.stream(), labels.stream(), start, f"{root}/trainer").awaitTermination()
+    scans = feed.select("scan_id", "scanned_at", "vec", period_of("received_at").alias("period"))
+    labels = read_table(spark, data_dir, "scan_labels").withColumn("period", period_of("labelled_at"))
+    to_score = Replay(scans, F.col("period"), work_folder(spark, "scans"))
+    # The trainer gets a period's scans and labels in one delivery, so that they make one batch.
+    to_learn = Replay(scans.unionByName(labels, True), F.col("period"), work_folder(spark, "scans-and-labels"))
+    history, lessons = learning.model_history(spark, f"{root}/trainer"), to_learn.stream()
+    with (
+        running(learning.score_with_newest(to_score.stream(), history, start, f"{root}/scorer", _POLL)) as scorer,
+        running(learning.learn_from_labels(lessons, lessons, start, f"{root}/trainer", _POLL)) as trainer,
+    ):
+        for period in range(_DELIVERIES):
+            for arrivals, query in ((to_score, scorer), (to_learn, trainer)):
+                arrivals.deliver(period)
+                catch_up(query)
     return learning.live_predictions(spark, f"{root}/scorer")

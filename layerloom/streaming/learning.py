@@ -6,6 +6,9 @@ lag or restart without the other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from layerloom.batches import FEATURES, VEC, VectorColumn
 from layerloom.network import Network
 from layerloom.operators.examples import is_usable_scan
+from layerloom.operators.joins import latest_per_key
 from layerloom.sources.folders import Versions
 from layerloom.sources.models import ModelHistory
 from layerloom.streaming.deliveries import first_deliveries
-from layerloom.streaming.scoring import classify_scans, join_labels
+from layerloom.streaming.scoring import LABEL_SALTS, classify_scans, join_labels
 from layerloom.streaming.sinks import drain, each_batch, table_path
 from layerloom.training.dataset import TrainingSet
 from layerloom.training.optimizers import DEFAULT_TOLERANCE, lbfgs
@@ -39,10 +43,12 @@ def keep_training(
     max_iterations: int = ITERATIONS_PER_BATCH,
     tolerance: float = DEFAULT_TOLERANCE,
     inputs: VectorColumn = FEATURES,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Continue the newest version on each batch of examples alone and publish the result.
 
-    A batch without rows publishes nothing, and one that comes again after a stop is not applied twice.
+    ``choose`` picks the rows to train on from a batch. A batch without any publishes nothing, and one that
+    comes again after a stop is not applied twice.
     """
     history = model_history(examples.sparkSession, folder)
 
@@ -50,11 +56,11 @@ def keep_training(
         published, network = history.latest(start)
         if published >= batch_no:
             return drain(batch)
-        with TrainingSet(batch, inputs) as data:
+        with TrainingSet(choose(batch) if choose else batch, inputs) as data:
             if data.rows():
                 history.publish(batch_no, data.fit(lbfgs(network, max_iterations, tolerance)))
 
-    return each_batch(examples.select(inputs.name, "target"), learn, folder, interval)
+    return each_batch(examples if choose else examples.select(inputs.name, "target"), learn, folder, interval)
 
 
 def learn_from_labels(
@@ -64,12 +70,20 @@ def learn_from_labels(
     folder: str,
     interval: str | None = None,
     max_delay: str | None = None,
-    salts: int = 1,
+    salts: int = LABEL_SALTS,
 ) -> StreamingQuery:
-    """Keep training on scans as their labels arrive. Vectors wait for them in their stored, mostly sparse form."""
+    """Keep training on scans as their labels arrive. Vectors wait for them in their stored, mostly sparse form.
+
+    A label counts however long before or after its scan it was given, unless ``max_delay`` is set, which then
+    bounds that time too. Of one scan's labels in a batch the latest counts, and the larger on ties.
+    """
     usable = scans.filter(is_usable_scan(start.topology[0])).select("scan_id", "scanned_at", "vec")
     pairs = join_labels(usable, labels, start.topology[-1], max_delay, salts)
-    return keep_training(pairs, start, folder, interval, inputs=VEC)
+    if max_delay is not None:
+        scanned, delay = F.col("scanned_at"), F.expr(f"INTERVAL {max_delay}")
+        pairs = pairs.filter(F.col("labelled_at").between(scanned - delay, scanned + delay))
+    latest_labels = partial(latest_per_key, keys=["scan_id"], order=["labelled_at", "label"])
+    return keep_training(pairs.drop("scanned_at"), start, folder, interval, inputs=VEC, choose=latest_labels)
 
 
 def score_with_newest(

@@ -1,4 +1,8 @@
-"""Stored tables that streams keep current. A late row always counts where its own time puts it."""
+"""Stored tables that streams keep current. A late row always counts where its own time puts it.
+
+Every batch adds a version to its table. ``keep_snapshots`` lets the job remove those of its own versions
+that are superseded, as ``KeyedTable`` describes.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +13,50 @@ from pyspark.sql.streaming import StreamingQuery
 from layerloom.functions.time import utc_date
 from layerloom.network import Network
 from layerloom.operators.examples import complete_predictions, label_predictions
-from layerloom.operators.joins import rows_with_keys
+from layerloom.operators.joins import narrowed_if_cheap
 from layerloom.operators.metrics import error_summary
 from layerloom.operators.scoring import with_predicted_class, with_squared_error
-from layerloom.sources.folders import checkpointed
+from layerloom.sources.digit_lines import DIGITS, LineFormat
 from layerloom.sources.keyed_table import KeyedTable
 from layerloom.streaming.deliveries import first_deliveries
-from layerloom.streaming.scoring import classify_scans
+from layerloom.streaming.scoring import classify_scans, score_lines, scored_lines
 from layerloom.streaming.sinks import add_to_totals, each_batch, table_path
 
 UNSURE_BELOW = 0.5
 
 
-def tally_classes(scored: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the running count and total error per label and predicted class."""
-    table = _class_tally(scored.sparkSession, folder)
+def score_and_tally(
+    lines: DataFrame,
+    network: Network,
+    folder: str,
+    interval: str | None = None,
+    line_format: LineFormat = DIGITS,
+    keep_snapshots: int | None = None,
+) -> list[StreamingQuery]:
+    """Score lines into ``folder`` as they arrive, and keep their ``class_tally`` in its ``tally_folder``.
+
+    With an ``interval`` the two queries run side by side. Without one, the tally starts when all is scored.
+    """
+    scorer = score_lines(lines, network, folder, interval, line_format)
+    if interval is None:
+        scorer.awaitTermination()
+    scored = scored_lines(lines.sparkSession, folder, as_stream=True)
+    return [scorer, tally_classes(scored, tally_folder(folder), interval, keep_snapshots)]
+
+
+def tally_folder(folder: str) -> str:
+    return f"{folder}/tally"
+
+
+def tally_classes(
+    scored: DataFrame, folder: str, interval: str | None = None, keep_snapshots: int | None = None
+) -> StreamingQuery:
+    """Keep the running count and total error per label, which may be null, and predicted class."""
+    table = _class_tally(scored.sparkSession, folder, keep_snapshots)
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        add_to_totals(table, error_summary(batch, table.keys).select(*table.keys, "n", "total_error"), batch_no)
+        sums = batch.groupBy(*table.keys).agg(F.count("*").alias("n"), F.sum("squared_error").alias("total_error"))
+        add_to_totals(table, sums, batch_no)
 
     return each_batch(scored.select(*table.keys, "squared_error"), add, folder, interval)
 
@@ -36,7 +66,12 @@ def class_tally(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_classes_hourly(
-    scans: DataFrame, network: Network, folder: str, interval: str | None = None, max_delay: str | None = None
+    scans: DataFrame,
+    network: Network,
+    folder: str,
+    interval: str | None = None,
+    max_delay: str | None = None,
+    keep_snapshots: int | None = None,
 ) -> StreamingQuery:
     """Keep each UTC hour's scans, mean top score and unsure scans per predicted class. No label is needed."""
     dated = scans.filter(F.isnotnull("scanned_at"))
@@ -53,7 +88,7 @@ def count_classes_hourly(
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    table = _hourly_counts(scans.sparkSession, folder)
+    table = _hourly_counts(scans.sparkSession, folder, keep_snapshots)
     return each_batch(hours, lambda changed, _: table.upsert(changed), folder, interval, mode="update")
 
 
@@ -62,32 +97,46 @@ def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_daily_errors(
-    log: DataFrame, images: DataFrame, folder: str, interval: str | None = None, max_delay: str | None = None
+    log: DataFrame,
+    images: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    max_delay: str | None = None,
+    keep_snapshots: int | None = None,
 ) -> StreamingQuery:
-    """Keep each run's error per UTC day from a stream of logged predictions and a static table of labels.
-
-    Of that table, only the labels that a batch asks for take part in its join.
-    """
-    table = _daily_totals(log.sparkSession, folder)
+    """Keep each run's error per UTC day from a stream of logged predictions and a static table of labels."""
+    table = _daily_totals(log.sparkSession, folder, keep_snapshots)
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        entries = checkpointed(batch.withColumn("score_day", utc_date("scored_at")))
-        labelled = label_predictions(entries, rows_with_keys(images, entries.select("image_id")))
-        sums = error_summary(with_squared_error(with_predicted_class(labelled)), table.keys)
-        add_to_totals(table, sums.select(*table.keys, "n", "total_error", "correct"), batch_no)
+        try:
+            add_to_totals(table, daily_sums(batch.persist(), images), batch_no)
+        finally:
+            batch.unpersist()
 
     once = first_deliveries(complete_predictions(log), ["log_id"], "scored_at", max_delay)
     return each_batch(once, add, folder, interval)
 
 
+def daily_sums(entries: DataFrame, images: DataFrame) -> DataFrame:
+    """The ``n``, ``total_error`` and ``correct`` of logged predictions per run and UTC day. They are read thrice.
+
+    A small batch shuffles only the labels of its own images. Adaptive execution splits the join on a hot one.
+    """
+    labelled = label_predictions(entries, narrowed_if_cheap(images, entries.select("image_id").distinct()))
+    judged = with_squared_error(with_predicted_class(labelled)).withColumn("score_day", utc_date("scored_at"))
+    return error_summary(judged, ["run_name", "score_day"]).drop("skipped", "error_rate", "accuracy")
+
+
 def daily_errors(spark: SparkSession, folder: str) -> DataFrame:
     totals = _daily_totals(spark, folder).read()
     return totals.selectExpr("run_name", "score_day", "n", "total_error / n AS error_rate", "correct / n AS accuracy")
 
 
-def keep_latest_predictions(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def keep_latest_predictions(
+    log: DataFrame, folder: str, interval: str | None = None, keep_snapshots: int | None = None
+) -> StreamingQuery:
     """Keep each image's newest complete prediction. It needs no state: a late or repeated row simply loses."""
-    table = _latest_predictions(log.sparkSession, folder)
+    table = _latest_predictions(log.sparkSession, folder, keep_snapshots)
     entries = with_predicted_class(complete_predictions(log))
     return each_batch(entries, lambda batch, _: table.upsert(batch), folder, interval)
 
@@ -96,24 +145,24 @@ def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _latest_predictions(spark, folder).read()
 
 
-def _class_tally(spark: SparkSession, folder: str) -> KeyedTable:
+def _class_tally(spark: SparkSession, folder: str, keep: int | None = None) -> KeyedTable:
     columns = "label int, predicted_class int, n bigint, total_error double, batch_no bigint"
-    return KeyedTable(spark, table_path(folder), columns, ["label", "predicted_class"], ["batch_no"])
+    return KeyedTable(spark, table_path(folder), columns, ["label", "predicted_class"], ["batch_no"], keep_snapshots=keep)
 
 
-def _hourly_counts(spark: SparkSession, folder: str) -> KeyedTable:
+def _hourly_counts(spark: SparkSession, folder: str, keep: int | None = None) -> KeyedTable:
     columns = "hour_start timestamp, predicted_class int, n bigint, mean_top_score double, unsure bigint"
-    return KeyedTable(spark, table_path(folder), columns, ["hour_start", "predicted_class"], ["n"])
+    return KeyedTable(spark, table_path(folder), columns, ["hour_start", "predicted_class"], ["n"], keep_snapshots=keep)
 
 
-def _daily_totals(spark: SparkSession, folder: str) -> KeyedTable:
+def _daily_totals(spark: SparkSession, folder: str, keep: int | None = None) -> KeyedTable:
     columns = "run_name string, score_day date, n bigint, total_error double, correct bigint, batch_no bigint"
-    return KeyedTable(spark, table_path(folder), columns, ["run_name", "score_day"], ["batch_no"])
+    return KeyedTable(spark, table_path(folder), columns, ["run_name", "score_day"], ["batch_no"], keep_snapshots=keep)
 
 
-def _latest_predictions(spark: SparkSession, folder: str) -> KeyedTable:
+def _latest_predictions(spark: SparkSession, folder: str, keep: int | None = None) -> KeyedTable:
     columns = (
         "image_id bigint, log_id bigint, run_name string, scored_at timestamp, prediction array<double>, "
         "predicted_class int"
     )
-    return KeyedTable(spark, table_path(folder), columns, ["image_id"], ["scored_at", "log_id"])
+    return KeyedTable(spark, table_path(folder), columns, ["image_id"], ["scored_at", "log_id"], keep_snapshots=keep)

@@ -20,12 +20,14 @@ from layerloom.sources.tables import stream_parquet
 from layerloom.streaming.deliveries import first_deliveries
 from layerloom.streaming.sinks import append_rows, table_path
 
+LABEL_SALTS = 4
+
 # 24 hours, in two halves: Spark adds a whole day on the session's clock, which daylight saving would stretch.
 _LABEL_IN_TIME = "labelled_at BETWEEN scanned_at AND scanned_at + INTERVAL 12 HOURS + INTERVAL 12 HOURS"
 
 _LINE_COLUMNS = (
     "file_name string, label int, prediction array<double>, target array<double>, predicted_class int, "
-    "squared_error double, reason string, line string, status string"
+    "squared_error double, features array<double>, reason string, line string, status string"
 )
 _SCAN_COLUMNS = (
     "scan_id bigint, scanned_at timestamp, prediction array<double>, predicted_class int, "
@@ -41,6 +43,7 @@ def score_lines(
     """Append each good line's prediction and target, and each bad line with its reason.
 
     The two are partitions of one table, so a batch is read once and both are committed together.
+    Unlabelled lines are stored with their ``features`` instead of a target.
     """
     scored = score_each_line(lines, network, line_format).withColumn("status", _status(F.isnull("reason")))
     return append_rows(scored, folder, interval, ["status"])
@@ -89,18 +92,18 @@ def quarantined_scans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_labels(scans: DataFrame, labels: DataFrame, classes: int, max_delay: str | None, salts: int) -> DataFrame:
-    """Pair each scan with every distinct valid label given within 24 hours of it, and add the ``target``.
+    """Pair each scan with every distinct valid label of it, and add the ``target``.
 
     Either side may arrive first. A scan's labels are spread over ``salts`` state partitions, each of
-    which keeps a copy of the scan, so that one much-labelled scan does not hold up a batch.
+    which keeps a copy of the scan, so that one much-labelled scan does not hold up a batch. The join's
+    state is bounded if there is a ``max_delay`` and the pairs are filtered by the time between the two.
     """
-    scans = first_deliveries(scans.filter(F.isnotnull("scanned_at")), ["scan_id"], "scanned_at", max_delay)
+    scans = first_deliveries(scans, ["scan_id"], "scanned_at", max_delay)
     label_keys = ["scan_id", "labelled_at", "label"]
-    labels = first_deliveries(with_valid_label(labels, classes), label_keys, "labelled_at", max_delay)
+    labels = first_deliveries(with_valid_label(labels[label_keys], classes), label_keys, "labelled_at", max_delay)
     copies = scans.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     spread = labels.withColumn("salt", F.pmod(F.hash("labelled_at", "label"), salts))
-    pairs = copies.join(spread, ["scan_id", "salt"]).filter(_LABEL_IN_TIME)
-    return pairs.drop("salt").withColumn("target", one_hot("label", classes))
+    return copies.join(spread, ["scan_id", "salt"]).drop("salt").withColumn("target", one_hot("label", classes))
 
 
 def pair_with_labels(
@@ -110,12 +113,12 @@ def pair_with_labels(
     folder: str,
     interval: str | None = None,
     max_delay: str | None = None,
-    salts: int = 4,
+    salts: int = LABEL_SALTS,
 ) -> StreamingQuery:
-    """Append each pair of a scan and a label with the network's class and error."""
-    scored = classify_scans(scans.select("scan_id", "scanned_at", "vec"), network)
-    pairs = with_squared_error(join_labels(scored, labels, network.topology[-1], max_delay, salts))
-    return append_rows(pairs.drop("scanned_at", "prediction", "target"), folder, interval)
+    """Append each pair of a scan and a label given within 24 hours of it, with the network's class and error."""
+    scored = classify_scans(scans.select("scan_id", "scanned_at", "vec").filter(F.isnotnull("scanned_at")), network)
+    pairs = join_labels(scored, labels, network.topology[-1], max_delay, salts).filter(_LABEL_IN_TIME)
+    return append_rows(with_squared_error(pairs).drop("scanned_at", "prediction", "target"), folder, interval)
 
 
 def labelled_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,15 @@ Without an ``interval`` a query works off what has arrived and ends; starting it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from layerloom.session import overridden, unset
+from layerloom.sources.folders import is_local
 from layerloom.sources.keyed_table import KeyedTable
 
 # State has to outgrow the heap when rows may come however late, and a commit should write only what changed.
@@ -64,22 +66,46 @@ def add_to_totals(table: KeyedTable, sums: DataFrame, batch_no: int) -> None:
     The table is ordered by ``batch_no``, the last batch that a row includes, so a batch counts only once.
     """
     figures = [name for name in sums.columns if name not in table.keys]
-    both = sums.alias("new").join(table.read().alias("old"), table.keys, "left")
+    same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in table.keys]
+    both = sums.alias("new").join(table.read().alias("old"), same_key, "left")
+    keys = (f"new.{key}" for key in table.keys)
     totals = ((F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in figures)
     unseen = both.filter(F.zeroifnull("old.batch_no") < batch_no)
-    table.upsert(unseen.select(*table.keys, *totals, F.lit(batch_no).cast("bigint").alias("batch_no")))
+    table.upsert(unseen.select(*keys, *totals, F.lit(batch_no).cast("bigint").alias("batch_no")))
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query at the end of a ``with`` block."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has worked off all that arrived before this call."""
+    # The first wait can be ended by a trigger that looked for data just before it arrived.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    with ExitStack() as stack:
+        waiting = [stack.enter_context(running(query)) for query in queries]
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """One per core, unless the session asks for fewer: every one of them commits files in every batch.
+    """The session's shuffle partitions. The number is fixed at a query's first start, so set it for the years ahead.
 
-    The number is fixed at a query's first start. With dynamic allocation the cores of that moment mean
-    nothing, so the session's shuffle partitions decide alone.
+    Only a local session that has not set it gets one per core instead, since each commits files in every batch.
     """
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return int(spark.conf.get(_PARTITIONS))
-    cores = spark.sparkContext.defaultParallelism
-    return min(cores, int(spark.conf.get(_PARTITIONS, None) or cores))
+    if spark.conf.get(_PARTITIONS, None) is None and is_local(spark.sparkContext.master):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from layerloom.operators import joins, weights
 from layerloom.operators.examples import label_predictions
 from layerloom.operators.metrics import class_auc
 from layerloom.session import overridden
+from layerloom.streaming.monitoring import daily_sums
 
 
 @pytest.fixture(autouse=True)
@@ -18,7 +19,9 @@ def many_slices(spark):
         yield
 
 
-def test_as_of_join_carries_versions_across_slices(spark):
+@pytest.mark.parametrize("broadcast_bound", [1000, 0])
+def test_as_of_join_carries_versions_across_slices(spark, monkeypatch, broadcast_bound):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_bound)
     rng = np.random.default_rng(3)
     events = [(at, int(rng.choice([1, 1, 1, 2, 3])), int(rng.choice([50, rng.integers(100)]))) for at in range(600)]
     events += [(600, None, 50), (601, 1, None), (602, None, None)]
@@ -63,19 +66,33 @@ def test_keys_are_broadcast_only_within_the_bound(spark, monkeypatch, capsys, bo
     assert strategy in capsys.readouterr().out
 
 
-def test_joins_too_large_to_broadcast_split_their_hot_key(spark, capsys):
+def test_a_hot_site_is_scored_by_many_tasks(spark):
+    examples = spark.range(0, 30_000, numPartitions=6).selectExpr(
+        "id AS example_id", "if(id % 3 = 0, 0, id % 500) AS site_id", "7L AS recorded_at", "array(sin(id)) AS features"
+    )
+    keys = spark.range(500)
+    versions = keys.selectExpr("id AS model_id", "id AS site_id", "0L AS saved_at", "array(1, 1) AS topology")
+    stored = keys.selectExpr("id AS model_id", "1 AS layer", "explode(array(0, 1)) AS src", "0 AS dst", "1D AS weight")
+    scored = score_as_of(examples, versions, stored, input_width=1).withColumn("task", F.spark_partition_id()).toArrow()
+    assert scored.num_rows == 30_000 and scored["model_id"].equals(scored["site_id"])
+    assert np.bincount(scored["task"]).max() < 3_000
+
+
+def test_joins_too_large_to_broadcast_split_their_hot_key(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
     rows, keys = spark.range(0, 30_000, numPartitions=6), spark.range(500)
     log = rows.select(F.col("id").alias("log_id"), hot.alias("image_id")).dropDuplicates(["log_id"])
-    examples = rows.select(hot.alias("site_id"), "id").selectExpr(
-        "id AS example_id", "site_id", "id AS recorded_at", "array(sin(id)) AS features"
+    log = log.selectExpr(
+        "*", "'run' AS run_name", "timestamp_seconds(log_id) AS scored_at", "array_repeat(sin(log_id), 10) prediction"
     )
+    images = keys.selectExpr("id AS image_id", "int(id % 10) AS label")
     versions = keys.selectExpr("id AS model_id", "id AS site_id", "0L AS saved_at", "array(1, 1) AS topology")
     stored = keys.selectExpr("id AS model_id", "1 AS layer", "explode(array(0, 1)) AS src", "0 AS dst", "1D AS weight")
     strays = rows.select(hot, F.lit(1), F.col("id").cast("int"), F.lit(1), F.sin("id"))
     results = [
-        lambda: label_predictions(log, keys.selectExpr("id AS image_id", "int(id % 10) AS label")),
-        lambda: score_as_of(examples, versions, stored, input_width=1),
+        lambda: label_predictions(log, images),
+        lambda: daily_sums(log, images),
         lambda: weights.roll(versions, stored.union(strays), ["model_id"]),
         lambda: weights.audit(versions, stored.union(strays), ["model_id"]),
     ]

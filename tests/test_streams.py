@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from layerloom import Network
 from layerloom.plans import streams_sql
 from layerloom.plans.inputs import saved_network
 from layerloom.session import overridden
-from layerloom.sources.tables import read_table, stream_parquet, stream_table
+from layerloom.sources.digit_lines import LineFormat
+from layerloom.sources.folders import shared_root
+from layerloom.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from layerloom.sources.text import stream_lines
 from layerloom.streaming import learning, monitoring, scoring
-from layerloom.streaming.sinks import state_partitions
+from layerloom.streaming.sinks import catch_up, running, state_partitions
 from layerloom.training.fitting import train
 from tests import brute_force as plain
+from tests.awkward_tables import hours
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -64,10 +68,27 @@ def run_and_crash(query, folder):
         file.unlink()
 
 
-def test_state_gets_no_more_partitions_than_there_are_cores(spark):
-    assert state_partitions(spark) == 2
+def test_state_gets_the_partitions_that_the_session_asks_for(spark, awkward_dir, network, job):
     with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
-        assert state_partitions(spark) == spark.sparkContext.defaultParallelism
+        assert state_partitions(spark) == 200
+    beyond_the_cores = spark.sparkContext.defaultParallelism + 3
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(beyond_the_cores)}):
+        scoring.score_scans(stream_table(spark, awkward_dir, "scan_feed"), network, job).awaitTermination()
+    assert len(list(Path(job, "checkpoint", "state", "0").glob("[0-9]*"))) == beyond_the_cores
+
+
+def test_scorer_and_tally_run_side_by_side_and_old_tallies_expire(spark, inbox, job):
+    Path(inbox).mkdir()
+    network, lines = Network.random([2, 2], 1), stream_lines(spark, inbox)
+    scorer, tally = monitoring.score_and_tally(lines, network, job, "200 milliseconds", LineFormat(2, 2), 2)
+    with running(scorer), running(tally):
+        for part in range(4):
+            Path(inbox, ".arriving").write_text("0\t255\t1\n")
+            Path(inbox, ".arriving").rename(Path(inbox, f"{part}.tsv"))
+            catch_up(scorer)
+            catch_up(tally)
+    assert [(row.label, row.n) for row in monitoring.class_tally(spark, f"{job}/tally").collect()] == [(1, 4)]
+    assert len(list(Path(job, "tally", "table").iterdir())) == 2
 
 
 def test_lines_are_scored_or_set_aside_once(spark, awkward_dir, network, inbox, job):
@@ -112,12 +133,14 @@ def test_scans_and_labels_pair_whichever_comes_first(spark, awkward_dir, network
     assert_same_rows(scoring.labelled_pairs(spark, job).toArrow(), expected)
 
 
-def test_daily_errors_count_each_entry_once(spark, awkward_dir, deliveries, inbox, job):
+def test_daily_errors_count_each_entry_once_and_leave_no_copy(spark, awkward_dir, deliveries, inbox, job):
     images = read_table(spark, awkward_dir, "digit_images")
+    checkpoints = set(Path(shared_root(spark)).glob("*/rdd-*"))
     for _ in deliveries("prediction_log"):
         run_and_crash(monitoring.track_daily_errors(stream_table(spark, inbox, "prediction_log"), images, job), job)
     expected = run_sql(streams_sql.STREAM_RUNNING_ERROR, awkward_dir)
     assert_same_rows(monitoring.daily_errors(spark, job).toArrow(), expected)
+    assert set(Path(shared_root(spark)).glob("*/rdd-*")) == checkpoints
 
 
 def test_a_late_prediction_never_replaces_a_newer_one(spark, awkward_dir, deliveries, inbox, job):
@@ -143,6 +166,23 @@ def test_training_applies_each_batch_once_and_skips_one_without_usable_rows(spar
     assert history.latest(start)[1].weights == pytest.approx(expected.weights)
 
 
+@pytest.mark.parametrize("max_delay", [None, "10 days"])
+def test_the_live_trainer_uses_every_label_and_lets_corrections_win(spark, inbox, job, max_delay):
+    start, times = Network.random([2, 3], 1), {1: hours(0), 2: hours(5), 3: hours(0), 4: None}
+    scans = [(scan, 0, moment, hours(6), (2, None, [scan / 4, 1.0])) for scan, moment in times.items()]
+    labels = [(1, 0, hours(30)), (2, 1, hours(4)), (3, 2, hours(1)), (3, 1, hours(2)), (4, 2, hours(1))]
+    for name, rows in {"scan_feed": scans, "scan_labels": labels}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{inbox}/{name}.parquet")
+    feeds = (stream_table(spark, inbox, name) for name in ("scan_feed", "scan_labels"))
+    learning.learn_from_labels(*feeds, start, job, max_delay=max_delay).awaitTermination()
+
+    winners = {1: 0, 2: 1, 3: 1} | ({} if max_delay else {4: 2})
+    examples = [{"features": [scan / 4, 1.0], "target": np.eye(3)[label]} for scan, label in winners.items()]
+    (version,) = learning.model_history(spark, job).read().collect()
+    assert version.train_rows == len(winners)
+    assert version.start_loss == pytest.approx(plain.loss(start.topology, start.weights, examples))
+
+
 def test_the_live_scorer_takes_up_new_versions_and_rescores_nothing(spark, awkward_dir, deliveries, inbox, job):
     start, trainer = saved_network(spark, awkward_dir, "digits_direct"), f"{job}-trainer"
     history = learning.model_history(spark, trainer)
