@@ -13,12 +13,14 @@ from layerloom.jobs import digits
 from layerloom.jobs.predictions import evaluate_outputs
 from layerloom.operators.examples import DIGIT_CLASSES, DIGIT_PIXELS, GOOD
 from layerloom.plans.catalog import all_queries
-from layerloom.session import build_session
+from layerloom.session import build_session, overridden
 from layerloom.sources.digit_lines import LineFormat
-from layerloom.sources.folders import refuse_existing
+from layerloom.sources.folders import OUTPUT_SETTING, child_names, refuse_existing, work_folder
 from layerloom.sources.models import load_network
 from layerloom.sources.text import named_by_folder, stream_lines
-from layerloom.streaming.scoring import score_lines
+from layerloom.streaming.monitoring import class_tally, score_and_tally, tally_folder
+from layerloom.streaming.scoring import quarantined_lines
+from layerloom.streaming.sinks import await_all, table_path
 from layerloom.training.optimizers import DEFAULT_ITERATIONS, DEFAULT_TOLERANCE
 
 _SHOWN_ROWS = 100
@@ -41,6 +43,8 @@ def _train(args: argparse.Namespace) -> None:
         args.train,
         args.test,
         args.output,
+        start_model=args.start_model,
+        start_model_name=args.model_name,
         model_path=args.save_model,
         quarantine=args.quarantine,
         strict=args.strict,
@@ -50,13 +54,14 @@ def _train(args: argparse.Namespace) -> None:
         seed=args.seed,
         line_format=_line_format(args),
     )
+    print(f"Started from {args.start_model or f'random weights with seed {run.fit.seed}'}.")
     print(f"Trained on {run.fit.rows} lines in {run.train_seconds}s ({run.fit.iterations} iterations).")
     print(f"Error rate on {run.test_rows} test lines: {run.error_rate}. Accuracy: {run.accuracy}.")
-    print(f"Bad lines set aside: {run.quarantined.count()}.")
+    _print_bad_lines(run.quarantined, run.quarantine)
 
 
 def _score(args: argparse.Namespace) -> None:
-    """Score digit text files with a saved model and write the prediction and target pairs as text."""
+    """Score digit text files with a saved model, and write each prediction beside its target or else its input."""
     scored = digits.score(
         _session(args),
         args.model,
@@ -67,7 +72,8 @@ def _score(args: argparse.Namespace) -> None:
         strict=args.strict,
         line_format=_line_format(args),
     )
-    print(f"Wrote {scored.count()} pairs to {args.output}.")
+    print(f"Wrote {scored.predictions.count()} predictions to {args.output}.")
+    _print_bad_lines(scored.quarantined, scored.quarantine)
 
 
 def _evaluate(args: argparse.Namespace) -> None:
@@ -91,11 +97,13 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Score digit text files as they arrive in a folder. A new start goes on where the last one stopped."""
+    """Score digit text files as they arrive and keep a running tally. A new start goes on where the last one stopped."""
     spark = _session(args)
     network = load_network(spark, args.model, args.model_name)
     lines = stream_lines(spark, args.input)
-    score_lines(lines, network, args.output, args.interval, _line_format(args)).awaitTermination()
+    await_all(score_and_tally(lines, network, args.output, args.interval, _line_format(args), args.keep_snapshots))
+    class_tally(spark, tally_folder(args.output)).orderBy("label", "predicted_class").show(_SHOWN_ROWS)
+    _print_bad_lines(quarantined_lines(spark, args.output), table_path(args.output))
 
 
 def _evaluate_outputs(args: argparse.Namespace) -> None:
@@ -104,10 +112,15 @@ def _evaluate_outputs(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
+    """Run a ready-made query on a data folder, and tell where it has saved its models and tables."""
     spark = _session(args)
     refuse_existing(spark, args.output)
-    _report(all_queries()[args.name](spark, args.data_dir), args)
+    root = args.save_to or spark.conf.get(OUTPUT_SETTING, None) or work_folder(spark, args.name)
+    earlier = child_names(spark, root)
+    with overridden(spark, {OUTPUT_SETTING: root}):
+        _report(all_queries()[args.name](spark, args.data_dir), args)
+    for name in sorted(set(child_names(spark, root)).difference(earlier)):
+        print(f"Saved {root}/{name}")
 
 
 def _queries(_: argparse.Namespace) -> None:
@@ -123,12 +136,16 @@ def _report(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
 
 
+def _print_bad_lines(bad_lines: DataFrame, folder: str) -> None:
+    print(f"Bad lines set aside: {bad_lines.count()}, in {folder}.")
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(f"layerloom {args.command}", args.master)
 
 
 def _line_format(args: argparse.Namespace) -> LineFormat:
-    return LineFormat(args.pixels, args.classes)
+    return LineFormat(args.pixels, args.classes, not getattr(args, "unlabelled", False))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,9 +158,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    text, strict, quarantine, model, inputs, report = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    text, bare, strict, quarantine, model, inputs, report = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     text.add_argument("--pixels", type=int, default=DIGIT_PIXELS, help="grey values per line (%(default)s)")
     text.add_argument("--classes", type=int, default=DIGIT_CLASSES, help="number of classes (%(default)s)")
+    bare.add_argument("--unlabelled", action="store_true", help="the lines hold grey values but no label")
     strict.add_argument("--strict", action="store_true", help="fail on any bad line")
     quarantine.add_argument("--quarantine", help="new folder for the bad lines and their reasons")
     model.add_argument("model", help="saved model, or a table of them")
@@ -159,9 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--max-iterations", type=int, default=DEFAULT_ITERATIONS, help="iteration limit (%(default)s)")
     train.add_argument("--tolerance", type=float, default=DEFAULT_TOLERANCE, help="convergence tolerance (%(default)s)")
     train.add_argument("--seed", type=int, help="seed of the start weights; by default a fresh one")
+    train.add_argument("--start-model", help="saved model to train further, instead of random weights")
+    train.add_argument("--model-name", help="which start model to take from a table of several")
     train.add_argument("--save-model", help="new folder for the trained model")
 
-    score = command("score", _score, model, text, strict, quarantine)
+    score = command("score", _score, model, text, bare, strict, quarantine)
     score.add_argument("input", help="digit text files")
     score.add_argument("output", help="new folder for the predictions")
 
@@ -171,15 +191,17 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, inputs, text, strict)
     ingest.add_argument("table", help="folder of the table; a rerun adds a new version")
 
-    watch = command("watch", _watch, model, text)
+    watch = command("watch", _watch, model, text, bare)
     watch.add_argument("input", help="folder to watch")
-    watch.add_argument("output", help="folder for the scored lines and the checkpoint")
+    watch.add_argument("output", help="folder for the scored lines, the tally and the checkpoints")
     watch.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are done")
+    watch.add_argument("--keep-snapshots", type=int, help="remove this run's tally versions beyond so many")
 
     command("evaluate-outputs", _evaluate_outputs, inputs, report)
 
     query = command("query", _query, report)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
     query.add_argument("data_dir", help="folder of Parquet tables")
+    query.add_argument("--save-to", help="folder for the models and tables that the query saves")
     command("queries", _queries)
     return parser

@@ -1,21 +1,28 @@
 """The digit jobs on real text folders. The lines, bad ones included, are made up for the tests."""
 
+import numpy as np
 import pytest
 
+from layerloom import Network
 from layerloom.cli import main
 from layerloom.jobs import digits
 from layerloom.plans.catalog import all_queries
+from layerloom.sources.models import load_network
+from tests import brute_force as plain
 
 SHAPE = ["--pixels", "3", "--classes", "3"]
 GOOD_LINES = ["255\t0\t0\t0", "0\t255\t51\t1\t\t", "0\t 0\t5.1e2\t+2"]
 BAD_LINES = {"": "empty", "0,0,0,1": "width", "0\t\t51\t1": "pixel", "NaN\t0\t0\t1": "pixel", "0\t0\t0\t3": "label"}
+UNLABELLED = {"255\t0\t0": [1, 0, 0], "0\t255\t51\t\t": [0, 1, 0.2], "0\t 0\t5.1e2 ": [0, 0, 2]}
+BAD_UNLABELLED = {"\t": "empty", "123": "width", "0\t0\t0\t1": "width", "0\t\t5": "pixel", "0\t0\t5x": "pixel"}
 
 
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     """Input folders, and the model, output and quarantine of one training job on them."""
     root = tmp_path_factory.mktemp("digits")
-    for name, lines in {"train": GOOD_LINES * 2 + list(BAD_LINES), "test": GOOD_LINES, "junk": BAD_LINES}.items():
+    labelled = {"train": GOOD_LINES * 2 + list(BAD_LINES), "test": GOOD_LINES, "junk": BAD_LINES}
+    for name, lines in {**labelled, "unlabelled": UNLABELLED | BAD_UNLABELLED}.items():
         (root / name).mkdir()
         (root / name / "a +%.tsv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     (root / "none").mkdir()
@@ -61,6 +68,47 @@ def test_the_saved_model_writes_the_same_pairs_again(run, folders, tmp_path):
     assert len(text_in(tmp_path / "output")) == 3 and text_in(tmp_path / "output") == text_in(folders / "output")
 
 
+def assert_inputs_stand_beside_predictions(rows, network):
+    assert sorted(row.features for row in rows) == sorted(UNLABELLED.values())
+    for row in rows:
+        assert row.prediction == pytest.approx(plain.outputs(network.topology, network.weights, [row.features])[0])
+
+
+def test_unlabelled_lines_are_scored_and_the_bad_ones_reported(spark, run, folders, tmp_path):
+    printed = run("score", folders / "model", folders / "unlabelled", tmp_path / "output", "--unlabelled", *SHAPE)
+    rows = spark.read.parquet(str(tmp_path / "output")).collect()
+    assert_inputs_stand_beside_predictions(rows, load_network(spark, str(folders / "model")))
+    count, folder = printed[-1][0].removesuffix(".").split(", in ")
+    assert count == "Bad lines set aside: 5"
+    assert {row.line: row.reason for row in spark.read.parquet(folder).collect()} == BAD_UNLABELLED
+
+
+def test_a_watched_folder_takes_unlabelled_lines_and_keeps_a_tally(spark, run, folders, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("a.tsv", "b.tsv"):
+        (tmp_path / "inbox" / name).write_bytes((folders / "unlabelled" / "a +%.tsv").read_bytes())
+        printed = run("watch", folders / "model", tmp_path / "inbox", tmp_path / "job", "--unlabelled", *SHAPE)
+    assert [cells[:3] for cells in printed if cells[0] == "NULL"] == [["NULL", digit, "2"] for digit in "012"]
+    assert printed[-1] == [f"Bad lines set aside: 10, in {tmp_path}/job/table."]
+    rows = spark.read.parquet(f"{tmp_path}/job/table").filter("reason is null and file_name = 'b.tsv'").collect()
+    assert_inputs_stand_beside_predictions(rows, load_network(spark, str(folders / "model")))
+
+
+def test_a_saved_model_is_trained_further_into_a_new_one(spark, run, folders, tmp_path):
+    words = ["train", folders / "train", folders / "test", "--max-iterations", "2", *SHAPE]
+    printed = run(*words, "--start-model", folders / "model", "--save-model", tmp_path / "next")
+    assert printed[0] == [f"Started from {folders}/model."]
+    examples = [{"features": given, "target": wanted} for given, wanted in zip(UNLABELLED.values(), np.eye(3))]
+    old, new = (load_network(spark, str(path)) for path in (folders / "model", tmp_path / "next"))
+    assert plain.loss([3, 4, 3], new.weights, examples) < plain.loss([3, 4, 3], old.weights, examples)
+
+
+def test_a_fresh_seed_is_printed(spark, run, folders, tmp_path):
+    options = ["--hidden", "--max-iterations", "0", "--save-model", tmp_path / "model", *SHAPE]
+    seed = int(run("train", folders / "train", folders / "none", *options)[0][0].removesuffix(".").split()[-1])
+    assert list(load_network(spark, str(tmp_path / "model")).weights) == list(Network.random([3, 3], seed).weights)
+
+
 def test_model_and_saved_output_report_the_same_error(run, folders):
     printed = run("evaluate", folders / "model", *(folders / name for name in ("train", "test", "none")), *SHAPE)
     report = {cells[0]: cells[1:] for cells in printed + run("evaluate-outputs", folders / "output")}
@@ -78,7 +126,7 @@ def test_ingesting_twice_stores_every_line_once(spark, run, folders, tmp_path):
         assert printed == [["Stored 9 examples and set 5 lines aside."]]
     stored = digits.ingested_examples(spark, str(tmp_path)).filter("folder = 'test'").orderBy("label").collect()
     assert [row.features for row in stored] == [[1, 0, 0], [0, 1, 0.2], [0, 0, 2]]
-    assert {path.name for path in tmp_path.glob("*/examples/folder=*")} == {"folder=train", "folder=test"}
+    assert {path.name for path in tmp_path.glob("*/status=good/folder=*")} == {"folder=train", "folder=test"}
 
 
 def test_an_existing_output_folder_is_refused(refused, folders):
@@ -111,3 +159,9 @@ def test_queries_can_be_listed_and_saved(spark, run, awkward_dir, tmp_path):
     assert [line.partition(":")[0] for (line,) in run("queries")] == list(all_queries())
     run("query", "check_model_sizes", awkward_dir, "--output", tmp_path / "sizes")
     assert ("gauge_base", 37, 37, "sound") in spark.read.parquet(str(tmp_path / "sizes")).collect()
+
+
+def test_a_query_tells_what_it_saved_and_does_not_overwrite_it(run, refused, awkward_dir, tmp_path):
+    words = ["query", "hidden_layer_features", awkward_dir, "--save-to", tmp_path]
+    assert run(*words)[-1] == [f"Saved {tmp_path}/hidden-features"]
+    assert "already exists" in refused(*words)
