@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasHandleInvalid, HasMaxIter, HasPredictionCol, HasSeed, HasTol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
@@ -33,6 +34,11 @@ def _param(name: str, doc: str, converter) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
+def _vector_size(size: int) -> dict:
+    """The column metadata from which later stages learn a vector's size without reading a row."""
+    return {"ml_attr": {"num_attrs": size}}
+
+
 class _HasTargetCol(Params):
     targetCol = _param("targetCol", "target vector column name", TypeConverters.toString)
 
@@ -123,15 +129,19 @@ class NetworkEstimator(
 class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
     """Adds a ``network``'s outputs, or those of ``outputLayer``, to a batch or streaming frame.
 
+    They are arrays, or with ``outputVectors`` ML vectors, which any other stage takes as its features.
     ``summary`` is the fit that made the model; it is not saved.
     """
 
     outputLayer = _param("outputLayer", "layer to output, 0 being the input; by default the last", TypeConverters.toInt)
+    outputVectors = _param("outputVectors", "whether to give ML vectors instead of arrays", TypeConverters.toBoolean)
+    featureDivisor = _param("featureDivisor", "what the features are divided by first", TypeConverters.toFloat)
 
     def __init__(self, network: Network | None = None, summary: Fit | None = None, **params: Any):
         super().__init__()
         self.network = network
         self.summary = summary
+        self._setDefault(outputVectors=False, featureDivisor=1.0)
         self._set(**params)
 
     def setParams(self, **params: Any) -> NetworkModel:
@@ -143,7 +153,12 @@ class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, HasSeed, DefaultPara
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         layer = self.getOrDefault(self.outputLayer) if self.isSet(self.outputLayer) else self.network.depth
-        return layer_output(dataset, self.network, layer, VectorColumn(self.getFeaturesCol()), self.getPredictionCol())
+        inputs = VectorColumn(self.getFeaturesCol(), self.getOrDefault(self.featureDivisor))
+        scored = layer_output(dataset, self.network, layer, inputs, into := self.getPredictionCol())
+        if not self.getOrDefault(self.outputVectors):
+            return scored
+        vectors = F.when(F.isnotnull(into), array_to_vector(F.col(into)))
+        return scored.withColumn(into, vectors).withMetadata(into, _vector_size(self.network.topology[layer]))
 
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -164,6 +164,39 @@ def input_saliency(examples: DataFrame, network: Network, inputs: VectorColumn =
     )
 
 
+def adversarial_errors(
+    examples: DataFrame, network: Network, strengths: Sequence[float], inputs: VectorColumn = FEATURES
+) -> DataFrame:
+    """Per ``strength`` and ``label``, the error after nudging every input the way that raises its row's error.
+
+    This is the fast gradient sign method (Goodfellow et al., 2015). Strengths are in the column's own units,
+    and inputs stay within 0 and its divisor. ``fooled`` counts the rows that were right before and are not after.
+    """
+
+    def compute(given, one_hot, network):
+        layers, labels = network.activations(given), one_hot.argmax(axis=1)
+        slopes = network.deltas(layers, layers[-1] - one_hot)[0] @ network.blocks()[0][:-1].T
+        nudge = np.sign(slopes) / inputs.divisor
+        outputs = np.stack([network.outputs((given + strength * nudge).clip(0, 1)) for strength in strengths])
+        right = outputs.argmax(axis=2) == labels
+        figures = np.ones_like(right), row_errors(outputs, one_hot), right, ~right & (layers[-1].argmax(1) == labels)
+        return [(figure @ one_hot).ravel() for figure in figures]
+
+    classes, reducers = network.topology[-1], dict.fromkeys(["members", "error", "right", "fooled"], "sum")
+    return (
+        over_all_rows(examples, [network], [inputs, TARGET], compute, reducers)
+        .filter("members > 0")
+        .select(
+            F.get(F.lit(list(strengths)), F.expr(f"int(cell div {classes})")).alias("strength"),
+            (F.col("cell") % classes).cast("int").alias("label"),
+            F.col("members").cast("bigint").alias("n"),
+            (F.col("error") / F.col("members")).alias("error_rate"),
+            (F.col("right") / F.col("members")).alias("accuracy"),
+            F.col("fooled").cast("bigint").alias("fooled"),
+        )
+    )
+
+
 def _co_moments(shared: Broadcast, inputs: VectorColumn, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's means and co-moments per pair of outputs, summed as distances from its first row."""
     network: Network = shared.value[0]

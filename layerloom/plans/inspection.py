@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerloom.batches import PIXELS
+from layerloom.batches import MAX_GREY, PIXELS
+from layerloom.functions.vectors import all_within
 from layerloom.operators import inspection
 from layerloom.operators.comparison import model_errors
 from layerloom.operators.weights import prune
@@ -43,6 +44,13 @@ def pixel_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     return slopes.withColumnRenamed("input_no", "pixel_no")
 
 
+def adversarial_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's error per digit when every pixel is nudged against it by up to 32 grey levels."""
+    examples = labelled_pictures(spark, data_dir).filter(all_within("pixels", 0, MAX_GREY))
+    network = saved_network(spark, data_dir, "digits_main")
+    return inspection.adversarial_errors(examples, network, [0, 4, 8, 16, 32], PIXELS)
+
+
 def pruned_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's error with 0 to 90 percent of each layer's smallest weights set to zero."""
     model = model_table(spark, saved_network(spark, data_dir, "digits_main"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerloom.batches import FEATURES, MAX_GREY, PIXELS, VEC, VectorColumn
 from layerloom.functions.vectors import all_within, indices_reaching
+from layerloom.jobs.probabilities import class_probabilities, fit_classifier
+from layerloom.operators.examples import DIGIT_CLASSES
 from layerloom.operators.scoring import autoencode, layer_output, predict, with_squared_error
 from layerloom.plans.inputs import (
     SEED,
@@ -19,7 +22,7 @@ from layerloom.plans.inputs import (
     task_examples,
     train_rows,
 )
-from layerloom.sources.folders import checkpointed, work_folder
+from layerloom.sources.folders import checkpointed, output_folder
 from layerloom.sources.tables import report_table
 from layerloom.training.fitting import measure, train
 from layerloom.training.optimizers import Fit
@@ -65,7 +68,7 @@ def continue_training_on_new_data(spark: SparkSession, data_dir: str) -> DataFra
 def train_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three saved stages of 15 iterations on the response task: one job does two, and a new one finishes."""
     examples = train_rows(task_examples(spark, data_dir, "response"))
-    start, path = saved_network(spark, data_dir, "response_start"), work_folder(spark, "response-stages")
+    start, path = saved_network(spark, data_dir, "response_start"), output_folder(spark, "response-stages")
     train_in_stages(examples, start, path, stages=2, max_iterations=15)
     stages = train_in_stages(examples, start, path, stages=3, max_iterations=15)
     return stages.selectExpr("version AS round_no", "train_rows", "start_loss", "iterations", "weights", "train_loss")
@@ -123,6 +126,17 @@ def train_head_on_hidden_features(spark: SparkSession, data_dir: str) -> DataFra
     return _tested(fit, examples).select(_BRIEFLY)
 
 
+def class_probabilities_from_hidden_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every picture's digit probabilities, from a logistic regression on the main model's hidden layer.
+
+    Network and classifier are saved together, and the pictures are scored by the pair as it is loaded again.
+    """
+    examples, path = train_rows(labelled_pictures(spark, data_dir)), output_folder(spark, "digit-classifier")
+    fit_classifier(examples, saved_network(spark, data_dir, "digits_main"), inputs=PIXELS).save(path)
+    scored = class_probabilities(pictures(spark, data_dir), PipelineModel.load(path), DIGIT_CLASSES)
+    return scored.select("image_id", "folder", "label", "probabilities", "predicted_class")
+
+
 def distill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digit network with 16 hidden nodes that imitates the main model's outputs. It needs no labels."""
     examples = predict(pictures(spark, data_dir), saved_network(spark, data_dir, "digits_main"), PIXELS, into="target")

@@ -48,6 +48,26 @@ def descended(topology, weights, rows, steps, step_size):
     return weights
 
 
+def class_probabilities(weights, rows, penalty=0.005):
+    """Those of a logistic regression on a digit network's 100 hidden nodes, fitted by Newton's method."""
+    inputs = outputs([784, 100], weights, [row["features"] for row in rows])
+    inputs = np.column_stack([inputs, np.ones(len(rows))])
+    training = [at for at, row in enumerate(rows) if row["folder"] == "train" and row["label"] in range(10)]
+    seen, classes = np.unique([rows[at]["label"] for at in training], return_inverse=True)
+    given, ridge = inputs[training], np.tile([2 * penalty] * 100 + [1e-9], len(seen))
+    coefficients = np.zeros((len(seen), 101))
+    for _ in range(12):
+        odds = np.exp(inputs @ coefficients.T)
+        chances = odds / odds.sum(axis=1, keepdims=True)
+        spread = (chances[training, :, None] * given[:, None]).reshape(len(given), -1)
+        own_class = np.kron(np.eye(len(seen)), np.ones((101, 101)))
+        curvature = (own_class * np.tile(spread.T @ given, len(seen)) - spread.T @ spread) / len(given)
+        slopes = (chances[training] - np.eye(len(seen))[classes]).T @ given / len(given)
+        step = np.linalg.solve(curvature + np.diag(ridge), slopes.ravel() + ridge * coefficients.ravel())
+        coefficients -= step.reshape(coefficients.shape)
+    return chances @ np.eye(10)[seen]
+
+
 def constant_error(train, test):
     """The mean row error of always predicting the mean training target."""
     mean = np.mean([row["target"] for row in train], axis=0)

@@ -1,13 +1,10 @@
 """The L-BFGS queries learn, and the figures that they report are those of the weights that they return."""
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 
-from layerloom.plans import digit_files_sql, preparation_sql
-from layerloom.sources.folders import shared_root
-from layerloom.sources.models import load_network
+from layerloom.plans import digit_files_sql, models_sql, preparation_sql
+from layerloom.sources.models import load_network, load_weight_tables
 from tests import brute_force as plain
 from tests.comparing import run_sql
 
@@ -17,16 +14,36 @@ QUERIES = """
     train_autoencoder train_on_sparse_vectors train_from_random_weights train_multilabel train_restart_after_stop
     train_to_tolerance search_topologies cross_validate best_of_random_starts train_with_validation_curve
     train_per_site stream_continue_training stream_score_with_live_model digit_train_with_ml_stages
+    fine_tune_per_site digit_continue_from_saved_model retrain_and_promote_site_models
+    class_probabilities_from_hidden_layer
 """.split()
 
 
 @pytest.fixture(scope="module")
-def result(start_query, sample_dir):
+def saved(tmp_path_factory):
+    """Holds a folder for each query with what it has saved."""
+    return tmp_path_factory.mktemp("saved")
+
+
+@pytest.fixture(scope="module")
+def result(start_query, sample_dir, saved):
     """A query's rows, ordered by its first column."""
-    started = {name: start_query(name, sample_dir) for name in QUERIES}
+    started = {name: start_query(name, sample_dir, saved / name) for name in QUERIES}
     return lambda name: sorted(started[name].result().to_pylist(), key=lambda row: next(iter(row.values())))
 
 
+@pytest.fixture(scope="module")
+def saved_by(result, saved):
+    """The path of the one thing that a query has saved."""
+
+    def saved_by(name):
+        result(name)
+        (path,) = (saved / name).iterdir()
+        return str(path)
+
+    return saved_by
+
+
 @pytest.fixture(scope="module")
 def pictures(sample_dir):
     return plain.pictures(sample_dir)
@@ -131,10 +148,9 @@ def test_a_new_head_learns_on_fixed_features(result, digits, sample_dir):
     assert row["train_loss"] < 0.11 and row["test_error"] < 0.35
 
 
-def test_the_kept_layer_and_the_new_head_are_saved_as_one_model(spark, result, sample_dir):
+def test_the_kept_layer_and_the_new_head_are_saved_as_one_model(spark, result, saved_by, sample_dir):
     (row,), (topology, weights) = result("train_head_on_hidden_features"), plain.model(sample_dir, "digits_main")
-    (folder,) = Path(shared_root(spark)).glob("layerloom/digits_new_head-*")
-    saved = load_network(spark, str(folder))
+    saved = load_network(spark, saved_by("train_head_on_hidden_features"))
     assert (list(saved.topology), list(saved.weights)) == (topology, [*weights[: 785 * 100], *row["weights"]])
 
 
@@ -264,3 +280,70 @@ def test_the_live_model_overtakes_the_one_it_began_with(result, scans, sample_di
     assert live == pytest.approx(frozen)
     live, frozen = live_and_frozen_error(by_version[2])
     assert live < frozen
+
+
+@pytest.mark.parametrize(
+    "name",
+    """
+    train_from_random_weights train_from_given_weights continue_training_on_new_data train_deep_network
+    train_without_hidden_layer train_on_sparse_vectors distill_model search_topologies best_of_random_starts
+    train_with_validation_curve digit_continue_from_saved_model
+    """.split(),
+)
+def test_the_saved_model_is_the_returned_or_chosen_one(spark, result, saved_by, name):
+    (row,) = (row for row in result(name) if row.get("chosen", True))
+    assert list(load_network(spark, saved_by(name)).weights) == row["weights"]
+
+
+def test_the_saved_tagger_and_autoencoder_give_the_returned_outputs(spark, result, saved_by, tags, pictures):
+    for name, examples, key, layer, column in [
+        ("train_multilabel", tags[1], "example_id", 2, "prediction"),
+        ("train_autoencoder", pictures, "image_id", 1, "code"),
+    ]:
+        network, inputs = load_network(spark, saved_by(name)), {row[key]: row["features"] for row in examples}
+        rows = result(name)
+        outputs = plain.outputs(network.topology[: layer + 1], network.weights, [inputs[row[key]] for row in rows])
+        np.testing.assert_allclose([row[column] for row in rows], outputs, atol=1e-12)
+
+
+@pytest.mark.parametrize("name", ["train_per_site", "fine_tune_per_site"])
+def test_the_saved_site_models_are_the_returned_ones(spark, result, saved_by, name):
+    loaded = load_weight_tables(spark, ["site_id"], saved_by(name)).select("site_id", "weights").collect()
+    assert sorted(loaded) == [(row["site_id"], row["weights"]) for row in result(name)]
+
+
+def test_the_digit_job_improves_a_saved_model(result, lines, sample_dir):
+    (row,), (topology, start) = result("digit_continue_from_saved_model"), plain.model(sample_dir, "digits_deep")
+    assert_true_figures({**row, "test_error": row["error_rate"]}, topology, *lines)
+    assert row["bad_lines"] == len(plain.table(sample_dir, "digit_lines")) - sum(map(len, lines))
+    assert row["start_loss"] == pytest.approx(plain.loss(topology, start, lines[0]))
+    assert row["start_error_rate"] == pytest.approx(plain.mean_error(topology, start, lines[1]))
+    assert row["train_loss"] < row["start_loss"] / 2 and row["error_rate"] < 0.3
+
+
+def test_site_models_are_promoted_only_where_they_improve(result, sample_dir):
+    rolled = {row["model_id"]: row["weights"] for row in run_sql(models_sql.ROLL_WEIGHTS, sample_dir).to_pylist()}
+    versions = sorted(plain.table(sample_dir, "site_models"), key=lambda row: (row["saved_at"], row["model_id"]))
+    usable = (row for row in versions if row["model_id"] in rolled)
+    current = {row["site_id"]: row["model_id"] for row in usable if (row["topology"][0], row["topology"][-1]) == (4, 1)}
+    examples = plain.grouped(plain.task_examples(sample_dir, "gauge", 4, 1), lambda row: row["site_id"])
+    rows, summed = result("retrain_and_promote_site_models"), np.zeros(2)
+    assert [(row["site_id"], row["model_id"]) for row in rows] == sorted(current.items())
+    for row in rows:
+        both = rolled[row["model_id"]], row["candidate_weights"]
+        train, test = plain.split(examples.get(row["site_id"], []))
+        errors = [plain.mean_error(row["topology"], weights, test) if test else None for weights in both]
+        assert [row["train_rows"], row["test_rows"]] == [len(train), len(test)]
+        assert [row["current_error"], row["candidate_error"]] == pytest.approx(errors)
+        assert row["promoted"] == (bool(test) and errors[1] < errors[0] - 1e-9)
+        assert row["published_weights"] == both[row["promoted"]] and (train or both[0] == both[1])
+        summed += [len(train) and len(train) * plain.mean_error(row["topology"], weights, train) for weights in both]
+    assert summed[1] < 0.2 * summed[0] and {row["promoted"] for row in rows} == {True, False}
+
+
+def test_class_probabilities_are_those_of_the_exact_minimiser(result, pictures, sample_dir):
+    rows, pictures = result("class_probabilities_from_hidden_layer"), sorted(pictures, key=lambda row: row["image_id"])
+    expected = plain.class_probabilities(plain.model(sample_dir, "digits_main")[1], pictures)
+    assert [list(row.values())[:3] for row in rows] == [[p["image_id"], p["folder"], p["label"]] for p in pictures]
+    np.testing.assert_allclose([row["probabilities"] for row in rows], expected, atol=0.003)
+    assert all(row["predicted_class"] == np.argmax(row["probabilities"]) for row in rows)

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from layerloom import Network
@@ -72,5 +73,15 @@ def test_a_model_gives_hidden_layers_and_its_weight_table(examples, tiny):
     assert [row.pos for row in tiny.weightTable().filter("is_bias").collect()] == [6, 7, 8, 15, 16]
 
 
+def test_a_hidden_layer_feeds_a_built_in_estimator_also_after_saving(examples, tiny, tmp_path):
+    tiny.setParams(outputLayer=1, outputVectors=True, predictionCol="hidden")
+    labelled = examples.withColumn("label", examples.features[0])
+    fitted = Pipeline(stages=[tiny, LogisticRegression(featuresCol="hidden", maxIter=10)]).fit(labelled.coalesce(1))
+    fitted.save(str(tmp_path / "fitted"))
+    rows = PipelineModel.load(str(tmp_path / "fitted")).transform(labelled).collect()
+    assert [row.prediction for row in rows] == [0, 0, 1, 1]
+    assert rows[0].hidden.toArray() == pytest.approx([0.450166003, 0.475020813, 0.5])
+
+
 def test_no_rows_have_no_error(examples, tiny):
     assert math.isnan(RowErrorEvaluator().evaluate(tiny.transform(examples.limit(0))))
