@@ -10,7 +10,7 @@ occurs, and there are at most ``3 ** len(rules)`` of those.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -158,52 +158,58 @@ def text_signals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             "marks": F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", ""),
         }
     )
+    parts = _with_repeated_starts(parts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))))
+    # A repeated window covers the words up to the next one's start. Of the last, which has none, all count.
+    covered = F.transform("starts", lambda start, at: F.least(F.get("starts", at + 1) - start, F.lit(WINDOW_WORDS)))
 
     def marks_without(pattern: str) -> Column:
         return F.length(F.regexp_replace("marks", pattern, ""))
 
+    stop_hashes = F.array(*(F.xxhash64(F.lit(word)) for word in STOP_WORDS))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": marks_without(r"[^#*$%&|<>]+"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": F.aggregate(covered, F.lit(0), lambda total, words: total + words),
         "n_lines": F.size("lines"),
         "n_non_letters": marks_without(r"[\p{L}\p{M}]+"),
         "n_capitals": marks_without(r"\P{Lu}+"),
-        "n_distinct_words": F.size("vocabulary"),
-        "n_stop_words": F.size(F.array_intersect("vocabulary", F.lit(STOP_WORDS))),
+        "n_distinct_words": F.size(F.array_distinct("hashes")),
+        "n_stop_words": F.size(F.array_intersect("hashes", stop_hashes)),
     }
     columns = (count.cast("long").alias(name) for name, count in counts.items())
-    return parts.withColumn("vocabulary", F.array_distinct("words")).select(F.col("id").alias(id_col), *columns)
+    return parts.select(F.col("id").alias(id_col), *columns)
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together; the words they cover follow from the gaps between their starts."""
+def _with_repeated_starts(parts: DataFrame) -> DataFrame:
+    """Add the ascending ``starts`` of the windows that occur more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def is_repeated(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, is_repeated)["start"])
-
-    def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
-        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
-
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeats, _given(_given(F.sort_array(entries), repeated_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, _given(windows, count)), F.lit(0))
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once and not for every element of an array that refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    A window's key is its hash with its start in the low bits. Sorting these numbers brings equal windows
+    together, and only neighbours of the same hash are compared word by word.
+    """
+    low_bits = F.col("low_bits")
+
+    def key(start: Column) -> Column:
+        return F.xxhash64(F.slice("hashes", start, WINDOW_WORDS)).bitwiseOR(low_bits) - start
+
+    def start_of(at: Column) -> Column:
+        return F.bitwise_not(F.get("keys", at)).bitwiseAND(low_bits).cast("int")
+
+    def repeats_the_one_before(at: Column) -> Column:
+        same_hash = F.get("keys", at).bitwiseOR(low_bits) == F.get("keys", at - 1).bitwiseOR(low_bits)
+        own, other = (F.slice("words", start_of(place), WINDOW_WORDS) for place in (at, at - 1))
+        return F.when(same_hash, own == other)
+
+    windows = F.size("words") - (WINDOW_WORDS - 1)
+    matches = F.filter("numbers", repeats_the_one_before)
+    both_starts = F.transform(matches, lambda at: F.array(start_of(at - 1), start_of(at)))
+    return (
+        parts.withColumn("low_bits", F.expr("shiftleft(1L, length(bin(size(words)))) - 1"))
+        .withColumn("numbers", F.when(windows > 0, F.sequence(F.lit(1), windows)).otherwise(F.array()))
+        .withColumn("keys", F.sort_array(F.transform("numbers", key)))
+        .withColumn("starts", F.sort_array(F.flatten(both_starts)))
+    )
 
 
 def _smoothed(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
