@@ -3,9 +3,9 @@
 1. Equal lines are reduced to one, which gets a signature over all its character shingles.
 2. Lines that agree in a band of the signature share a bucket. Each is compared, by exact Jaccard
    similarity, with the bucket's leader, and union-find joins those that are alike.
-3. Where a bucket still holds several components, the lines outside the leader's are compared with the
-   rest, in tiles of bounded size. So every link within a bucket counts, and a group of near copies is
-   not compared pair by pair.
+3. Followers that are still outside their leader's component are compared with its other followers, in
+   tiles of bounded size. So every link within a bucket counts, and a group of near copies is not compared
+   pair by pair.
 4. Of each component, the first occurrence in the corpus stays.
 
 Lines and shingles are identified by 64-bit hashes.
@@ -13,6 +13,7 @@ Lines and shingles are identified by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from layerloom.llm.components import find_roots, with_root
 
 _BLANKS = " \t\x0b\x0c\r"
 _CHARACTER_BYTES = 4
+_LARGE_BUCKET = 8
 _ROUNDING = 1e-9
 # Multiples of this differ in their leading bits, so the orders that they make put different shingles first.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -43,7 +45,7 @@ class LineMatching(NamedTuple):
     shingle_chars: int = 8
     bands: int = 10
     rows: int = 4
-    tile_rows: int = 512
+    tile_rows: int = 256
 
 
 def dedup_lines(
@@ -89,15 +91,13 @@ def line_roots(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The components, in the form of ``find_roots``, among the rows ``(line_id, line)``."""
     buckets = line_buckets(lines.dropDuplicates(["line_id"]), matching)
     buckets = frames.staged(buckets, "line-buckets", _SIGNATURE_SETTINGS)
-    shared = buckets.groupBy("bucket").agg(F.min("line_id").alias("leader"), F.count("*").alias("lines"))
-    followers = frames.look_up(buckets, shared.filter("lines > 1").hint("shuffle_hash"), ["bucket"])
-    crowded = F.collect_list(F.when(F.col("lines") > 2, F.col("bucket"))).alias("crowded_buckets")
-    pairs = frames.staged(followers.filter("line_id != leader").groupBy("line_id", "leader").agg(crowded), "line-pairs")
-
-    paired = pairs.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct()
-    texts = frames.look_up(lines, paired.hint("shuffle_hash"), ["line_id"]).dropDuplicates(["line_id"])
-    compared = _compared_with_leaders(pairs, frames.staged(texts, "paired-lines"), matching)
-    compared = frames.staged(compared, "compared-lines")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("lines")).filter("lines > 1")
+    members = frames.staged(frames.look_up(buckets, shared.hint("shuffle_hash"), ["bucket"]), "bucket-members")
+
+    wanted = members.select("line_id").distinct().hint("shuffle_hash")
+    texts = frames.look_up(lines, wanted, ["line_id"]).groupBy("line_id", "line").agg(F.count("*").alias("copies"))
+    texts = frames.staged(texts, "member-lines")
+    compared = frames.staged(_compared_with_leaders(_followers(members, texts), texts, matching), "compared-lines")
     roots = find_roots(compared.filter("alike").select("line_id", "leader"))
     return find_roots(roots.union(_links_between_followers(compared, roots, matching)))
 
@@ -128,61 +128,83 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return signatures.select("line_id", F.explode_outer("bands").alias("bucket")).dropna()
 
 
-def _compared_with_leaders(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per pair: whether it is ``alike``, the line's shingle count, and its ``difference`` from the leader."""
-    texts = frames.look_up(pairs.join(lines, "line_id"), lines.toDF("leader", "leader_line"), ["leader"])
-    difference = F.concat("gained", "lost")
+def _followers(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each line with each of its leaders, and a bitmap of the ``buckets`` in which others follow that one too.
+
+    The most frequent line leads, since the rest are likely to be its variants. Failing that, large buckets
+    draw their leaders independently, so that one odd line cannot lead a group's every bucket.
+    """
+    draw = F.when(F.col("lines") > _LARGE_BUCKET, F.xxhash64("line_id", "bucket")).otherwise(F.col("line_id"))
+    counted = members.join(texts.select("line_id", "copies"), "line_id")
+    leaders = counted.groupBy("bucket").agg(F.max_by("line_id", F.struct("copies", draw)).alias("leader"))
+    followers = frames.look_up(members, leaders, ["bucket"]).filter("line_id != leader")
+    bit = F.expr("if(lines > 2, shiftleft(1L, int(bucket & 63)), 0)")
+    return followers.groupBy("line_id", "leader").agg(F.bit_or(bit).alias("buckets"))
+
+
+def _compared_with_leaders(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per pair: whether it is ``alike``, the line's shingles ``inside`` and ``outside`` the leader, the ``difference``.
+
+    The last bit of a shingle's hash is made to tell whose it is. After sorting, one that both lines have
+    stands beside its twin.
+    """
+
+    def shingles(characters: str, mark: Callable[[Column], Column]) -> Column:
+        return F.transform(_shingle_starts(characters, matching), lambda at: mark(_shingle(characters, at, matching)))
+
+    def has_no_twin(shingle: Column, at: Column) -> Column:
+        beside = F.when(shingle.bitwiseAND(1) == 1, at - 1).otherwise(at + 1)
+        return ~shingle.bitwiseXOR(1).eqNullSafe(F.get("distinct", beside))
+
+    both = F.concat(shingles("own", lambda own: own.bitwiseOR(1)), shingles("led", lambda led: led.bitwiseAND(-2)))
+    distinct = F.filter("both", lambda shingle, at: ~shingle.eqNullSafe(F.get("both", at + 1)))
+    lines = texts.select("line_id", "line")
     return (
-        texts.withColumns({"own": _characters("line"), "led": _characters("leader_line")})
-        .withColumns({"own": F.array_distinct(_shingles("own", matching)), "led": _shingles("led", matching)})
-        .withColumns({"gained": F.array_except("own", "led"), "lost": F.array_except("led", "own")})
-        .withColumns({"size": F.size("own").cast("long"), "inside": F.size("own") - F.size("gained")})
+        frames.look_up(pairs.join(lines, "line_id"), lines.toDF("leader", "leader_line"), ["leader"])
+        .select(*pairs.columns, _characters("line").alias("own"), _characters("leader_line").alias("led"))
+        .withColumn("both", F.sort_array(both))
+        .withColumn("distinct", distinct)
+        .withColumn("difference", F.filter("distinct", has_no_twin))
+        .withColumn("inside", ((F.size("distinct") - F.size("difference")) / 2).cast("long"))
         .select(
-            "line_id",
-            "leader",
-            "crowded_buckets",
-            "size",
+            *pairs.columns,
             "inside",
-            _reaches(F.col("inside"), F.col("size") + F.size("lost"), matching).alias("alike"),
-            F.when(F.size("crowded_buckets") > 0, difference).alias("difference"),
+            F.size(F.filter("difference", lambda shingle: shingle.bitwiseAND(1) == 1)).alias("outside"),
+            _reaches(F.col("inside"), F.col("inside") + F.size("difference"), matching).alias("alike"),
+            F.when(F.col("buckets") != 0, F.col("difference")).alias("difference"),
         )
     )
 
 
 def _links_between_followers(compared: DataFrame, roots: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs of roots that are linked by two followers of one bucket.
+    """The pairs of roots that are linked by two followers of one leader who share a bucket.
 
     Two lines differ in just those shingles in which one of them differs from the leader and the other does
     not. So their exact similarity follows from the two differences, which are short.
     """
-    followers = with_root(compared.filter(F.size("crowded_buckets") > 0), "leader", roots)
-    followers = with_root(followers.withColumnRenamed("root", "leader_root"), "line_id", roots)
-    followers = frames.staged(followers.withColumn("stray", F.col("root") != F.col("leader_root")), "followers")
-    members = followers.withColumn("bucket", F.explode("crowded_buckets"))
-    mixed = (
-        members.groupBy("bucket")
-        .agg(
-            (F.min("root") != F.max("root")).alias("mixed"),
-            frames.slice_count(F.count("*"), matching.tile_rows).alias("member_slices"),
-            frames.slice_count(F.count_if("stray"), matching.tile_rows).alias("stray_slices"),
-        )
-        .filter("mixed")
+    followers = with_root(compared.filter("buckets != 0"), "leader", roots).withColumnRenamed("root", "leader_root")
+    followers = with_root(followers, "line_id", roots).withColumn("stray", F.col("root") != F.col("leader_root"))
+    followers = frames.staged(followers, "followers")
+    slices = followers.groupBy("leader").agg(
+        frames.slice_count(F.count("*"), matching.tile_rows).alias("member_slices"),
+        frames.slice_count(F.count_if("stray"), matching.tile_rows).alias("stray_slices"),
     )
-    members = frames.look_up(members, mixed, ["bucket"])
+    members = frames.look_up(followers, slices.filter("stray_slices > 0"), ["leader"])
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
-            *("bucket", "root", "stray", "size", "inside", "difference"),
+            *("leader", "buckets", "root", "stray", "inside", "outside", "difference"),
             frames.own_slice("line_id", f"{own}_slices").alias(f"{own}_slice"),
             F.explode(frames.every_slice(f"{other}_slices")).alias(f"{other}_slice"),
         )
 
-    sizes = F.expr("a.size + b.size")
-    at_most = F.expr("least(a.inside, b.inside) + least(a.size - a.inside, b.size - b.inside)")
-    differing = F.expr("2 * size(array_union(a.difference, b.difference)) - size(a.difference) - size(b.difference)")
+    sizes = F.expr("a.inside + a.outside + b.inside + b.outside")
+    at_most = F.expr("least(a.inside, b.inside) + least(a.outside, b.outside)")
+    common = F.size(F.array_intersect("a.difference", "b.difference"))
+    differing = F.size("a.difference") + F.size("b.difference") - 2 * common
     linked = (
-        F.expr("a.bucket = b.bucket and a.stray_slice = b.stray_slice and a.member_slice = b.member_slice")
-        & F.expr("not b.stray or a.root < b.root")
+        F.expr("a.leader = b.leader and a.stray_slice = b.stray_slice and a.member_slice = b.member_slice")
+        & F.expr("(a.buckets & b.buckets) != 0 and (not b.stray or a.root < b.root)")
         & _reaches(at_most, sizes - at_most, matching)
         & (differing * (1 + matching.threshold) <= sizes * (1 - matching.threshold) + 2 * _ROUNDING)
     )
@@ -210,7 +232,3 @@ def _shingle_starts(characters: str, matching: LineMatching) -> Column:
 
 def _shingle(characters: str, start: Column, matching: LineMatching) -> Column:
     return F.xxhash64(F.substring(characters, start, matching.shingle_chars * _CHARACTER_BYTES))
-
-
-def _shingles(characters: str, matching: LineMatching) -> Column:
-    return F.transform(_shingle_starts(characters, matching), lambda start: _shingle(characters, start, matching))
