@@ -119,7 +119,9 @@ def _mentions(docs: DataFrame, key: bytes, given_names: Mapping[str, str], id_co
         return pa.array(map(masked_mentions, texts.to_pylist()), pa.list_(_MENTION))
 
     found = find(frames.whole_text(text_col)).alias("found")
-    return docs.select(frames.document_key(id_col, text_col).alias("doc"), found).select("doc", F.inline("found"))
+    listed = docs.select(frames.document_key(id_col, text_col).alias("doc"), found)
+    # For a plain inline, Spark would add a filter on the list's size and search every text twice.
+    return listed.select("doc", F.inline_outer("found")).dropna(subset="kind")
 
 
 def _rewritten(texts: pa.Array, edits: pa.Array) -> pa.Array:
