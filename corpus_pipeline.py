@@ -24,7 +24,7 @@ from layerloom.sources.folders import refuse_existing
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a toxic span, by a tagger learned from the folder's labels. Textless ones stay."""
+    """Drop the toxic documents, by a tagger learned from the folder's labels. Textless ones stay."""
     return drop_toxic(docs, inputs.toxicity_tagger(docs, sf_dir))
 
 

@@ -46,8 +46,9 @@ _VERDICT = pa.struct({"score": pa.float64(), "spans": pa.list_(_SPAN)})
 def score_toxicity(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
     """Every row and column of ``docs``, with a ``score`` from 0 to 1 and the offending ``spans``.
 
-    The score is the highest marginal of any token, so that length alone does not raise it. A span is a run
-    of tokens with marginals of at least 0.5: its start and end in code points, and its highest marginal.
+    The score is ``1 - product(1 - p ** 4)`` over the tokens' marginals ``p``: one sure token or a few likely ones
+    make a text toxic, but one doubtful token or sheer length does not. A span is a run of tokens with marginals
+    of at least 0.5: its start and end in code points, and its highest marginal.
 
     Null, empty and wordless texts score 0. Each row is judged by its text alone, so null ids and repeated
     rows do not matter. Columns named like the new ones are replaced, and an empty table gives an empty one.
@@ -138,8 +139,7 @@ def judge(texts: list[str], tagger: Tagger) -> list[tuple[float, list[tuple]]]:
     """The score and the spans of each text."""
     tokens = Tokens.of(pa.array(map(_TOKEN.findall, texts), pa.list_(pa.string())))
     chances = np.split(tagger.probabilities(tokens), tokens.bounds[1:-1])
-    peaks = [own.max(initial=0.0) for own in chances]
-    return [(peak, _spans(text, own) if peak >= THRESHOLD else []) for text, own, peak in zip(texts, chances, peaks)]
+    return [(_score(own), _spans(text, own)) for text, own in zip(texts, chances)]
 
 
 def _verdict(docs: DataFrame, tagger: Tagger, text_col: str) -> Column:
@@ -152,7 +152,14 @@ def _verdict(docs: DataFrame, tagger: Tagger, text_col: str) -> Column:
     return verdicts(frames.whole_text(text_col))
 
 
+def _score(chances: np.ndarray) -> float:
+    with np.errstate(divide="ignore"):
+        return abs(math.expm1(np.log1p(-np.square(np.square(chances))).sum()))
+
+
 def _spans(text: str, chances: np.ndarray) -> list[tuple[int, int, float]]:
+    if chances.max(initial=0) < THRESHOLD:
+        return []
     tokens = list(_TOKEN.finditer(text))
     runs = np.flatnonzero(np.diff(chances >= THRESHOLD, prepend=False, append=False)).reshape(-1, 2)
     return [(tokens[start].start(), tokens[stop - 1].end(), chances[start:stop].max()) for start, stop in runs]
