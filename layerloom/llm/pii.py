@@ -61,7 +61,8 @@ def replace_personal_data(
     rows = frames.wrapped(docs, doc=frames.document_key(id_col, text_col)).join(edits, "doc", "left")
     # Only the texts that change travel to Python.
     changing = F.when(F.col("edits").isNotNull(), frames.whole_text(f"row.{text_col}"))
-    rows = rows.withColumn("new", F.arrow_udf(_rewritten, from_arrow_type(_REWRITTEN))(changing, "edits"))
+    rewrite = F.arrow_udf(_rewritten, from_arrow_type(_REWRITTEN))
+    rows = rows.withColumn("new", rewrite(changing, F.coalesce("edits", F.array())))
     text = F.coalesce("new.text", f"row.{text_col}")
     return frames.unwrapped(rows, {text_col: text, "surrogates": F.col("new.surrogates")})
 
