@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from layerloom.session import ship_package
 from layerloom.sources.folders import checkpointed
@@ -113,7 +113,20 @@ def map_as_of(
         scanned = scanned.repartition("slice").sortWithinPartitions("row")
     schema = StructType(events.schema.fields + added.fields).toNullable()
     task = partial(_scan_timeline, on.key, compute, schema.names)
-    return scanned.select("key", "event", "version", "carried").mapInArrow(task, schema)
+    arriving = F.coalesce("version", "carried")
+    return scanned.select(
+        "key",
+        "is_event",
+        _or_blank(F.col("event"), events.schema).alias("event"),
+        arriving.isNotNull().alias("has_version"),
+        _or_blank(arriving, versions.schema).alias("version"),
+    ).mapInArrow(task, schema)
+
+
+def _or_blank(row: Column, schema: StructType) -> Column:
+    """Spark's Arrow writer takes quadratic time over a run of null lists, but not over empty ones."""
+    blanks = (F.array() if isinstance(field.dataType, ArrayType) else F.lit(None) for field in schema)
+    return F.coalesce(row, F.struct(*blanks).cast(schema.toNullable()))
 
 
 def _scan_timeline(
@@ -121,11 +134,10 @@ def _scan_timeline(
 ) -> Iterator[pa.RecordBatch]:
     known = None
     for batch in batches:
-        arriving = pc.coalesce(batch["version"], batch["carried"])
-        before = pa.nulls(1, arriving.type) if known is None else known[-1:]
-        known = pa.concat_arrays([before, arriving.drop_null()])
-        latest = pc.cumulative_sum(arriving.is_valid().cast(pa.int64()))
+        before = pa.nulls(1, batch["version"].type) if known is None else known[-1:]
+        known = pa.concat_arrays([before, batch["version"].filter(batch["has_version"])])
+        latest = pc.cumulative_sum(batch["has_version"].cast(pa.int64()))
         current = pc.if_else(pc.equal(pc.struct_field(known, key).take(latest), batch["key"]), latest, None)
-        if len(events := batch["event"].drop_null()):
-            found = compute(events, known, current.filter(batch["event"].is_valid()))
+        if len(events := batch["event"].filter(batch["is_event"])):
+            found = compute(events, known, current.filter(batch["is_event"]))
             yield pa.record_batch([*events.flatten(), *found], names)
