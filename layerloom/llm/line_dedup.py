@@ -8,7 +8,7 @@
    pair by pair.
 4. Of each component, the first occurrence in the corpus stays.
 
-Lines and shingles are identified by 64-bit hashes.
+Lines are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -112,10 +112,13 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """
     parts = matching.rows + 1
     orders = [band * _GOLDEN % 2**64 - 2**63 for band in range(matching.bands)]
+    # At a fixed width per character, a shingle is found without counting from the start of the line.
+    shingle_bytes = matching.shingle_chars * _CHARACTER_BYTES
+    last_start = F.greatest(F.length("characters") - (shingle_bytes - 1), F.lit(1))
     shingles = (
-        lines.select("line_id", _characters("line").alias("characters"))
-        .withColumn("start", F.explode(_shingle_starts("characters", matching)))
-        .select("line_id", _shingle("characters", F.col("start"), matching).alias("shingle"))
+        lines.select("line_id", F.encode(F.make_valid_utf8("line"), "UTF-32").alias("characters"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHARACTER_BYTES))))
+        .select("line_id", F.xxhash64(F.substring("characters", F.col("start"), shingle_bytes)).alias("shingle"))
     )
     part = F.shiftright(F.col("shingle").bitwiseAND(0xFFFF) * parts, 16)
     minima = shingles.groupBy("line_id", part.alias("part")).agg(
@@ -143,35 +146,24 @@ def _followers(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _compared_with_leaders(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per pair: whether it is ``alike``, the line's shingles ``inside`` and ``outside`` the leader, the ``difference``.
+    """Per pair: the line's shingles ``inside`` and ``outside`` the leader, ``alike``, and their ``difference``."""
 
-    The last bit of a shingle's hash is made to tell whose it is. After sorting, one that both lines have
-    stands beside its twin.
-    """
-
-    def shingles(characters: str, mark: Callable[[Column], Column]) -> Column:
-        return F.transform(_shingle_starts(characters, matching), lambda at: mark(_shingle(characters, at, matching)))
-
-    def has_no_twin(shingle: Column, at: Column) -> Column:
-        beside = F.when(shingle.bitwiseAND(1) == 1, at - 1).otherwise(at + 1)
-        return ~shingle.bitwiseXOR(1).eqNullSafe(F.get("distinct", beside))
+    def shingles(line: str) -> Column:
+        found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{matching.shingle_chars}}}))."), 1)
+        return F.when(F.length(line) < matching.shingle_chars, F.array(line)).otherwise(found)
 
-    both = F.concat(shingles("own", lambda own: own.bitwiseOR(1)), shingles("led", lambda led: led.bitwiseAND(-2)))
-    distinct = F.filter("both", lambda shingle, at: ~shingle.eqNullSafe(F.get("both", at + 1)))
-    lines = texts.select("line_id", "line")
+    lines, inside = texts.select("line_id", "line"), F.col("inside")
     return (
         frames.look_up(pairs.join(lines, "line_id"), lines.toDF("leader", "leader_line"), ["leader"])
-        .select(*pairs.columns, _characters("line").alias("own"), _characters("leader_line").alias("led"))
-        .withColumn("both", F.sort_array(both))
-        .withColumn("distinct", distinct)
-        .withColumn("difference", F.filter("distinct", has_no_twin))
-        .withColumn("inside", ((F.size("distinct") - F.size("difference")) / 2).cast("long"))
+        .select(*pairs.columns, F.array_distinct(shingles("line")).alias("own"), shingles("leader_line").alias("led"))
+        .withColumns({"gained": F.array_except("own", "led"), "lost": F.array_except("led", "own")})
+        .withColumn("inside", F.size("own").cast("long") - F.size("gained"))
         .select(
             *pairs.columns,
-            "inside",
-            F.size(F.filter("difference", lambda shingle: shingle.bitwiseAND(1) == 1)).alias("outside"),
-            _reaches(F.col("inside"), F.col("inside") + F.size("difference"), matching).alias("alike"),
-            F.when(F.col("buckets") != 0, F.col("difference")).alias("difference"),
+            inside,
+            F.size("gained").alias("outside"),
+            _reaches(inside, inside + F.size("gained") + F.size("lost"), matching).alias("alike"),
+            F.when(F.col("buckets") != 0, F.concat("gained", "lost")).alias("difference"),
         )
     )
 
@@ -218,17 +210,3 @@ def _reaches(shared: Column, union: Column, matching: LineMatching) -> Column:
 
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_BLANKS)) == ""
-
-
-def _characters(line: str) -> Column:
-    """A line at a fixed width per character, where a shingle is found without counting from the start."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
-
-
-def _shingle_starts(characters: str, matching: LineMatching) -> Column:
-    last = F.length(characters) - (matching.shingle_chars * _CHARACTER_BYTES - 1)
-    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
-
-
-def _shingle(characters: str, start: Column, matching: LineMatching) -> Column:
-    return F.xxhash64(F.substring(characters, start, matching.shingle_chars * _CHARACTER_BYTES))
