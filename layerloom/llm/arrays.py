@@ -6,7 +6,9 @@ Spark moves such a value with one copy, where it would convert an array element
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,10 @@ import zstandard
 
 TOKEN_ID = np.dtype("<u4")
 
+_GATHERED_BYTES = 128 * 2**20
+
+_Batch = TypeVar("_Batch", pa.Array, pa.RecordBatch)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last one ends."""
@@ -47,6 +53,23 @@ def concatenated(table: pa.Array, picks: np.ndarray, bounds: np.ndarray) -> pa.A
     return cut_at(data, entry_bounds[bounds])
 
 
+def gathered(batches: Iterable[_Batch]) -> Iterator[_Batch]:
+    """The same batches, each handed on only when 128 MiB of them, or all, have come.
+
+    A task that writes much while much input is waiting fills its socket in both directions, which can stall
+    it for good. Such a task gathers its input or its output, whichever is smaller.
+    """
+    waiting, size = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _GATHERED_BYTES:
+            size = 0
+            while waiting:
+                yield waiting.popleft()
+    yield from waiting
+
+
 def blocks_of(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, in blocks that end with the row that takes ``column`` to ``block_bytes``."""
     held, room = [], block_bytes

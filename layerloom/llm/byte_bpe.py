@@ -100,7 +100,8 @@ def encode(
     id_type = texts.schema["id"].dataType
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_split_block(block, pattern, shards) for block in arrays.blocks_of(batches, "text", block_bytes))
+        blocks = arrays.blocks_of(batches, "text", block_bytes)
+        return arrays.gathered(_split_block(block, pattern, shards) for block in blocks)
 
     layout = StructType.fromDDL("word_counts binary, positions binary, word_shards binary, words map<int, binary>")
     blocks = texts.mapInArrow(split, layout.add("doc_ids", ArrayType(id_type)))
@@ -128,9 +129,10 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "ids")
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array([shared.value.get(rank, "�".encode()) for rank in range(unknown + 1)])
-        for packed in batches:
-            data, bounds = arrays.bytes_and_bounds(packed)
-            yield arrays.concatenated(table, np.minimum(data.view(TOKEN_ID), unknown), bounds // TOKEN_ID.itemsize)
+        return arrays.gathered(
+            arrays.concatenated(table, np.minimum(data.view(TOKEN_ID), unknown), bounds // TOKEN_ID.itemsize)
+            for data, bounds in map(arrays.bytes_and_bounds, batches)
+        )
 
     return encoded.withColumn("decoded", F.when(F.col(ids_col).isNotNull(), to_bytes(ids_col)))
 
@@ -173,7 +175,7 @@ def _encode_shard(asked: Iterable[pa.RecordBatch], ranks: Mapping[bytes, int]) -
         ids = encode_word(word, ranks)
         return pack(f"<{len(ids)}I", *ids)
 
-    for batch in asked:
+    for batch in arrays.gathered(asked):
         sizes, ids = [], []
         for parcel in batch["words"].to_pylist():
             answers = list(map(packed_ids, zstandard.decompress(parcel).split(_WORD_END)))
@@ -188,7 +190,7 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def numbers(*cells: pa.BinaryScalar) -> np.ndarray:
         return np.concatenate([np.empty(0, TOKEN_ID), *(decompress_numbers(cell.as_py()) for cell in cells)])
 
-    for block in (row for batch in batches for row in batch.to_struct_array()):
+    for block in (row for batch in arrays.gathered(batches) for row in batch.to_struct_array()):
         answers = sorted(block["answers"].values or [], key=lambda answer: answer["shard"].as_py())
         ids, sizes = (numbers(*(answer[name] for answer in answers)) for name in ("ids", "sizes"))
         by_shard = arrays.cut_at(ids, arrays.bounds_of(sizes))

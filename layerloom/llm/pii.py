@@ -8,7 +8,7 @@ hold no personal data, and without the key a surrogate tells nothing but the for
 from __future__ import annotations
 
 import hmac
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from random import Random
 
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from layerloom.batches import to_struct
 from layerloom.llm import frames
+from layerloom.llm.arrays import gathered
 from layerloom.llm.person_names import GIVEN_NAMES
 from layerloom.llm.pii_entities import find_mentions, make_value, spelled_like
 
@@ -125,8 +126,9 @@ def _mentions(docs: DataFrame, key: bytes, given_names: Mapping[str, str], id_co
     return listed.select("doc", F.inline_outer("found")).dropna(subset="kind")
 
 
-def _rewritten(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    return pa.array(map(_rewrite, texts.to_pylist(), edits.to_pylist()), _REWRITTEN)
+def _rewritten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    rewritten = (map(_rewrite, texts.to_pylist(), edits.to_pylist()) for texts, edits in batches)
+    return gathered(pa.array(batch, _REWRITTEN) for batch in rewritten)
 
 
 def _rewrite(text: str | None, edits: list[dict] | None) -> tuple[str | None, list[tuple]]:

@@ -74,8 +74,8 @@ def write_tokens(
             offset += len(ids)
 
     schema = StructType.fromDDL(_SHARD).add("doc_ids", ArrayType(rows.schema["id"].dataType))
-    shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, schema)
-    shards.write.parquet(f"{path}/shards")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.mapInArrow(lambda batches: arrays.gathered(compress(batches)), schema).write.parquet(f"{path}/shards")
     sizes = sorted(spark.read.schema(_SHARD).parquet(f"{path}/shards").groupBy("part").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
     parts = ({"part": part, "part_start": start} for (part, _), start in zip(sizes, starts))
@@ -86,7 +86,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: ``doc_id``, ``start`` (the tokens before it), ``n_tokens`` and its packed ``ids``."""
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.gathered(batches):
             for start, doc_ids, lengths, grammar in zip(*batch.columns):
                 bounds = arrays.bounds_of(lengths.values.to_numpy())
                 ids = arrays.cut_at(Grammar.from_bytes(grammar.as_py()).expand(), bounds * TOKEN_ID.itemsize)

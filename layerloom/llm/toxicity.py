@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from layerloom.llm import frames
+from layerloom.llm.arrays import gathered
 from layerloom.llm.crf import STEM_LENGTHS, Tagger, Tokens
 
 # The bounds of a fit: documents per label, marker words, and passages per kind.
@@ -99,7 +100,7 @@ def label_tokens(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         beginnings = {marker.rstrip("*")[: STEM_LENGTHS[0]] for marker in markers}
-        for batch in batches:
+        for batch in gathered(batches):
             rows = [found for row in batch.to_pylist() for found in _passages(markers, beginnings, **row)]
             yield pa.RecordBatch.from_pylist(rows, _PASSAGE)
 
@@ -174,7 +175,7 @@ def _sample_of_each(frame: DataFrame, stratum: str, bound: int, key: str) -> Dat
 def _word_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch, each word's number of clean documents, and the hash of its neighbours in each toxic one."""
     schema = pa.struct({"word": pa.string(), "context": pa.int64(), "clean": pa.int64()})
-    for batch in batches:
+    for batch in gathered(batches):
         clean, contexts = Counter(), set()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = _TOKEN.findall(text.lower())

@@ -62,3 +62,11 @@ def test_blocks_keep_every_row_in_order_and_end_at_their_size():
     batches = pa.table({"text": texts}).to_batches(3)
     blocks = [block["text"].to_pylist() for block in arrays.blocks_of(batches, "text", 100)]
     assert blocks == [texts[:4], texts[4:7], texts[7:]]
+
+
+def test_gathered_batches_wait_for_a_full_lot_and_none_is_lost(monkeypatch):
+    monkeypatch.setattr(arrays, "_GATHERED_BYTES", 24)
+    numbers = iter(range(8))
+    batches = arrays.gathered(pa.array([number]) for number in numbers)
+    assert next(batches).to_pylist() == [0] and next(numbers) == 3
+    assert [batch[0].as_py() for batch in batches] == [1, 2, 4, 5, 6, 7]
