@@ -13,7 +13,6 @@ Lines are identified by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
