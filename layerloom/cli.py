@@ -97,7 +97,7 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Score digit text files as they arrive and keep a running tally. A new start goes on where the last one stopped."""
+    """Score digit text files as they arrive and keep a tally. A new start goes on where the last one stopped."""
     spark = _session(args)
     network = load_network(spark, args.model, args.model_name)
     lines = stream_lines(spark, args.input)

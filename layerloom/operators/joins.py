@@ -103,6 +103,7 @@ def map_as_of(
 
     mark = F.when(~F.col("is_event"), F.struct("key", "at", "id"))
     slices = sliced.groupBy("slice").agg(F.min("row").alias("row"), F.max(mark).alias("last"))
+    # This window sees one row per slice.
     earlier = F.max("last").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
     carried = slices.select("row", earlier.alias("mark")).join(marks.withColumn("mark", mark), "mark")
     carried = checkpointed(carried.select("row", "version").dropDuplicates(["row"]))

@@ -147,7 +147,8 @@ def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _class_tally(spark: SparkSession, folder: str, keep: int | None = None) -> KeyedTable:
     columns = "label int, predicted_class int, n bigint, total_error double, batch_no bigint"
-    return KeyedTable(spark, table_path(folder), columns, ["label", "predicted_class"], ["batch_no"], keep_snapshots=keep)
+    keys = ["label", "predicted_class"]
+    return KeyedTable(spark, table_path(folder), columns, keys, ["batch_no"], keep_snapshots=keep)
 
 
 def _hourly_counts(spark: SparkSession, folder: str, keep: int | None = None) -> KeyedTable:
