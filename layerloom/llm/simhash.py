@@ -64,9 +64,10 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``, even if it is repeated."""
-    kept = _rooted(docs, shingle_words, max_distance, id_col, text_col, TILE_ROWS).groupBy("root")
-    rows = frames.wrapped(docs, doc=frames.document_key(id_col, text_col)).dropDuplicates(["doc"])
-    return frames.unwrapped(rows.join(kept.agg(F.min("doc").alias("doc")), "doc", "left_semi"))
+    groups = _rooted(docs, shingle_words, max_distance, id_col, text_col, TILE_ROWS).groupBy("root")
+    rows = frames.wrapped(docs, doc=frames.document_key(id_col, text_col))
+    kept = rows.join(groups.agg(F.min("doc").alias("first")), F.col("doc") == F.col("first"))
+    return frames.unwrapped(kept.dropDuplicates(["first"]))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
