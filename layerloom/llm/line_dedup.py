@@ -8,7 +8,7 @@
    pair by pair.
 4. Of each component, the first occurrence in the corpus stays.
 
-Lines are identified by 64-bit hashes.
+Lines and shingles are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -111,11 +111,10 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """
     parts = matching.rows + 1
     orders = [band * _GOLDEN % 2**64 - 2**63 for band in range(matching.bands)]
-    # At a fixed width per character, a shingle is found without counting from the start of the line.
     shingle_bytes = matching.shingle_chars * _CHARACTER_BYTES
     last_start = F.greatest(F.length("characters") - (shingle_bytes - 1), F.lit(1))
     shingles = (
-        lines.select("line_id", F.encode(F.make_valid_utf8("line"), "UTF-32").alias("characters"))
+        lines.select("line_id", _characters("line").alias("characters"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHARACTER_BYTES))))
         .select("line_id", F.xxhash64(F.substring("characters", F.col("start"), shingle_bytes)).alias("shingle"))
     )
@@ -146,15 +145,11 @@ def _followers(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _compared_with_leaders(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per pair: the line's shingles ``inside`` and ``outside`` the leader, ``alike``, and their ``difference``."""
-
-    def shingles(line: str) -> Column:
-        found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{matching.shingle_chars}}}))."), 1)
-        return F.when(F.length(line) < matching.shingle_chars, F.array(line)).otherwise(found)
-
     lines, inside = texts.select("line_id", "line"), F.col("inside")
+    own, led = _shingles("line", matching), _shingles("leader_line", matching)
     return (
         frames.look_up(pairs.join(lines, "line_id"), lines.toDF("leader", "leader_line"), ["leader"])
-        .select(*pairs.columns, F.array_distinct(shingles("line")).alias("own"), shingles("leader_line").alias("led"))
+        .select(*pairs.columns, F.array_distinct(own).alias("own"), led.alias("led"))
         .withColumns({"gained": F.array_except("own", "led"), "lost": F.array_except("led", "own")})
         .withColumn("inside", F.size("own").cast("long") - F.size("gained"))
         .select(
@@ -203,6 +198,23 @@ def _links_between_followers(compared: DataFrame, roots: DataFrame, matching: Li
     return strays.alias("a").join(others.alias("b").hint("merge"), linked).select("a.root", "b.root")
 
 
+def _characters(line: str) -> Column:
+    """A line at a fixed width per character, in which a shingle is found without counting from the start."""
+    return F.encode(F.make_valid_utf8(line), "UTF-32")
+
+
+def _shingles(line: str, matching: LineMatching) -> Column:
+    """The hashes of all shingles of a line, repeats included."""
+    width = matching.shingle_chars * _CHARACTER_BYTES
+
+    def hashes(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(characters) - (width - 1), F.lit(1)), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, width)))
+
+    # A binary column is copied whole each time that a lambda reads it. A lambda's own argument is not.
+    return F.transform(F.array(_characters(line)), hashes)[0]
+
+
 def _reaches(shared: Column, union: Column, matching: LineMatching) -> Column:
     return shared + _ROUNDING >= union * matching.threshold
 
