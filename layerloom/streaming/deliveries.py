@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from layerloom.batches import in_lots
 from layerloom.session import ship_package
 
-_BATCH_ROWS = 2_000
-
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str], event_time: str, max_delay: str | None) -> DataFrame:
     """The first row of each key, where rows of one key are copies.
@@ -20,19 +18,20 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], event_time: str, ma
     Without ``max_delay`` every key is remembered, so a repeat is dropped and a late row is kept however
     late it comes. With one, such as "4 days", state is bounded, and rows later than that may be lost.
 
-    Streaming deduplication has no map-side step, so each task first drops the copies that it sees itself.
-    A row that is resent in a storm then reaches its state partition about once per task.
+    Streaming deduplication has no map-side step, so each task first drops the copies within each Arrow batch of
+    keys. A row that is resent in a storm then reaches its state partition once per such batch, by default of
+    10,000 rows. The other columns never travel to Python, so their size does not matter to its memory.
     """
     ship_package(stream.sparkSession)
     keys = list(keys)
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in in_lots(batches):
-            numbered = lot.select(keys).append_column("_row", pa.array(np.arange(lot.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield from lot.take(firsts["_row_min"]).to_batches(_BATCH_ROWS)
-
-    thinned = stream.mapInArrow(thin_out, stream.schema.toNullable())
+    is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()
+    thinned = stream.filter(is_first(*keys))
     if max_delay is None:
         return thinned.dropDuplicates(keys)
     return thinned.withWatermark(event_time, max_delay).dropDuplicates(sorted({*keys, event_time}))
+
+
+def _first_in_batch(*keys: pa.Array) -> pa.Array:
+    rows, names = np.arange(len(keys[0])), [f"key_{at}" for at in range(len(keys))]
+    firsts = pa.table([*keys, rows], [*names, "row"]).group_by(names, use_threads=False).aggregate([("row", "min")])
+    return pa.array(np.isin(rows, firsts["row_min"].to_numpy()))
