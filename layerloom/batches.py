@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql.types import StringType, StructType, UserDefinedType
 # Grey values run from 0 to 255; networks see them divided by 255.
 MAX_GREY = 255.0
 
-_LOT_BYTES = 128 * 2**20
+_LOT_BYTES = 2**20
 
 
 class VectorColumn(NamedTuple):
@@ -58,11 +59,7 @@ def select_vectors(frame: DataFrame, *columns: VectorColumn) -> list[Column]:
 
 
 def in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather batches into tables of up to about 128 MiB.
-
-    A task that answers each batch with a large one fills the socket to its JVM in both directions, and
-    the two then stall each other. Reading a whole lot before answering keeps one direction free.
-    """
+    """Gather batches into tables of about 1 MiB. A larger batch is not cut."""
     lot, size = [], 0
     for batch in batches:
         lot.append(batch)
@@ -74,6 +71,20 @@ def in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(lot)
 
 
+def spooled(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The same batches, once the last has been made. More than one lot of them waits in a temporary file.
+
+    A task that answers each batch with a large one fills the socket to its JVM in both directions, and
+    the two then stall each other. Reading all input before answering keeps one direction free.
+    """
+    with SpooledTemporaryFile(_LOT_BYTES) as spool:
+        with pa.ipc.new_stream(spool, schema) as writer:
+            for lot in in_lots(batches):
+                writer.write_table(lot)
+        spool.seek(0)
+        yield from pa.ipc.open_stream(spool)
+
+
 def lengths(vectors: pa.Array) -> np.ndarray:
     """The length of each vector; 0 for a null one."""
     if pa.types.is_struct(vectors.type):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from layerloom.batches import VectorColumn, in_lots, lengths, to_matrix
+from layerloom.batches import VectorColumn, lengths, spooled, to_matrix
 from layerloom.training.optimizers import input_sums
 
 _BLOCK_VALUES = 2**18
@@ -55,8 +55,7 @@ def pack_blocks(
                 blocks = [{"fault": str(fault)}]
             yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
 
-    for lot in in_lots(packed()):
-        yield from lot.to_batches()
+    return spooled(packed(), _BLOCK_SCHEMA)
 
 
 def decode_matrix(cell: pa.BinaryScalar, rows: int, width: int, divisor: float) -> np.ndarray:

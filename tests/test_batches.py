@@ -1,8 +1,11 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from layerloom import batches
+from layerloom.training import blocks
 from tests.awkward_tables import VEC
 
 MATRIX = [[0.0, 0.5, 0.0], [120.0, 0.0, -3.0], [0.0, 0.0, 0.0]]
@@ -32,3 +35,22 @@ def test_lots_are_bounded_and_keep_every_row(monkeypatch):
     monkeypatch.setattr(batches, "_LOT_BYTES", 16)
     lots = batches.in_lots(pa.record_batch({"id": [number]}) for number in range(5))
     assert [lot["id"].to_pylist() for lot in lots] == [[0, 1], [2, 3], [4]]
+
+
+@pytest.mark.parametrize("count", [0, 1, 64])
+def test_blocks_wait_for_the_end_of_the_input_without_filling_memory(monkeypatch, count):
+    monkeypatch.setattr(blocks.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    features, before, held = np.random.default_rng(0).random((640, 100)), pa.total_allocated_bytes(), []
+    vectors = {"features": batches.to_vectors(features), "target": batches.to_vectors(features[:, :1])}
+
+    def examples():
+        for _ in range(count):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.record_batch({"group": [0] * 640, **vectors})
+
+    rows_so_far = []
+    for packed in blocks.pack_blocks(batches.FEATURES, batches.TARGET, examples()):
+        assert len(held) == count and max(held) < 4 * 2**20
+        assert np.array_equal(blocks.decode_matrix(packed["inputs"][0], 640, 100, 1.0), features)
+        rows_so_far += packed["part_rows"].to_pylist()
+    assert rows_so_far == [640 * (at + 1) for at in range(count)]
