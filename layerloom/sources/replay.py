@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from layerloom.session import overridden, unset
 from layerloom.sources.folders import exists, move
 from layerloom.sources.tables import literal_pattern, stream_parquet
 
+# With a file open per delivery, a task writes its rows as they come instead of first sorting them all in memory.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class Replay:
     """All rows of a table, unchanged, divided by the integer ``delivery`` and held back until they are delivered."""
@@ -15,7 +19,8 @@ class Replay:
         self._spark = table.sparkSession
         self._schema = table.schema
         self._path = path
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{path}/held")
+        with overridden(self._spark, unset(self._spark, _WRITE_SETTINGS)):
+            table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{path}/held")
 
     def deliver(self, number: int) -> None:
         held = f"{self._path}/held/delivery={number}"
