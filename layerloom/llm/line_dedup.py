@@ -63,11 +63,16 @@ def dedup_lines(
     rows = frames.wrapped(docs, doc=frames.document_key(id_col, text_col), lines=F.split(text_col, "\n"))
     lines = rows.select("doc", F.posexplode_outer("lines").alias("position", "line"))
     lines = lines.filter(~_is_blank(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+    lines, roots = _matched_lines(lines, matching)
+    member, places = F.isnotnull("line"), ["doc", "position", "root"]
     kept = (
-        with_root(lines.drop("line"), "line_id", line_roots(lines.select("line_id", "line"), matching))
+        with_root(lines.filter(member), "line_id", roots)
+        .select(places)
+        .union(lines.filter(~member).withColumnRenamed("line_id", "root").select(places))
         .groupBy("root")
         .agg(F.min(F.struct("doc", "position")).alias("first"))
-        .groupBy(F.col("first.doc").alias("doc"))
+        # Collecting sorts by the keys, and a leading number spares it nearly all comparisons of structs.
+        .groupBy(F.hash("first.doc").alias("route"), F.col("first.doc").alias("doc"))
         .agg(F.collect_list("first.position").alias("kept"))
     )
     blank = F.array_compact(F.transform("lines", lambda line, position: F.when(_is_blank(line), position)))
@@ -75,7 +80,8 @@ def dedup_lines(
     counted = F.coalesce(F.array_size("lines"), F.lit(0))
     return frames.unwrapped(
         frames.wrapped(docs, doc=frames.document_key(id_col, text_col))
-        .join(kept, "doc", "left")
+        .withColumn("route", F.hash("doc"))
+        .join(kept.hint("shuffle_hash"), ["route", "doc"], "left")
         .withColumn("lines", F.split(F.col("row")[text_col], "\n"))
         .withColumn("staying", staying),
         {
@@ -88,17 +94,27 @@ def dedup_lines(
 
 def line_roots(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The components, in the form of ``find_roots``, among the rows ``(line_id, line)``."""
+    return _matched_lines(lines, matching)[1]
+
+
+def _matched_lines(lines: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The rows, staged with a null ``line`` unless it shares a bucket, and their components.
+
+    Later steps read the staged rows instead of splitting the corpus again. A row with a null is its own root.
+    """
     buckets = line_buckets(lines.dropDuplicates(["line_id"]), matching)
     buckets = frames.staged(buckets, "line-buckets", _SIGNATURE_SETTINGS)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("lines")).filter("lines > 1")
     members = frames.staged(frames.look_up(buckets, shared.hint("shuffle_hash"), ["bucket"]), "bucket-members")
 
-    wanted = members.select("line_id").distinct().hint("shuffle_hash")
-    texts = frames.look_up(lines, wanted, ["line_id"]).groupBy("line_id", "line").agg(F.count("*").alias("copies"))
+    wanted = members.select("line_id").distinct().withColumn("member", F.lit(True)).hint("shuffle_hash")
+    marked = frames.look_up(lines, wanted, ["line_id"], "left")
+    lines = frames.staged(marked.withColumn("line", F.when(F.col("member"), F.col("line"))).drop("member"), "lines")
+    texts = lines.filter(F.isnotnull("line")).groupBy("line_id", "line").agg(F.count("*").alias("copies"))
     texts = frames.staged(texts, "member-lines")
     compared = frames.staged(_compared_with_leaders(_followers(members, texts), texts, matching), "compared-lines")
     roots = find_roots(compared.filter("alike").select("line_id", "leader"))
-    return find_roots(roots.union(_links_between_followers(compared, roots, matching)))
+    return lines, find_roots(roots.union(_links_between_followers(compared, roots, matching)))
 
 
 def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -119,7 +135,8 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .select("line_id", F.xxhash64(F.substring("characters", F.col("start"), shingle_bytes)).alias("shingle"))
     )
     part = F.shiftright(F.col("shingle").bitwiseAND(0xFFFF) * parts, 16)
-    minima = shingles.groupBy("line_id", part.alias("part")).agg(
+    # With the part as the first key, a line's parts lie apart in the hash map and collide less often.
+    minima = shingles.groupBy(part.alias("part"), "line_id").agg(
         *(F.min(F.col("shingle").bitwiseXOR(order)).alias(f"least_{band}") for band, order in enumerate(orders))
     )
     bands = [

@@ -78,5 +78,12 @@ def test_banding_finds_pairs_at_the_threshold_and_leaves_strangers_apart(spark):
     assert all(len({line_id // 2 for line_id in members}) == 1 for members in met) and len(met) >= 0.97 * 600
 
 
+def test_rewriting_does_not_split_the_corpus_into_rows_again(spark, capsys):
+    deduplicated = dedup_lines(frame_of(spark, [(1, "menu\nfirst"), (2, "second\nmenu")]))
+    deduplicated.explain()
+    assert "posexplode" not in capsys.readouterr().out
+    assert sorted(deduplicated.select("doc_id", "text").collect()) == [(1, "menu\nfirst"), (2, "second")]
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame_of(spark, [])).collect() == []
