@@ -60,10 +60,15 @@ def pack_blocks(
 
 def decode_matrix(cell: pa.BinaryScalar, rows: int, width: int, divisor: float) -> np.ndarray:
     """A block's ``inputs`` or ``targets`` as the network sees them."""
+    return np.divide(stored_matrix(cell, rows, width), divisor, dtype=np.float64)
+
+
+def stored_matrix(cell: pa.BinaryScalar, rows: int, width: int) -> np.ndarray:
+    """The same undivided, in the type in which they are cached."""
     content = cell.as_buffer()
     kind = np.dtype(chr(content[0]))
     values = np.frombuffer(pa.decompress(content[1:], rows * width * kind.itemsize, "lz4"), kind)
-    return np.divide(values.reshape(rows, width), divisor, dtype=np.float64)
+    return values.reshape(rows, width)
 
 
 def _blocks_of(batch: pa.RecordBatch, inputs: VectorColumn, targets: VectorColumn) -> Iterator[dict]:

@@ -25,8 +25,9 @@ from layerloom.batches import FEATURES, TARGET, VectorColumn, select_vectors
 from layerloom.network import Network
 from layerloom.session import share_networks, ship_package
 from layerloom.sources.folders import checkpointed
-from layerloom.training.blocks import BLOCK_COLUMNS, InvalidExamples, decode_matrix, pack_blocks
+from layerloom.training.blocks import BLOCK_COLUMNS, InvalidExamples, decode_matrix, pack_blocks, stored_matrix
 from layerloom.training.optimizers import Fit, Point, Search
+from layerloom.training.strips import StripSums, has_wide_output
 
 MAX_GROUPS = 100_000
 
@@ -173,7 +174,8 @@ class TrainingSet:
 
         shared = share_networks(self._spark, [request.network for request in requests])
         try:
-            task = partial(_sum_blocks, shared, dict(readers), self._divisors, with_gradient)
+            summing = _sum_by_strips if all(has_wide_output(network) for network, _ in requests) else _sum_blocks
+            task = partial(summing, shared, dict(readers), self._divisors, with_gradient)
             sizes = [1 + self.input_width + with_gradient * request.network.weights.size for request in requests]
             totals = _fetch_totals(blocks.mapInArrow(task, _PARTIAL_COLUMNS), self.tasks, sum(sizes))
         finally:
@@ -214,6 +216,36 @@ def _sum_blocks(
     yield from _partial_rows(totals, TaskContext.get().partitionId())
 
 
+def _sum_by_strips(
+    shared: Broadcast,
+    readers: dict[int, list[int]],
+    divisors: tuple[float, float],
+    with_gradient: bool,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The same for networks with a wide output layer."""
+    _settle_worker()
+    networks: list[Network] = shared.value
+    input_width, *_, output_width = networks[0].topology
+    running: dict[int, StripSums] = {}
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for group, rows, inputs, targets, sums in zip(*batch.columns):
+            if not (indices := readers.get(group.as_py())):
+                continue
+            given = stored_matrix(inputs, rows.as_py(), input_width)
+            wanted = stored_matrix(targets, rows.as_py(), output_width) if targets.is_valid else None
+            for index in indices:
+                if index not in running:
+                    running[index] = StripSums(networks[index], divisors, with_gradient)
+                running[index].add(given, wanted)
+                _add(totals, index, np.frombuffer(sums.as_buffer()))
+    for index in totals:
+        loss, gradient = running.pop(index).totals()
+        totals[index] = np.concatenate([[loss], totals[index], gradient])
+    yield from _partial_rows(totals, TaskContext.get().partitionId())
+
+
 @cache
 def _settle_worker() -> None:
     """Exempt the imported modules from the garbage collection that PySpark runs after every task.
