@@ -10,7 +10,7 @@ from __future__ import annotations
 import gc
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -39,6 +39,9 @@ _TASKS_PER_CORE = 2
 _MAX_TASK_VALUES = 2**27
 # Blocks are dealt out anew if one partition holds more than this many fair shares of a core.
 _MAX_IMBALANCE = 1.5
+# From so many values a core, a pass lasts as long as its busiest core works, and a slight excess is worth evening out.
+_LONG_PASS_VALUES = 2**22
+_MAX_LONG_IMBALANCE = 1.1
 # Partial sums are merged on the executors until at most this many values are left to fetch.
 _MAX_FETCHED_VALUES = 2**22
 _MERGE_FAN_IN = 32
@@ -146,15 +149,27 @@ class TrainingSet:
         values = self.rows() * max(self.input_width + self.output_width, _MIN_ROW_VALUES)
         worthwhile = max(1, math.ceil(values / _MIN_TASK_VALUES))
         partitions, busy_cores = self._partitions, min(worthwhile, cores)
-        if self._fullest_partition > _MAX_IMBALANCE * self.rows() / busy_cores:
-            # Packing again could put rows into other blocks, so a retried shuffle must not have to.
-            packed, self._cached = self._cached, checkpointed(self._cached).repartition(busy_cores).persist()
-            packed.unpersist()
-            partitions = busy_cores
         self.tasks = min(worthwhile, partitions, max(_TASKS_PER_CORE * cores, math.ceil(values / _MAX_TASK_VALUES)))
+        fair_share = self.rows() / busy_cores
+        if values >= cores * _LONG_PASS_VALUES and self._busiest_core_rows(cores) > _MAX_LONG_IMBALANCE * fair_share:
+            self.tasks = partitions = cores * math.ceil(values / (cores * _MAX_TASK_VALUES))
+            self._deal_out(lambda blocks: _in_fixed_order(blocks, self.tasks))
+        elif self._fullest_partition > _MAX_IMBALANCE * fair_share:
+            self.tasks = partitions = busy_cores
+            self._deal_out(lambda blocks: blocks.repartition(self.tasks))
         blocks = self._cached.select("group", "rows", "inputs", "targets", "input_sums")
         self._blocks = blocks.coalesce(self.tasks) if self.tasks < partitions else blocks
 
+    def _busiest_core_rows(self, cores: int) -> float:
+        """An estimate. Tasks run in waves, so a single task more than there are cores gives one core two."""
+        turns = math.ceil(self.tasks / cores) * math.ceil(self._partitions / self.tasks)
+        return self._fullest_partition + (turns - 1) * self.rows() / self._partitions
+
+    def _deal_out(self, deal: Callable[[DataFrame], DataFrame]) -> None:
+        # Packing again could put rows into other blocks, so a retried shuffle must not have to.
+        packed, self._cached = self._cached, deal(checkpointed(self._cached)).persist()
+        packed.unpersist()
+
     def _run_pass(self, requests: Sequence[Request], with_gradient: bool) -> list[Point]:
         if not requests:
             return []
@@ -189,6 +204,12 @@ class TrainingSet:
         return points
 
 
+def _in_fixed_order(blocks: DataFrame, partitions: int) -> DataFrame:
+    """Equal partitions, sorted so that the order in which a shuffle delivers cannot change the last digits."""
+    numbered = blocks.withColumn("number", F.monotonically_increasing_id())
+    return numbered.repartition(partitions).sortWithinPartitions("group", "number").drop("number")
+
+
 def _sum_blocks(
     shared: Broadcast,
     readers: dict[int, list[int]],

@@ -109,6 +109,24 @@ def test_a_pass_is_the_same_however_it_is_divided_and_merged(spark, rows, monkey
         assert point.mean_input == pytest.approx(np.mean([row["features"] for row in used], axis=0))
 
 
+@pytest.mark.parametrize("waves, task_values", [(1, 2**27), (2, 2**27), (1, 2**13)])
+def test_a_long_pass_gives_every_core_the_same_work(spark, monkeypatch, waves, task_values):
+    limits = {"_MIN_TASK_VALUES": 1, "_LONG_PASS_VALUES": 1, "_MAX_TASK_VALUES": task_values}
+    for name, value in limits.items():
+        monkeypatch.setattr(dataset, name, value, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    examples = spark.range(0, 1200, numPartitions=waves * cores + 1).selectExpr(
+        "id", "array(sin(id), cos(id)) AS features", "array(id / 1200) AS target"
+    )
+    with TrainingSet(examples, group=F.col("id")) as data:
+        shares = data._blocks.select("group").rdd.glom().collect()
+        (point,) = data.evaluate([Request(START)])
+    assert len(shares) == data.tasks and data.tasks % cores == 0
+    assert max(map(len, shares)) <= 1.05 * 1200 / data.tasks and all(share == sorted(share) for share in shares)
+    gradient = brute_force.gradient(START.topology, START.weights, examples.collect())
+    assert point.rows == 1200 and point.gradient == pytest.approx(gradient, abs=1e-14)
+
+
 @pytest.mark.parametrize("value", [255.0, 256.0, -3.0, 127.5, 70_000.0, 0.1, 1e39])
 def test_cached_blocks_lose_no_precision(spark, value):
     network = Network([1, 1], [255 / value, 0.0])
