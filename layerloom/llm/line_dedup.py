@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerloom.llm import frames
@@ -24,12 +24,17 @@ from layerloom.llm.components import find_roots, with_root
 _BLANKS = " \t\x0b\x0c\r"
 _CHARACTER_BYTES = 4
 _LARGE_BUCKET = 8
+# The largest buckets are spotted on one line in so many. That changes how work is spread, never the result.
+_CROWD_SAMPLING = 256
+_MAX_CROWDS = 10_000
 _ROUNDING = 1e-9
 # Multiples of this differ in their leading bits, so the orders that they make put different shingles first.
 _GOLDEN = 0x9E3779B97F4A7C15
 
+# Hashes and distinct lines hardly repeat, so building Parquet dictionaries of them is wasted.
+_PLAIN_COLUMNS = {"parquet.enable.dictionary": "false"}
 # Every shingle looks up its line in the aggregation's hash map. This keeps a task's lines in the fast one.
-_SIGNATURE_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+_SIGNATURE_SETTINGS = {**_PLAIN_COLUMNS, "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 class LineMatching(NamedTuple):
@@ -64,17 +69,7 @@ def dedup_lines(
     lines = rows.select("doc", F.posexplode_outer("lines").alias("position", "line"))
     lines = lines.filter(~_is_blank(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
     lines, roots = _matched_lines(lines, matching)
-    member, places = F.isnotnull("line"), ["doc", "position", "root"]
-    kept = (
-        with_root(lines.filter(member), "line_id", roots)
-        .select(places)
-        .union(lines.filter(~member).withColumnRenamed("line_id", "root").select(places))
-        .groupBy("root")
-        .agg(F.min(F.struct("doc", "position")).alias("first"))
-        # Collecting sorts by the keys, and a leading number spares it nearly all comparisons of structs.
-        .groupBy(F.hash("first.doc").alias("route"), F.col("first.doc").alias("doc"))
-        .agg(F.collect_list("first.position").alias("kept"))
-    )
+    kept = _kept_positions(lines, roots)
     blank = F.array_compact(F.transform("lines", lambda line, position: F.when(_is_blank(line), position)))
     staying = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
     counted = F.coalesce(F.array_size("lines"), F.lit(0))
@@ -98,23 +93,67 @@ def line_roots(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _matched_lines(lines: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
-    """The rows, staged with a null ``line`` unless it shares a bucket, and their components.
+    """The first row of each distinct line, in the order of the other columns, and the lines' components.
 
-    Later steps read the staged rows instead of splitting the corpus again. A row with a null is its own root.
+    ``line`` and ``shared`` are null unless the line shares a bucket. A row with those nulls is its own root.
     """
-    buckets = line_buckets(lines.dropDuplicates(["line_id"]), matching)
-    buckets = frames.staged(buckets, "line-buckets", _SIGNATURE_SETTINGS)
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("lines")).filter("lines > 1")
-    members = frames.staged(frames.look_up(buckets, shared.hint("shuffle_hash"), ["bucket"]), "bucket-members")
-
-    wanted = members.select("line_id").distinct().withColumn("member", F.lit(True)).hint("shuffle_hash")
-    marked = frames.look_up(lines, wanted, ["line_id"], "left")
-    lines = frames.staged(marked.withColumn("line", F.when(F.col("member"), F.col("line"))).drop("member"), "lines")
-    texts = lines.filter(F.isnotnull("line")).groupBy("line_id", "line").agg(F.count("*").alias("copies"))
-    texts = frames.staged(texts, "member-lines")
-    compared = frames.staged(_compared_with_leaders(_followers(members, texts), texts, matching), "compared-lines")
+    places = lines.drop("line_id", "line").columns
+    distinct = (
+        lines.groupBy("line_id")
+        .agg(F.min(F.struct(*places, "line")).alias("first"), F.count("*").alias("copies"))
+        # This holds for every row. It makes both uses below need the same aggregates, so they read one shuffle.
+        .filter("copies > 0")
+        .select("line_id", "first.*", "copies")
+    )
+    shared = _shared_buckets(line_buckets(distinct, matching), _crowds(lines, matching)).hint("shuffle_hash")
+    marked = distinct.join(shared, "line_id", "left").withColumn("line", F.when(F.isnotnull("shared"), F.col("line")))
+    lines = frames.staged(marked, "lines", _SIGNATURE_SETTINGS)
+
+    members = lines.filter(F.isnotnull("shared"))
+    compared = _compared_with_leaders(_followers(members), members, matching)
+    compared = frames.staged(compared, "compared-lines", _PLAIN_COLUMNS)
     roots = find_roots(compared.filter("alike").select("line_id", "leader"))
-    return lines, find_roots(roots.union(_links_between_followers(compared, roots, matching)))
+    merged = find_roots(_links_between_followers(compared, roots, matching))
+    return lines, with_root(roots.toDF("node", "parent"), "parent", merged).select("node", "root").union(merged)
+
+
+def _crowds(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """A bounded number of the largest buckets, each with the number of its lines that were ``seen`` in a sample."""
+    sample = lines.filter(F.col("line_id") % _CROWD_SAMPLING == 0).dropDuplicates(["line_id"])
+    seen = line_buckets(sample, matching).groupBy("bucket").agg(F.count("*").alias("seen"))
+    return seen.filter(F.col("seen") > _LARGE_BUCKET).orderBy(F.desc("seen"), "bucket").limit(_MAX_CROWDS)
+
+
+def _shared_buckets(buckets: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Per line that is not alone in all its buckets, the ``shared`` ones, each with its number of ``lines``.
+
+    The rows of a crowded bucket are known to share it, so they stay spread over the tasks. Its ``lines`` are
+    those seen in the sample, which suffice to tell that it is large.
+    """
+    place = F.when(F.isnull("seen"), F.col("bucket")).otherwise(F.xxhash64("bucket", "line_id"))
+    return (
+        buckets.join(F.broadcast(crowds), "bucket", "left")
+        .withColumn("lines", F.coalesce("seen", F.count("*").over(Window.partitionBy(place))))
+        .filter("lines > 1")
+        .repartition("line_id")
+        .groupBy("line_id")
+        .agg(F.collect_list(F.struct("bucket", "lines")).alias("shared"))
+    )
+
+
+def _kept_positions(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per ``route`` and ``doc``, the positions ``kept``: those of the lines that come first in their component."""
+    member = F.isnotnull("shared")
+    firsts = (
+        with_root(lines.filter(member), "line_id", roots)
+        .groupBy("root")
+        .agg(F.min(F.struct("doc", "position")).alias("first"))
+        .select("first.*")
+        .union(lines.filter(~member).select("doc", "position"))
+    )
+    # Collecting sorts by the keys, and a leading number spares it nearly all comparisons of structs.
+    routed = firsts.withColumn("route", F.hash("doc")).repartition("route", "doc")
+    return routed.groupBy("route", "doc").agg(F.collect_list("position").alias("kept"))
 
 
 def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -146,16 +185,16 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return signatures.select("line_id", F.explode_outer("bands").alias("bucket")).dropna()
 
 
-def _followers(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _followers(lines: DataFrame) -> DataFrame:
     """Each line with each of its leaders, and a bitmap of the ``buckets`` in which others follow that one too.
 
     The most frequent line leads, since the rest are likely to be its variants. Failing that, large buckets
     draw their leaders independently, so that one odd line cannot lead a group's every bucket.
     """
     draw = F.when(F.col("lines") > _LARGE_BUCKET, F.xxhash64("line_id", "bucket")).otherwise(F.col("line_id"))
-    counted = members.join(texts.select("line_id", "copies"), "line_id")
-    leaders = counted.groupBy("bucket").agg(F.max_by("line_id", F.struct("copies", draw)).alias("leader"))
-    followers = frames.look_up(members, leaders, ["bucket"]).filter("line_id != leader")
+    members = lines.select("line_id", "copies", F.inline("shared"))
+    leaders = members.groupBy("bucket").agg(F.max_by("line_id", F.struct("copies", draw)).alias("leader"))
+    followers = frames.look_up(members, leaders.hint("shuffle_hash"), ["bucket"]).filter("line_id != leader")
     bit = F.expr("if(lines > 2, shiftleft(1L, int(bucket & 63)), 0)")
     return followers.groupBy("line_id", "leader").agg(F.bit_or(bit).alias("buckets"))
 
@@ -185,14 +224,16 @@ def _links_between_followers(compared: DataFrame, roots: DataFrame, matching: Li
     Two lines differ in just those shingles in which one of them differs from the leader and the other does
     not. So their exact similarity follows from the two differences, which are short.
     """
-    followers = with_root(compared.filter("buckets != 0"), "leader", roots).withColumnRenamed("root", "leader_root")
+    compared = compared.filter("buckets != 0")
+    followers = with_root(compared.drop("difference"), "leader", roots).withColumnRenamed("root", "leader_root")
     followers = with_root(followers, "line_id", roots).withColumn("stray", F.col("root") != F.col("leader_root"))
-    followers = frames.staged(followers, "followers")
+    followers = frames.staged(followers, "followers", _PLAIN_COLUMNS)
     slices = followers.groupBy("leader").agg(
         frames.slice_count(F.count("*"), matching.tile_rows).alias("member_slices"),
         frames.slice_count(F.count_if("stray"), matching.tile_rows).alias("stray_slices"),
     )
-    members = frames.look_up(followers, slices.filter("stray_slices > 0"), ["leader"])
+    members = frames.look_up(followers, slices.filter("stray_slices > 0"), ["leader"]).hint("shuffle_hash")
+    members = members.join(compared.select("line_id", "leader", "difference"), ["line_id", "leader"])
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(

@@ -3,7 +3,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from layerloom.llm import line_dedup
+from layerloom.llm import frames, line_dedup
 from layerloom.llm.line_dedup import LineMatching, dedup_lines, line_buckets, line_roots
 from tests.llm.corpora import components, frame_of, keeps_extra_columns, odd_documents, prose, words_of
 
@@ -85,5 +85,28 @@ def test_rewriting_does_not_split_the_corpus_into_rows_again(spark, capsys):
     assert sorted(deduplicated.select("doc_id", "text").collect()) == [(1, "menu\nfirst"), (2, "second")]
 
 
+def test_neither_lone_buckets_nor_copies_of_a_line_are_staged(spark, monkeypatch):
+    store, tables = frames.stored, []
+
+    def recorded(*arguments):
+        tables.append(store(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(frames, "stored", recorded)
+    rows = [(at, f"menu\n{prose(at, 20)}\nmenu") for at in range(30)]
+    found = dedup_lines(frame_of(spark, rows)).select("doc_id", "text", "n_lines", "n_removed")
+    assert sorted(found.collect()) == plain_dedup(rows)
+    assert max(table.count() for table in tables) == 31
+    assert sum("difference" in table.columns for table in tables) == 1
+
+
+def test_a_crowd_of_near_copies_is_spotted_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_CROWD_SAMPLING", 2)
+    lines = [edited(prose("base", 60), at, [at]) for at in range(60)] + [prose(at, 60) for at in range(20)]
+    frame = spark.createDataFrame(enumerate(lines), "line_id long, line string")
+    assert line_dedup._crowds(frame, LineMatching()).count() == LineMatching().bands
+    assert dict(line_roots(frame, LineMatching()).collect()) == dict.fromkeys(range(1, 60), 0)
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame_of(spark, [])).collect() == []
