pii_surrogates: keep clean documents out of the shuffle

Symptom: Replacing personal data shuffled more than it read: 583 MB written and 583 MB read for 0.51 GB of documents.
Evidence: 570 MB of that was all 256,410 documents, text included, going to the join with their edits, though most have none.
Fix: A quick pattern that every text with personal data matches now picks the documents to search and join; the others go straight to the output. Nothing is broadcast or cached for it, and results are unchanged.
Effect: at 0.6 GB of input CPU 284 -> 286 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1119 -> 1052 s, shuffle 7.02 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 18.19 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 204 -> 208 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -67,11 +67,15 @@ GIVEN_NAMES = {
 _TITLES = {
     title: gender for script in SCRIPTS.values() for gender, titles in script.titles.items() for title in titles.split()
 }
-_CAPITALISED = re.compile(r"[A-ZÀ-ÖØ-ÞĆČŁŚŠŻŽΆ-ΩЁА-Я][^\W\d_]+")
+_CAPITAL = "[A-ZÀ-ÖØ-ÞĆČŁŚŠŻŽΆ-ΩЁА-Я]"
+_CAPITALISED = re.compile(rf"{_CAPITAL}[^\W\d_]+")
 _FEMININE_FAMILY_NAME = re.compile(r"(?<=ов|ев|ёв|ин)а$")
 _LISTED_ATTEMPTS = 2
 _ATTEMPTS_PER_SYLLABLE = 6
 
+# RE2 has a fixed amount of memory for a pattern. A much longer list would slow it down, and then fail to compile.
+_MOST_NAMES_IN_CUE = 300
+
 
 def find_names(text: str, given_names: Mapping[str, str]) -> Iterator[tuple[int, int, str]]:
     """Start, end and form (role, script and gender) of each part of a name.
@@ -95,6 +99,18 @@ def find_names(text: str, given_names: Mapping[str, str]) -> Iterator[tuple[int,
                 break
 
 
+def name_cue(given_names: Mapping[str, str]) -> str:
+    """An RE2 pattern that every text with a name holds: a title or a given name, and then a capital.
+
+    If there are too many given names to list, any capitalised word counts as one.
+    """
+    given = sorted(filter(_CAPITALISED.fullmatch, given_names))
+    if len(given) > _MOST_NAMES_IN_CUE:
+        given = [f"{_CAPITAL}[^ .]+"]
+    openers = [*(rf"{title}\.? " for title in _TITLES), *(f"{name}[ -]" for name in given)]
+    return f"(?:{'|'.join(openers)}){_CAPITAL}"
+
+
 def make_name(form: str, random: Random, attempt: int) -> str:
     """A lower-case name of a form. The first attempts at a given name are real ones; later ones grow longer."""
     role, script_name, gender = form.split(":")

@@ -13,7 +13,8 @@ from functools import reduce
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -21,7 +22,7 @@ from layerloom.batches import to_struct
 from layerloom.llm import frames
 from layerloom.llm.arrays import gathered
 from layerloom.llm.person_names import GIVEN_NAMES
-from layerloom.llm.pii_entities import find_mentions, make_value, spelled_like
+from layerloom.llm.pii_entities import any_cue, find_mentions, make_value, spelled_like
 
 # Most entities keep their first proposal. The others make ever more at a time.
 _ATTEMPTS_BY_ROUND = [(0, 0), (1, 7), *((first, first + 15) for first in range(8, 256, 16))]
@@ -59,11 +60,14 @@ def replace_personal_data(
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
     )
-    rows = frames.wrapped(docs, doc=frames.document_key(id_col, text_col)).join(edits, "doc", "left")
-    # Only the texts that change travel to Python.
+    # Documents without a cue have no edits, so they go round the join and its shuffle.
+    cued = _has_cue(text_col, given_names)
+    rows = frames.wrapped(docs.filter(cued), doc=frames.document_key(id_col, text_col)).join(edits, "doc", "left")
+    clean = frames.wrapped(docs.filter(~cued), new=F.struct(F.lit(None), F.array()).cast(from_arrow_type(_REWRITTEN)))
+    # Only the texts that change travel to Python to be rewritten.
     changing = F.when(F.col("edits").isNotNull(), frames.whole_text(f"row.{text_col}"))
     rewrite = F.arrow_udf(_rewritten, from_arrow_type(_REWRITTEN))
-    rows = rows.withColumn("new", rewrite(changing, F.coalesce("edits", F.array())))
+    rows = rows.select("row", rewrite(changing, F.coalesce("edits", F.array())).alias("new")).unionByName(clean)
     text = F.coalesce("new.text", f"row.{text_col}")
     return frames.unwrapped(rows, {text_col: text, "surrogates": F.col("new.surrogates")})
 
@@ -111,14 +115,28 @@ def _digest(key: bytes, kind: str, value: str) -> bytes:
     return hmac.digest(key, f"{kind}:{value}".encode(), "sha256")[:16]
 
 
+def _has_cue(text_col: str, given_names: Mapping[str, str]) -> Column:
+    cue = any_cue(given_names)
+
+    # Arrow tries all cues in one step per byte. Spark's rlike tries each in turn, which takes many times as long.
+    @F.arrow_udf("boolean")
+    def screen(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, cue)
+
+    return screen(frames.whole_text(text_col))
+
+
 def _mentions(docs: DataFrame, key: bytes, given_names: Mapping[str, str], id_col: str, text_col: str) -> DataFrame:
+    cue = any_cue(given_names)
+
     def masked_mentions(text: str) -> list[tuple]:
         found = find_mentions(text, given_names)
         return [(start, end, kind, _digest(key, kind, value), form) for start, end, kind, value, form in found]
 
     @F.arrow_udf(from_arrow_type(pa.list_(_MENTION)))
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(map(masked_mentions, texts.to_pylist()), pa.list_(_MENTION))
+        screened = zip(texts, pc.match_substring_regex(texts, cue).to_pylist())
+        return pa.array([masked_mentions(text.as_py()) if cued else [] for text, cued in screened], pa.list_(_MENTION))
 
     found = find(frames.whole_text(text_col)).alias("found")
     listed = docs.select(frames.document_key(id_col, text_col).alias("doc"), found)

@@ -11,7 +11,7 @@ from random import Random
 from string import digits
 from typing import NamedTuple
 
-from layerloom.llm.person_names import find_names, make_name
+from layerloom.llm.person_names import find_names, make_name, name_cue
 
 _ATTEMPTS_PER_CHARACTER = 16
 _HEX_DIGITS = digits + "abcdef"
@@ -116,10 +116,15 @@ def _make_secret(form: str, random: Random, attempt: int) -> str:
 
 
 class Kind(NamedTuple):
-    """A text is searched for ``pattern`` only if it holds one of the ``signs``. The last group is the span."""
+    """A text is searched for ``pattern`` only if it holds one of the ``signs``. The last group is the span.
+
+    ``cue`` is a looser pattern that must match wherever ``pattern`` does, since a text without any cue is taken to
+    be clean. It is for Arrow's RE2, which cannot look around and whose shorthand classes know only ASCII.
+    """
 
     signs: Sequence[str]
     pattern: str
+    cue: str
     value: Callable[[str], str]
     make: Callable[[str, Random, int], str]
     form: Callable[[str], str] = _masked
@@ -132,6 +137,7 @@ KINDS = {
         ("=", ":", "AKIA", "ASIA", "_"),
         r"\b(A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})\b"
         r"""|(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?([^\s"']{5,}[^\s"'.,;)])""",
+        r"""A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|(?i:password|passwd|secret|token|ap.[_-]?key)["']? ?[=:]""",
         str,
         _make_secret,
         _secret_form,
@@ -140,6 +146,7 @@ KINDS = {
     "email": Kind(
         "@",
         r"(?<![\w.%+-])([\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})",
+        r"\S@\S+\.\S",
         str.lower,
         _before_last_dot(_scrambled),
         _before_last_dot(_masked),
@@ -147,6 +154,7 @@ KINDS = {
     "iban": Kind(
         digits,
         r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
+        r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}",
         _compact,
         _make_iban,
         lambda value: value[:2] + _masked(value[2:]),
@@ -156,22 +164,37 @@ KINDS = {
         digits,
         r"(?<![\w(])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])"
         r"|(?<!\w)\+(?:[17]|[0-9]{3}(?![0-9])|[0-9]{2})[ .-]?(\(?[0-9](?:[ .()-]{0,2}[0-9]){6,11})(?![0-9])",
+        r"[0-9]{3}(?:\) ?|[ .-])[0-9]{3}[ .-][0-9]{4}|\+[0-9](?:[ .()-]{0,2}[0-9]){7}",
         _compact,
         _make_phone,
     ),
     "card": Kind(
         digits,
         r"(?<!\w)(?<![0-9]\.)([2-6][0-9]{12,18}|[2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))(?!\w)",
+        r"[2-6][0-9]{3}(?:[ -]?[0-9]){9}",
         _compact,
         _make_card,
         lambda value: value[0] + _masked(value[1:]),
         lambda value: _luhn_sum(value) % 10 == 0,
     ),
-    "ssn": Kind(digits, r"(?<![\w-])((?!000)[0-8][0-9]{2}-[0-9]{2}-[0-9]{4})(?![\w-])", _compact, _make_ssn),
-    "ipv4": Kind(digits, rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])", str, _make_ipv4),
+    "ssn": Kind(
+        digits,
+        r"(?<![\w-])((?!000)[0-8][0-9]{2}-[0-9]{2}-[0-9]{4})(?![\w-])",
+        r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+        _compact,
+        _make_ssn,
+    ),
+    "ipv4": Kind(
+        digits,
+        rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])",
+        r"[0-9](?:\.[0-9]{1,3}){3}",
+        str,
+        _make_ipv4,
+    ),
     "ipv6": Kind(
         ":",
         r"(?<![\w:])([0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7})(?!:?\w)",
+        r"[0-9A-Fa-f]{4}::?[0-9A-Fa-f]",
         str.lower,
         lambda form, random, _: _make_hex(form, random, 0),
         lambda value: value[0] + re.sub("[^:]", "f", value[1:]),
@@ -180,6 +203,11 @@ KINDS = {
 }
 
 
+def any_cue(given_names: Mapping[str, str]) -> str:
+    """One RE2 pattern of all cues. In a text that does not hold it, ``find_mentions`` finds nothing."""
+    return "|".join([*(kind.cue for kind in KINDS.values()), name_cue(given_names)])
+
+
 def find_mentions(text: str, given_names: Mapping[str, str]) -> list[Mention]:
     """All personal data in a text, in spans that do not overlap."""
     mentions, taken = [], set()
